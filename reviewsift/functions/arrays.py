@@ -54,6 +54,12 @@ def sum_of_squares(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number * number)
 
 
+def unit_length(numbers: Column) -> Column:
+    """The numbers divided by their Euclidean length."""
+    lengths = F.array_repeat(F.sqrt(sum_of_squares(numbers)), F.size(numbers))
+    return F.zip_with(numbers, lengths, lambda number, length: number / length)
+
+
 def mean(numbers: Column) -> Column:
     """The mean, or 0 for an empty array."""
     return ratio(total(numbers), F.size(numbers))

@@ -31,7 +31,7 @@ def label_code(name: str = "label") -> Column:
 
 def generated_if(condition: Column) -> Column:
     """Generated where the condition holds, original where it fails, null where it is unknown."""
-    return F.element_at(F.array(F.lit(ORIGINAL), F.lit(GENERATED)), condition.cast("int") + 1)
+    return F.when(condition, GENERATED).when(~condition, ORIGINAL)
 
 
 def by_label(values: Mapping[str, Any]) -> Column:

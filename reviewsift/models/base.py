@@ -72,6 +72,12 @@ class MLlibClassifier(Classifier):
     model: Any
     model_type: ClassVar[type]
 
+    def __post_init__(self) -> None:
+        # A training summary holds the session and would be shipped with the model. That fails once
+        # the session has observed any metric, so let go of it.
+        if getattr(self.model, "hasSummary", False):
+            self.model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the probability as ``p_<name>``."""
         outputs = {self.model.probabilityCol: "_probability", self.model.rawPredictionCol: "_scores"}

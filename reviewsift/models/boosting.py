@@ -57,6 +57,14 @@ class Settings:
     l1_penalty: float = 0.1
     l2_penalty: float = 1.0
 
+    def leaf_value(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """The best output of a leaf with these sums."""
+        return (gradient.clip(-self.l1_penalty, self.l1_penalty) - gradient) / (curvature + self.l2_penalty)
+
+    def merit(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """By how much that output lowers the objective."""
+        return self.leaf_value(gradient, curvature) ** 2 * (curvature + self.l2_penalty)
+
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
@@ -90,7 +98,7 @@ class BoostedTrees(Classifier):
                     trees = _Trees(*(part[: -settings.trees_per_step] for part in trees))
                     break
                 trees = _Trees(*map(np.concatenate, zip(trees, added, strict=True)))
-                best_loss = held_back_loss
+                best_loss = held_back_loss if first else math.inf
         splits = cuts.features[trees.cuts], cuts.thresholds[trees.cuts]
         return cls(*splits, trees.gains, trees.leaves, examples.width)
 
@@ -182,13 +190,6 @@ def _grow(
     sampled = (feature_ranks < settings.feature_share * cuts.width)[:, None, cuts.features]
     last_of_feature = np.searchsorted(cuts.features, cuts.features, side="right") - 1
 
-    def value(sums: np.ndarray) -> np.ndarray:
-        shrunk = np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - settings.l1_penalty, 0)
-        return -shrunk / (sums[1] + settings.l2_penalty)
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return value(sums) ** 2 * (sums[1] + settings.l2_penalty)
-
     histograms = None
     for nodes in map(_level, range(settings.depth)):
         step = _Step(cuts, settings, finished, trees.cuts[:, : nodes.start], seeds)
@@ -196,20 +197,21 @@ def _grow(
         summed = sums[1:].reshape(2, count, -1, len(cuts.features))
         siblings = [summed] if histograms is None else [histograms - summed, summed]
         histograms = np.stack(siblings, axis=3).reshape(2, count, -1, len(cuts.features))
-        running, whole = histograms.cumsum(axis=-1), histograms[..., -1:]
-        running[..., -1:] -= whole
-        right = running[..., last_of_feature] - running
+        per_cut, whole = histograms * np.isfinite(cuts.thresholds), histograms[..., -1:]
+        running = per_cut.cumsum(axis=-1)
+        right = per_cut + running[..., last_of_feature] - running
         left = whole - right
 
-        gain = merit(left) + merit(right) - merit(whole)
         allowed = sampled & (np.minimum(left[1], right[1]) >= settings.min_child_weight)
-        gain[~allowed | (gain <= settings.min_gain)] = -1
+        lower, upper, gain = left[:, allowed], right[:, allowed], np.full(allowed.shape, -1.0)
+        gain[allowed] = settings.merit(*lower) + settings.merit(*upper) - settings.merit(*(lower + upper))
+        gain[gain <= settings.min_gain] = -1
         gain[..., -1] = 0
         trees.cuts[:, nodes], trees.gains[:, nodes] = gain.argmax(axis=-1), gain.max(axis=-1)
 
     chosen = trees.cuts[None, :, nodes, None]
     children = np.concatenate([np.take_along_axis(side, chosen, -1) for side in (left, right)], -1)
-    trees.leaves[:] = settings.learning_rate * value(children).reshape(count, -1)
+    trees.leaves[:] = settings.learning_rate * settings.leaf_value(*children).reshape(count, -1)
     return trees, sums[0]
 
 

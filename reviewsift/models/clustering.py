@@ -35,8 +35,9 @@ DISTANCE_COLUMNS = tuple(f"distance_{cluster}" for cluster in range(len(ROLES)))
 STARTS = 10
 MIN_CONFIDENCE = 0.6
 
+# A plane separates any two k-means clusters, so the logistic voter needs a firm penalty to settle.
 VOTERS = {
-    Logistic: {},
+    Logistic: {"regParam": 0.05, "standardization": True, "tol": 1e-3},
     RandomForest: {"numTrees": 50, "minInstancesPerNode": 1, "subsamplingRate": 1.0},
     BoostedTrees: {"trees": 50, "depth": 3, "learning_rate": 0.1, "generated_weight": 1.0},
 }

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -47,26 +48,23 @@ class Vocabulary:
         rows = sorted(top.collect())
         return cls(*([row[name] for row in rows] for name in top.columns))
 
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # No term is empty, so "" stands in for an empty vocabulary, which MLlib refuses.
+        return CountVectorizerModel.from_vocabulary(self.terms or [""], "terms", "_counts")
+
     def weigh(self, reviews: DataFrame, sublinear: bool) -> DataFrame:
         """Replace ``terms`` with ascending ``term_indices`` and unit-length ``term_weights``."""
-        # No term is empty, so "" stands in for an empty vocabulary, which MLlib refuses.
-        counter = CountVectorizerModel.from_vocabulary(self.terms or [""], "terms", "_counts")
         counts, idf = F.unwrap_udt("_counts"), arrays.constant(self.idf, "array<double>")
 
         def raw_weight(index: Column, count: Column) -> Column:
             return (1 + F.log(count) if sublinear else count) * F.get(idf, index)
 
-        unit_length = F.aggregate(
-            "_raw",
-            F.lit(0.0),
-            lambda squares, weight: squares + weight * weight,
-            lambda squares: F.transform("_raw", lambda weight: weight / F.sqrt(squares)),
-        )
         raw = F.zip_with(counts["indices"], counts["values"], raw_weight)
         return (
-            counter.transform(reviews)
+            self._counter.transform(reviews)
             .withColumns({"term_indices": counts["indices"], "_raw": raw})
-            .withColumn("term_weights", unit_length)
+            .withColumn("term_weights", arrays.unit_length(F.col("_raw")))
             .drop("terms", "_counts", "_raw")
         )
 

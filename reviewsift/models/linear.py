@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Self
+from typing import Any, Self
 
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
@@ -20,16 +20,11 @@ class Logistic(MLlibClassifier):
     model_type = classification.LogisticRegressionModel
 
     @classmethod
-    def fit(cls, examples: Examples) -> Self:
+    def fit(cls, examples: Examples, **settings: Any) -> Self:
         """Minimise the summed weighted log loss plus half the squared coefficients."""
         # MLlib averages the loss over the weights, which sum to the row count.
-        estimator = classification.LogisticRegression(
-            **MLLIB_COLUMNS,
-            regParam=1 / examples.count,
-            standardization=False,
-            maxIter=1000,
-            tol=1e-7,
-        )
+        ridge = {"regParam": 1 / examples.count, "standardization": False, "maxIter": 1000, "tol": 1e-7}
+        estimator = classification.LogisticRegression(**MLLIB_COLUMNS, **(ridge | settings))
         return cls(estimator.fit(examples.balanced()))
 
 

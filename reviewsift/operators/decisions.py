@@ -37,6 +37,7 @@ BATCH_WEIGHTS = Weights(0.4, 0.4, 0.2)
 LIVE_WEIGHTS = Weights(0.5, 0.3, 0.2)
 LIVE_THRESHOLD = 0.65
 
+EXPLANATION_COLUMNS = ("prediction", "confidence", "raw_probability", "threshold_used", "reasoning")
 ERROR = "Error"
 FALLBACK_REASON = "overall_pattern"
 

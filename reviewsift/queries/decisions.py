@@ -49,9 +49,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable verdict for each review, with phrase-based reasons."""
     explained = decisions.explain(read_text_table(spark, data_dir, "scored_reviews"))
-    return explained.select(
-        "review_id", "prediction", "confidence", "raw_probability", "threshold_used", "reasoning"
-    )
+    return explained.select("review_id", *decisions.EXPLANATION_COLUMNS)
 
 
 def stream_decision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,19 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# For files written with the options above. With a null marker that no field holds, an empty field
-# still reads as null but a quoted empty one stays ''.
-READ_BACK_OPTIONS = {**_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff\ufffe"}
+# Unless the last option is set, the reader takes NUL for an escape and drops it from quoted fields.
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": "\uffff"}
+# For files written by this module. With a null marker that no field holds, an empty field still
+# reads as null but a quoted empty one stays ''.
+READ_BACK_OPTIONS = {**_READ_OPTIONS, "lineSep": "\n", "nullValue": "\uffff\ufffe"}
 
 
-def read_csv(spark: SparkSession, location: str | list[str], encoding: str = UTF_8) -> DataFrame:
-    """Read files that share a header. All columns are strings, and empty fields are null."""
+def read_csv(
+    spark: SparkSession, location: str | list[str], encoding: str = UTF_8, schema: str | None = None
+) -> DataFrame:
+    """Read files that share a header, by default as strings named by it. Empty fields are null."""
     charset = codecs.lookup(encoding).name.replace("iso8859", "iso-8859")
-    rows = spark.read.options(**_DIALECT, multiLine="true", encoding=charset).csv(location)
+    rows = spark.read.options(**_READ_OPTIONS, encoding=charset).csv(location, schema)
     marks = (BYTE_ORDER_MARK, BYTE_ORDER_MARK.encode().decode(LATIN_1))
     marked = {
         name: name.removeprefix(mark).strip('"')
@@ -44,15 +48,17 @@ def read_csv(spark: SparkSession, location: str | list[str], encoding: str = UTF
 
 
 def read_reviews(spark: SparkSession, location: str, encoding: str = UTF_8) -> DataFrame:
-    """Load a review file as a stored table with a ``review_id``.
+    """Load a review file as a stored table with a unique ``review_id``, which random draws rely on.
 
-    A file's own ``review_id`` column must be unique. Without one, rows are numbered on loading.
-    Quoted line breaks make a CSV file unsplittable, so it is parsed only once.
+    Rows are numbered on loading unless the file has such ids; faulty ones are kept as
+    ``given_review_id``. Quoted line breaks make a CSV file unsplittable, so it is parsed only once.
     """
-    reviews = read_csv(spark, location, encoding)
-    if "review_id" not in reviews.columns:
-        reviews = reviews.select(F.monotonically_increasing_id().alias("review_id"), "*")
-    return materialize(spread(reviews))
+    reviews = spread(read_csv(spark, location, encoding).withColumn("_number", F.monotonically_increasing_id()))
+    reviews = materialize(reviews)
+    if "review_id" in reviews.columns and reviews.agg(F.count_distinct("review_id") == F.count("*")).first()[0]:
+        return reviews.drop("_number")
+    renamed = reviews.withColumnRenamed("review_id", "given_review_id")
+    return renamed.select(F.col("_number").alias("review_id"), "*").drop("_number")
 
 
 def read_back(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewsift.frames import materialize, small_table, spread, union_all
 from reviewsift.functions.json import one_line, value_pattern
 from reviewsift.sources.csv_files import BYTE_ORDER_MARK
-from reviewsift.sources.lines import describe_files
+from reviewsift.sources.lines import describe_files, literally
 
 # The next element of an array or, if the file is damaged from there on, all the rest.
 _ELEMENT = (
@@ -24,16 +24,16 @@ def read_dump(spark: SparkSession, location: str) -> DataFrame:
     """
     opens_array = F.col("first_line").rlike(rf"\A{BYTE_ORDER_MARK}?\s*\[")
     # An array that closes on the first of several lines is just a broken item of a line file.
-    is_array = opens_array & ((F.col("line_count") == 1) | (F.col("first_line_end") != "]"))
+    is_array = opens_array & ((F.col("line_count") == 1) | ~F.col("first_line").rlike(r"\]\s*+\z"))
     # These are no more names than Spark itself has just listed to plan the scan.
     files = describe_files(spark, location).select("path", is_array.alias("is_array")).collect()
 
     content = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", "")
     parts = [small_table(spark, [], "item_json string")]
-    if line_files := [file.path for file in files if not file.is_array]:
+    if line_files := [literally(file.path) for file in files if not file.is_array]:
         rows = spark.read.text(line_files).where(F.col("value").rlike(r"\S"))
         parts.append(rows.select(content.alias("item_json")))
-    if array_files := [file.path for file in files if file.is_array]:
+    if array_files := [literally(file.path) for file in files if file.is_array]:
         elements = F.explode(F.regexp_extract_all(content, F.lit(_ELEMENT)))
         parts.append(spark.read.text(array_files, wholetext=True).select(elements.alias("item_json")))
     items = union_all(parts).select(F.monotonically_increasing_id().alias("item_id"), "item_json")

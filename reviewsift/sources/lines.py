@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Enough of a first line to compare headers or tell file formats apart.
-OPENING_LENGTH = 4096
-
 
 def read_product_list(spark: SparkSession, location: str) -> DataFrame:
     """Read a text file with one product id per line."""
@@ -21,25 +20,25 @@ def file_path(uri: Column | None = None) -> Column:
     return F.regexp_replace(decoded, r"\Afile:/+", "file:/")
 
 
+def literally(path: str) -> str:
+    """Escape a path, which readers would otherwise take for a glob."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def describe_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
-    """One row per file that has any text, found by a splittable scan of its lines.
+    """The ``path``, ``is_utf8``, ``line_count`` and ``first_line`` of each file, ignoring blank lines.
 
-    The columns are ``path``, ``is_utf8``, ``line_count`` without blank lines, the start of the
-    ``first_line``, and the last character of that line as ``first_line_end``.
+    Unlike parsing, this scan can split a large file among tasks.
     """
     line = F.col("value")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    rows = spark.read.text(location).select(
-        file_path().alias("path"), place.alias("place"), line
-    )
-    last_character = F.right(F.btrim(line, F.lit(" \t")), F.lit(1))
+    rows = spark.read.text(location).select(file_path().alias("path"), place.alias("place"), line)
     return (
         rows.where(line.rlike(r"\S"))
         .groupBy("path")
         .agg(
             F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
             F.count("*").alias("line_count"),
-            F.min_by(F.left(F.make_valid_utf8(line), F.lit(OPENING_LENGTH)), "place").alias("first_line"),
-            F.min_by(last_character, "place").alias("first_line_end"),
+            F.make_valid_utf8(F.min_by(line, "place")).alias("first_line"),
         )
     )
