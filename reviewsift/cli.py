@@ -23,7 +23,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in vars(commands).items():
         if name.startswith("_") or getattr(command, "__module__", None) != commands.__name__:
             continue
-        subparser = subparsers.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            name.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command, eval_str=True).parameters.values()
         for parameter in parameters:

@@ -74,7 +74,9 @@ def vectorise(
     if unlabelled is None:
         datasets.build_training_set(reviews, words, output)
     else:
-        datasets.build_augmented_training_set(reviews, read_reviews(spark, unlabelled, encoding), words, output)
+        datasets.build_augmented_training_set(
+            reviews, read_reviews(spark, unlabelled, encoding), words, output
+        )
 
 
 def train(
@@ -102,7 +104,9 @@ def score(
     return scoring.score_reviews(read_csv(spark, location, encoding), model, _lexicon(spark, lexicon), output)
 
 
-def score_dump(spark: SparkSession, bundle: str, dump: str, output: str, lexicon: str | None = None) -> DataFrame:
+def score_dump(
+    spark: SparkSession, bundle: str, dump: str, output: str, lexicon: str | None = None
+) -> DataFrame:
     """Convert a JSON dump of scraped items, and score and explain its reviews."""
     model = Bundle.load(spark, bundle, with_clusters=False)
     return scoring.score_items(read_dump(spark, dump), model, _lexicon(spark, lexicon), output)
@@ -163,7 +167,9 @@ def collect_and_serve(
     """Collect the listed products, publish their pages and reviews, and score the topic."""
     model = Bundle.load(spark, bundle, with_clusters=False)
     products, stored = read_product_list(spark, product_list), spark.read.parquet(item_store)
-    return services.collect_and_serve(products, stored, open_topic(spark, topic), model, output, Schedule(interval))
+    return services.collect_and_serve(
+        products, stored, open_topic(spark, topic), model, output, Schedule(interval)
+    )
 
 
 def merge_verdicts(

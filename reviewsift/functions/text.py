@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Bodies of regex character classes. Java's own \w and \s cover ASCII only.
 WORD_CHARACTERS = r"\p{L}\p{N}_"
-UNICODE_SPACE = r"\p{Z}\t-\r\x85"
+UNICODE_SPACE = r"\p{IsWhite_Space}"
 # Text analysis also treats the four information separators as white space.
 SPACE = UNICODE_SPACE + r"\x1c-\x1f"
 

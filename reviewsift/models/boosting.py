@@ -20,7 +20,7 @@ from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewsift.frames import small_table
@@ -28,13 +28,13 @@ from reviewsift.functions import arrays
 from reviewsift.models.base import Classifier
 from reviewsift.models.examples import Examples
 from reviewsift.models.passes import Batches, Passes
-from reviewsift.models.vectors import from_ml_vector, map_dense, sigmoid
+from reviewsift.models.vectors import ENTRY_COLUMNS, from_ml_vector, map_dense, sigmoid
 from reviewsift.operators.sampling import SEED, ticket
 
 IMPORTANCE_SCHEMA = "feature_index int, feature_name string, importance double, importance_rank int"
-# Candidate splits of a feature that every review has, and of a term.
-DENSE_CUTS = 31
-SPARSE_CUTS = 3
+# Into how many bins to cut a feature that every review has, and the weights of a term that is present.
+DENSE_BINS = 32
+SPARSE_BINS = 3
 # Gradients are multiples of this, which makes their sums exact and so independent of partitioning.
 GRADIENT_UNIT = 2.0**-16
 # Rows are summed in chunks that fit the processor's cache.
@@ -85,7 +85,8 @@ class BoostedTrees(Classifier):
     @classmethod
     def fit(cls, examples: Examples, **changes: Any) -> Self:
         """Fit all trees or, if rows are held back, until a step fails to lower the loss on those."""
-        settings, vectors = Settings(**changes), examples.rows.select("*", *from_ml_vector())
+        settings = Settings(**changes)
+        vectors = examples.for_light_passes().rows.select("*", *from_ml_vector())
         cuts = _Cuts.find(vectors.where(~F.col("held_back")), examples.count, examples.width)
         rows = vectors.select("y", "held_back", ticket("boost").alias("ticket"), cuts.passed().alias("cuts"))
 
@@ -130,16 +131,18 @@ class _Cuts(NamedTuple):
     @classmethod
     def find(cls, vectors: DataFrame, count: int, width: int) -> _Cuts:
         """Cut each feature at quantiles of its values, and a term also between absent and present."""
-        entries = vectors.select(F.inline(F.arrays_zip("feature_indices", "feature_values")))
-        shares = [step / (DENSE_CUTS + 1) for step in range(1, DENSE_CUTS + 1)]
-        summary = entries.groupBy("feature_indices").agg(
-            F.count("*"), F.percentile_approx("feature_values", shares, 1000)
-        )
-        cuts = set()
-        for feature, present, quantiles in summary.collect():
-            stride = DENSE_CUTS // SPARSE_CUTS
-            values = quantiles if present == count else [0.0, *quantiles[stride:-1:stride]]
-            cuts.update((feature, value) for value in values)
+        entries = vectors.select(F.inline(F.arrays_zip(*ENTRY_COLUMNS)).alias("feature", "value"))
+        # Counting per hundredth leaves a small table, whose quantiles are exact.
+        grid = entries.groupBy("feature", (F.ceil(F.col("value") * 100) / 100).alias("threshold")).count()
+        by_feature = Window.partitionBy("feature")
+        present, below = F.sum("count").over(by_feature), F.sum("count").over(by_feature.orderBy("threshold"))
+        bin_rows = present / F.when(present == count, DENSE_BINS).otherwise(SPARSE_BINS)
+        fills_bin = (
+            F.floor(below / bin_rows) > F.floor((below - F.col("count")) / bin_rows)
+        ) & (below < present)
+        candidates = F.array(F.when(fills_bin, F.col("threshold")), F.when(present < count, 0.0))
+        marked = grid.withColumn("candidates", candidates).select("feature", F.explode("candidates"))
+        cuts = marked.dropna().distinct().collect()
         features, thresholds = zip(*sorted(cuts), (width - 1, math.inf), strict=True)
         return cls(np.array(features), np.array(thresholds), width)
 
@@ -265,7 +268,9 @@ def _descend(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray)
     return np.broadcast_to(reached[:, 0], (count, columns.shape[1]))
 
 
-def _log_odds(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+def _log_odds(
+    columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
     reached = _descend(columns, features, thresholds)
     return sum(map(np.take, leaves, reached), np.zeros(columns.shape[1]))
 

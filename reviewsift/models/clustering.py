@@ -96,7 +96,7 @@ class Clustering:
             return None
         space = ClusterSpace.fit(reviews, stop_words)
         vectors = space.transform(reviews).select("review_id", *space.style_columns, "features")
-        points = lay_out(vectors, space.scaling.rows)
+        points = lay_out(vectors, space.scaling.rows, fits_at_once=STARTS // 2)
 
         starts = [KMeans(k=len(ROLES), maxIter=300, seed=SEED + start) for start in range(STARTS)]
         models = concurrently(reviews.sparkSession, (partial(start.fit, points) for start in starts))

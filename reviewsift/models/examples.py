@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from reviewsift.functions.labels import CLASSES, by_label, label_code
 from reviewsift.operators.sampling import ticket
 from reviewsift.session import shared_folder
 
-# Below this, a further task costs more per iteration than it saves.
+# Below these, a further task costs more per iteration than it saves.
 MIN_ROWS_PER_TASK = 1_000
+LIGHT_ROWS_PER_TASK = 6_000
 # Tree learners hold every row as one integer per feature, about 4 kB.
 MAX_ROWS_PER_TASK = 100_000
 
@@ -26,8 +27,8 @@ def lay_out(rows: DataFrame, count: int, fits_at_once: int = 1) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    cores = spark.sparkContext.defaultParallelism // fits_at_once
-    tasks = max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, count // (MIN_ROWS_PER_TASK * fits_at_once))
+    tasks = max(1, worthwhile, math.ceil(count / MAX_ROWS_PER_TASK))
     return rows.repartition(tasks, "review_id").sortWithinPartitions(ticket("layout")).checkpoint()
 
 
@@ -72,6 +73,10 @@ class Examples:
         """The number of fitted rows."""
         return self.sizes.total()
 
+    def for_light_passes(self) -> Examples:
+        """Merge undersized partitions, for a fit that makes many passes with little work per row."""
+        return replace(self, rows=self.rows.coalesce(math.ceil(self.count / LIGHT_ROWS_PER_TASK)))
+
     def balanced_weights(self) -> dict[str, float]:
         """Class weights that sum to the row count and give both classes the same total."""
         return {label: self.count / (len(CLASSES) * size) for label, size in self.sizes.items()}

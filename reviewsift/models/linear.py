@@ -23,9 +23,9 @@ class Logistic(MLlibClassifier):
     def fit(cls, examples: Examples, **settings: Any) -> Self:
         """Minimise the summed weighted log loss plus half the squared coefficients."""
         # MLlib averages the loss over the weights, which sum to the row count.
-        ridge = {"regParam": 1 / examples.count, "standardization": False, "maxIter": 1000, "tol": 1e-7}
+        ridge = {"regParam": 1 / examples.count, "standardization": False, "maxIter": 1000, "tol": 1e-8}
         estimator = classification.LogisticRegression(**MLLIB_COLUMNS, **(ridge | settings))
-        return cls(estimator.fit(examples.balanced()))
+        return cls(estimator.fit(examples.for_light_passes().balanced()))
 
 
 class NaiveBayes(MLlibClassifier):

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +38,12 @@ def from_ml_vector() -> list[Column]:
     return [sparse["indices"].alias("feature_indices"), sparse["values"].alias("feature_values")]
 
 
-def to_dense(indices: pa.Array, values: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
-    """Arrow lists of entries as a matrix with one row per vector."""
-    matrix = np.zeros((len(indices), width), dtype)
-    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-    matrix[rows, indices.flatten().to_numpy()] = values.flatten().to_numpy()
+def dense_rows(rows: pa.Table | pa.RecordBatch, width: int, dtype: type = np.float64) -> np.ndarray:
+    """The entry columns of some Arrow rows as a matrix."""
+    indices, values = (rows[name] for name in ENTRY_COLUMNS)
+    matrix = np.zeros((len(rows), width), dtype)
+    row_of_entry = np.repeat(np.arange(len(rows)), pc.list_value_length(indices).to_numpy())
+    matrix[row_of_entry, pc.list_flatten(indices).to_numpy()] = pc.list_flatten(values).to_numpy()
     return matrix
 
 
@@ -55,9 +57,9 @@ def map_dense(function: Callable[[np.ndarray], pa.Array], width: int, data_type:
     """Apply a function of a dense matrix to the entry columns, one Arrow batch at a time."""
 
     def apply(indices: pa.Array, values: pa.Array) -> pa.Array:
-        starts = range(0, max(len(indices), 1), DENSE_ROWS)
-        slices = (slice(start, start + DENSE_ROWS) for start in starts)
-        return pa.concat_arrays([function(to_dense(indices[s], values[s], width)) for s in slices])
+        rows = pa.record_batch([indices, values], list(ENTRY_COLUMNS))
+        parts = (rows.slice(start, DENSE_ROWS) for start in range(0, max(len(rows), 1), DENSE_ROWS))
+        return pa.concat_arrays([function(dense_rows(part, width)) for part in parts])
 
     return F.arrow_udf(apply, data_type)(*ENTRY_COLUMNS)
 

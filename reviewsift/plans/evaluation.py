@@ -102,7 +102,9 @@ def cross_validate(
     return results
 
 
-def report_importances(spark: SparkSession, model: BoostedTrees, space: FeatureSpace, output: str) -> DataFrame:
+def report_importances(
+    spark: SparkSession, model: BoostedTrees, space: FeatureSpace, output: str
+) -> DataFrame:
     """Write the ranking as ``feature_importance``, and log its top 20 and bottom 10."""
     ranking = model.importances(spark, space.names)
     write_reports(output, {"feature_importance": ranking})

@@ -53,9 +53,10 @@ def read_reviews(spark: SparkSession, location: str, encoding: str = UTF_8) -> D
     Rows are numbered on loading unless the file has such ids; faulty ones are kept as
     ``given_review_id``. Quoted line breaks make a CSV file unsplittable, so it is parsed only once.
     """
-    reviews = spread(read_csv(spark, location, encoding).withColumn("_number", F.monotonically_increasing_id()))
-    reviews = materialize(reviews)
-    if "review_id" in reviews.columns and reviews.agg(F.count_distinct("review_id") == F.count("*")).first()[0]:
+    rows = read_csv(spark, location, encoding)
+    reviews = materialize(spread(rows.withColumn("_number", F.monotonically_increasing_id())))
+    all_distinct = F.count_distinct("review_id") == F.count("*")
+    if "review_id" in reviews.columns and reviews.agg(all_distinct).first()[0]:
         return reviews.drop("_number")
     renamed = reviews.withColumnRenamed("review_id", "given_review_id")
     return renamed.select(F.col("_number").alias("review_id"), "*").drop("_number")
@@ -81,7 +82,7 @@ def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> None:
     """Write tables of a fixed, small size as one CSV part each, named ``<folder>/<key>``."""
     spark = next(iter(reports.values())).sparkSession
     writes = [
-        partial(write_csv, report.repartition(1), f"{folder}/{name}")
+        partial(write_csv, report.coalesce(1), f"{folder}/{name}")
         for name, report in reports.items()
     ]
     concurrently(spark, writes)

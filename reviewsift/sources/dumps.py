@@ -2,40 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewsift.frames import materialize, small_table, spread, union_all
 from reviewsift.functions.json import one_line, value_pattern
-from reviewsift.sources.csv_files import BYTE_ORDER_MARK
-from reviewsift.sources.lines import describe_files, literally
+from reviewsift.functions.text import occurrences
+from reviewsift.sources.lines import literally, read_pieces
 
-# The next element of an array or, if the file is damaged from there on, all the rest.
-_ELEMENT = (
-    rf"(?s)\G\s*+[\[,]\s*+(?!\]\s*+\z)({value_pattern(depth=32)}(?=\s*+(?:[,\]]|\z))|.++)"
-)
+# The text before an object that starts a new line without a comma, which no array has.
+_LINE_END = r"[^\s\[,:][ \t\r]*+\n\s*+\z"
+# The next element of an array or, if the text is damaged from there on, all the rest.
+_ELEMENT = rf"(?s)\G\s*+[\[,]\s*+(?!\]\s*+\z)({value_pattern(depth=32)}(?=\s*+(?:[,\]]|\z))|.++)"
 
 
 def read_dump(spark: SparkSession, location: str) -> DataFrame:
     """Load a dump as a stored table of ``(item_id, item_json)``, broken items included.
 
-    The form is recognised per file. Line files are split among tasks. An array file cannot be
-    split and is read by one task, so large dumps should come as lines or as many files.
+    The form is recognised per file, and a large file of either form is split among tasks.
     """
-    opens_array = F.col("first_line").rlike(rf"\A{BYTE_ORDER_MARK}?\s*\[")
-    # An array that closes on the first of several lines is just a broken item of a line file.
-    is_array = opens_array & ((F.col("line_count") == 1) | ~F.col("first_line").rlike(r"\]\s*+\z"))
+    opens_array = F.min_by(F.col("value").rlike(r"\A\s*+\["), F.struct("block", "position"))
+    is_array = opens_array & ~F.bool_or(F.col("value").rlike(_LINE_END))
+    pieces = read_pieces(spark, location, separator="{")
     # These are no more names than Spark itself has just listed to plan the scan.
-    files = describe_files(spark, location).select("path", is_array.alias("is_array")).collect()
+    files = pieces.groupBy("path").agg(is_array.alias("is_array")).collect()
 
-    content = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", "")
     parts = [small_table(spark, [], "item_json string")]
     if line_files := [literally(file.path) for file in files if not file.is_array]:
-        rows = spark.read.text(line_files).where(F.col("value").rlike(r"\S"))
-        parts.append(rows.select(content.alias("item_json")))
+        lines = spark.read.text(line_files).where(F.col("value").rlike(r"\S"))
+        parts.append(lines.toDF("item_json"))
     if array_files := [literally(file.path) for file in files if file.is_array]:
-        elements = F.explode(F.regexp_extract_all(content, F.lit(_ELEMENT)))
-        parts.append(spark.read.text(array_files, wholetext=True).select(elements.alias("item_json")))
+        parts.append(_array_elements(read_pieces(spark, array_files, separator="{")))
     items = union_all(parts).select(F.monotonically_increasing_id().alias("item_id"), "item_json")
     return materialize(spread(items))
 
@@ -43,3 +40,48 @@ def read_dump(spark: SparkSession, location: str) -> DataFrame:
 def write_dump(items: DataFrame, location: str) -> None:
     """Write valid ``item_json`` values one per line, replacing an earlier dump."""
     items.select(one_line(F.col("item_json"))).write.mode("overwrite").text(location)
+
+
+def _array_elements(pieces: DataFrame) -> DataFrame:
+    """Reassemble the elements of arrays that were cut at every opening brace.
+
+    Running totals of quotes and brackets tell which of those braces start an element. Spark's own
+    reader would hold a whole array in one task, and give up on all of it at the first broken item.
+    """
+    unescaped = F.regexp_replace("value", r"\\.", "")
+    pieces = _with_running_total(pieces, occurrences(unescaped, '"'), "quotes")
+
+    def depth_change(text: Column) -> Column:
+        return sum(occurrences(text, c) for c in "[{") - sum(occurrences(text, c) for c in "]}")
+
+    in_string, is_first = F.col("quotes") % 2 == 1, F.col("quotes").isNull()
+    brace = F.when(is_first, "").otherwise("{")
+    structure = F.regexp_replace(
+        F.concat(F.when(in_string, '"').otherwise(brace), unescaped), '"[^"]*+"?', ""
+    )
+    pieces = _with_running_total(pieces, depth_change(structure), "depth")
+
+    starts_element = F.zeroifnull((~in_string & (F.col("depth") == 1)).cast("long"))
+    pieces = _with_running_total(pieces, starts_element, "elements")
+    text = F.concat(F.when(starts_element == 1, ",").otherwise(""), brace, "value").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", text)))["text"]
+    # Each group is one object and any other values up to the next, which its final comma announces.
+    run = F.regexp_replace(F.array_join(in_order, ""), r",\s*+\z", "").alias("run")
+    runs = pieces.groupBy("path", F.col("elements") + starts_element).agg(run)
+    return runs.select(F.explode(F.regexp_extract_all("run", F.lit(_ELEMENT))).alias("item_json"))
+
+
+def _with_running_total(pieces: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Add the sum over a file's earlier pieces, null for its first, working block by block."""
+
+    def before(groups: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum("_amount").over(earlier)
+
+    block = ["path", "block"]
+    pieces = materialize(pieces.withColumn("_amount", amount))
+    blocks = pieces.groupBy(block).agg(F.sum("_amount").alias("_amount"))
+    offsets = blocks.select(*block, before(["path"], "block").alias("_offset"))
+    offset, within = F.col("_offset"), before(block, "position")
+    total = F.coalesce(offset + within, offset, within)
+    return pieces.join(offsets, block).withColumn(name, total).drop("_amount", "_offset")

@@ -25,20 +25,23 @@ def literally(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def describe_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
-    """The ``path``, ``is_utf8``, ``line_count`` and ``first_line`` of each file, ignoring blank lines.
+def read_pieces(spark: SparkSession, location: str | list[str], separator: str | None = None) -> DataFrame:
+    """Cut files at line ends or another separator, in a scan that can split a large file.
 
-    Unlike parsing, this scan can split a large file among tasks.
+    Each ``value`` comes with its file's ``path``, and the ``block`` and ``position`` that order it.
     """
-    line = F.col("value")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    rows = spark.read.text(location).select(file_path().alias("path"), place.alias("place"), line)
-    return (
-        rows.where(line.rlike(r"\S"))
-        .groupBy("path")
-        .agg(
-            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-            F.count("*").alias("line_count"),
-            F.make_valid_utf8(F.min_by(line, "place")).alias("first_line"),
-        )
+    return spark.read.text(location, lineSep=separator).select(
+        file_path().alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        "value",
+    )
+
+
+def describe_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Each file's ``path``, whether it ``is_utf8``, and its ``first_line`` that is not empty."""
+    files = read_pieces(spark, location).where(F.col("value") != "").groupBy("path")
+    return files.agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        F.make_valid_utf8(F.min_by("value", F.struct("block", "position"))).alias("first_line"),
     )

@@ -78,7 +78,9 @@ def test_network_gradient_matches_finite_differences():
 
     step = chance.normal(size=len(parameters)) * 1e-7
     predicted = network._gradient(parameters, 4, points, y, weight, None) @ step
-    assert (objective(parameters + step) - objective(parameters - step)) / 2 == pytest.approx(predicted, rel=1e-4)
+    assert (
+        objective(parameters + step) - objective(parameters - step)
+    ) / 2 == pytest.approx(predicted, rel=1e-4)
 
 
 def test_boosting_matches_exhaustive_search(spark):
@@ -94,7 +96,8 @@ def test_boosting_matches_exhaustive_search(spark):
 
     def tree(rows, depth):
         splits = [(rows & (x <= cut), rows & (x > cut)) for x in points.T for cut in range(-2, 2)]
-        allowed = [s for s in splits if depth and min(h[r].sum() for r in s) >= 3 and merit(*s) - merit(rows) > 0.2]
+        heavy = [split for split in splits if all(h[side].sum().round(9) >= 3 for side in split)]
+        allowed = [split for split in heavy if depth and merit(*split) - merit(rows) > 0.2]
         if not allowed:
             return rows * value(rows)
         return sum(tree(side, depth - 1) for side in max(allowed, key=lambda split: merit(*split)))
@@ -107,7 +110,9 @@ def test_boosting_matches_exhaustive_search(spark):
 
     vectors = as_vectors(spark, points, y)
     settings = {"trees": 4, "trees_per_step": 1, "learning_rate": 0.5, "row_share": 1, "feature_share": 1}
-    scored = BoostedTrees.fit(Examples.of(vectors), **settings).score(vectors).select("review_id", "p_boosted")
+    scored = BoostedTrees.fit(
+        Examples.of(vectors), **settings
+    ).score(vectors).select("review_id", "p_boosted")
     assert column(scored, "p_boosted") == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-4)
 
 
@@ -124,9 +129,13 @@ def test_boosting_ignores_partitioning_and_stops_when_held_back_rows_get_worse(s
 def test_exact_neighbours_with_ties_copies_outliers_and_split_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
     chance = np.random.default_rng(8)
-    train, test = (chance.integers(2, size=(n, 14)) * chance.choice([1.0, 1.0, 3.0], (n, 1)) for n in (900, 240))
+    train, test = (
+        chance.integers(2, size=(n, 14)) * chance.choice([1.0, 1.0, 3.0], (n, 1)) for n in (900, 240)
+    )
     train[::3], test[::3], test[1] = train[1], train[1], 40
-    index = NearestNeighbours.fit(Examples.of(as_vectors(spark, train, chance.random(900) < 0.4)), rows_per_cell=30)
+    index = NearestNeighbours.fit(
+        Examples.of(as_vectors(spark, train, chance.random(900) < 0.4)), rows_per_cell=30
+    )
     found = column(index.search_exactly(as_vectors(spark, test)), "neighbor_ids")
     assert found == [nearest_five(train, point)[0].tolist() for point in test]
 
@@ -148,7 +157,9 @@ def test_neighbours_of_sample_reviews(spark, data_dir, dense):
         nearest, distances = nearest_five(dense.train, point)
         weights = distances == 0 if distances[0] == 0 else 1 / distances
         expected = distances[0], distances[-1], np.average(dense.y[nearest], weights=weights)
-        assert (found["nearest_distance"], found["farthest_distance"], found["probability"]) == pytest.approx(expected)
+        assert (
+            found["nearest_distance"], found["farthest_distance"], found["probability"]
+        ) == pytest.approx(expected)
 
         listed = dense.train[np.searchsorted(dense.ids, guessed["neighbor_ids"])]
         assert len(set(guessed["neighbor_ids"])) == 5
@@ -167,7 +178,9 @@ def test_logistic_regression_reaches_the_optimum(spark, data_dir, dense):
     for _ in range(12):
         p = 1 / (1 + np.exp(-train @ coefficients))
         curvature = (train.T * weight * p * (1 - p)) @ train + np.diag(penalised)
-        coefficients -= np.linalg.solve(curvature, train.T @ (weight * (p - dense.y)) + penalised * coefficients)
+        coefficients -= np.linalg.solve(
+            curvature, train.T @ (weight * (p - dense.y)) + penalised * coefficients
+        )
     found = column(queries.train_logistic(spark, data_dir), "probability")
     assert found == pytest.approx(1 / (1 + np.exp(-test @ coefficients)), abs=0.003)
 
@@ -180,19 +193,28 @@ def test_naive_bayes_matches_its_closed_form(spark, data_dir, dense):
         return np.log(len(rows)) - density.sum(axis=1) / 2
 
     expected = class_score(dense.train[dense.y]) - class_score(dense.train[~dense.y])
-    assert column(queries.train_naive_bayes(spark, data_dir), "log_odds") == pytest.approx(expected, rel=1e-9, abs=1e-6)
+    assert column(
+        queries.train_naive_bayes(spark, data_dir), "log_odds"
+    ) == pytest.approx(expected, rel=1e-9, abs=1e-6)
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize(
-    "query", [queries.train_neural_net, queries.train_boosted_trees, queries.train_random_forest, queries.train_kernel_svm]
+    "query", [
+        queries.train_neural_net,
+        queries.train_boosted_trees,
+        queries.train_random_forest,
+        queries.train_kernel_svm,
+    ]
 )
 def test_held_out_quality(spark, data_dir, dense, query):
     rows = records(query(spark, data_dir).orderBy("review_id"))
     assert auc(rows) > 0.9
     by_vector = {}
     for vector, row in zip(dense.test, rows, strict=True):
-        assert (row["prediction"] == "CG") == (row["margin"] > 0 if "margin" in row else row["probability"] > 0.5)
+        assert (row["prediction"] == "CG") == (
+            row["margin"] > 0 if "margin" in row else row["probability"] > 0.5
+        )
         assert by_vector.setdefault(vector.tobytes(), row["probability"]) == row["probability"]
 
 
@@ -212,7 +234,9 @@ def test_history_follows_the_stopping_rule(spark, data_dir):
 
 @pytest.mark.slow
 def test_importances_are_ranked_shares(spark, data_dir):
-    ranking = records(queries.feature_importance(spark, data_dir).orderBy(F.desc("importance"), "feature_index"))
+    ranking = records(
+        queries.feature_importance(spark, data_dir).orderBy(F.desc("importance"), "feature_index")
+    )
     assert [row["importance_rank"] for row in ranking] == list(range(1, 1012))
     assert sum(row["importance"] for row in ranking) == pytest.approx(1)
     assert [row["importance"] for row in ranking if row["feature_name"] == "caps_ratio"] == [0]
@@ -232,12 +256,16 @@ def test_comparison_models_score_the_same_after_loading(spark, tmp_path):
 @pytest.mark.slow
 def test_cross_validation_agrees_with_its_written_scores(spark, tiny_dir, stop_words, tmp_path):
     reviews = training_rows(spark, tiny_dir, stop_words)
-    results = records(evaluation.cross_validate(reviews, evaluation.COMPARISON_MODELS, 3, stop_words, str(tmp_path)))
+    results = records(
+        evaluation.cross_validate(reviews, evaluation.COMPARISON_MODELS, 3, stop_words, str(tmp_path))
+    )
     scores = records(spark.read.parquet(str(tmp_path / "scores")))
     assert sorted(row["review_id"] for row in scores) == column(reviews, "review_id")
     assert len(results) == 12
     for result in results:
         fold = [row for row in scores if row["fold"] == result["fold"]]
         assert result["auc"] == pytest.approx(auc(fold, f"p_{result['model']}"))
-        assert result["tp"] == sum(row["label"] == row[f"prediction_{result['model']}"] == "CG" for row in fold)
+        assert result["tp"] == sum(
+            row["label"] == row[f"prediction_{result['model']}"] == "CG" for row in fold
+        )
     assert len(csv_records(tmp_path / "summary")) == 4 * 7

@@ -25,7 +25,9 @@ def test_the_command_line_runs_a_command(spark, review_csv, tmp_path, capsys):
     cli.main(["publish-texts", review_csv, str(tmp_path / "topic"), "--sample", "9", "--encoding", "latin-1"])
     assert capsys.readouterr().out == "2\n"
     cli.main(["preview", str(tmp_path / "topic"), str(tmp_path)])
-    assert column(spark.read.parquet(str(tmp_path / "previews")), "preview", "preview") == ["Bad.", "Café, so good"]
+    assert column(
+        spark.read.parquet(str(tmp_path / "previews")), "preview", "preview"
+    ) == ["Bad.", "Café, so good"]
 
 
 def test_file_commands(spark, review_csv, tmp_path):
@@ -55,14 +57,18 @@ def test_training_on_ratings_and_scoring_the_reserved_rows(spark, tiny_dir, tmp_
     assert sum(column(roles, "count", "role")) == len(csv_records(dataset))
 
     results = commands.score(spark, str(output / "bundle"), str(tmp_path / "scores"))
-    assert results.count() == sum(bool(row["review_text"].strip()) for row in csv_records(output / "reserved_test"))
+    assert results.count() == sum(
+        bool(row["review_text"].strip()) for row in csv_records(output / "reserved_test")
+    )
     assert (tmp_path / "scores/evaluation/metrics.json").exists()
 
 
 @pytest.mark.slow
 def test_from_a_dump_to_predictions_and_the_topic(spark, bundle_location, tmp_path):
     dump, converted = tmp_path / "dump.json", str(tmp_path / "reviews_csv")
-    dump.write_text(json.dumps([{"asin": "P", "text": "Honestly a fine kettle."}, {"asin": "P", "text": None}, 3]))
+    dump.write_text(
+        json.dumps([{"asin": "P", "text": "Honestly a fine kettle."}, {"asin": "P", "text": None}, 3])
+    )
     assert commands.score_dump(spark, bundle_location, str(dump), str(tmp_path)).count() == 1
     assert not (tmp_path / "evaluation").exists()
     assert commands.convert(spark, str(dump), converted) == 2
@@ -74,9 +80,13 @@ def test_from_a_dump_to_predictions_and_the_topic(spark, bundle_location, tmp_pa
 @pytest.mark.slow
 def test_from_a_product_list_to_the_prediction_log(spark, tiny_dir, bundle_location, tmp_path):
     products, store = tmp_path / "products.txt", table_path(tiny_dir, "scraped_items")
-    products.write_text("\n".join(column(read_table(spark, tiny_dir, "product_list"), "raw_line", "raw_line")))
+    products.write_text(
+        "\n".join(column(read_table(spark, tiny_dir, "product_list"), "raw_line", "raw_line"))
+    )
     counts = commands.collect(spark, str(products), store, str(tmp_path / "other"), str(tmp_path))
-    log = commands.collect_and_serve(spark, bundle_location, str(products), store, str(tmp_path / "topic"), str(tmp_path))
+    log = commands.collect_and_serve(
+        spark, bundle_location, str(products), store, str(tmp_path / "topic"), str(tmp_path)
+    )
     envelopes = sum(row["text"] != "" for row in csv_records(tmp_path / "reviews_csv"))
     rejected = spark.read.parquet(str(tmp_path / "rejected")).count()
     assert log.count() + rejected == envelopes + sum(column(counts, "message_count", "asin"))

@@ -47,7 +47,9 @@ def test_auc_and_curve_are_exact_for_crowded_and_tied_scores(spark):
 
 
 def test_compact_curves_are_exact_points_close_to_the_whole_curve(spark, data_dir):
-    compact, whole = records(queries.roc_curves_compact(spark, data_dir)), records(queries.roc_curves(spark, data_dir))
+    compact, whole = records(
+        queries.roc_curves_compact(spark, data_dir)
+    ), records(queries.roc_curves(spark, data_dir))
     for model in queries.MODELS:
         kept, exact = (
             {row["threshold"]: (row["tpr"], row["fpr"]) for row in rows if row["model"] == model}
@@ -80,20 +82,30 @@ def test_one_class_tunes_and_saves_nothing(scored, tmp_path):
 
 @pytest.mark.parametrize(("saved", "threshold"), [(0.47, 0.57), (0.8, 0.85), (None, 0.7)])
 def test_the_batch_rule_is_cautious(spark, saved, threshold):
-    doubtful, failed = decisions.batch_decision(agreeing_members(spark, [("", 0.55), ("", math.nan)]), saved).collect()
-    assert (doubtful.prediction, doubtful.confidence, doubtful.threshold) == pytest.approx(("OR", 0.45, threshold))
+    doubtful, failed = decisions.batch_decision(
+        agreeing_members(spark, [("", 0.55), ("", math.nan)]), saved
+    ).collect()
+    assert (
+        doubtful.prediction, doubtful.confidence, doubtful.threshold
+    ) == pytest.approx(("OR", 0.45, threshold))
     assert (failed.prediction, failed.confidence, failed.probability) == ("Error", 0, None)
 
 
 @pytest.mark.parametrize(("legacy", "verdict"), [(False, ("CG", 0.65)), (True, ("OR", 0.75))])
 def test_the_live_rule(spark, legacy, verdict):
-    rows = agreeing_members(spark, [("works as described", 0.7), (" ok\n", 0.99), ("so so", None)], "review_text")
+    rows = agreeing_members(
+        spark, [("works as described", 0.7), (" ok\n", 0.99), ("so so", None)], "review_text"
+    )
     decided = decisions.live_decision(rows, legacy).select("prediction", "confidence", "reasoning")
-    assert decided.collect() == [(*verdict, ["high_diversity"]), ("OR", 0.5, ["too_short"]), ("CG", 0.5, ["overall_pattern"])]
+    assert decided.collect() == [
+        (*verdict, ["high_diversity"]), ("OR", 0.5, ["too_short"]), ("CG", 0.5, ["overall_pattern"])
+    ]
 
 
 def test_histogram_edges(spark):
-    rows = small_table(spark, [("CG", 0.5), ("CG", 0.57), ("CG", 0.7)], "prediction string, confidence double")
+    rows = small_table(
+        spark, [("CG", 0.5), ("CG", 0.57), ("CG", 0.7)], "prediction string, confidence double"
+    )
     assert column(metrics.confidence_histogram(rows).where("reviews > 0"), "bin", "bin") == [1, 8, 20]
     assert metrics.confidence_histogram(rows.limit(1)).collect() == [("CG", 1, 0.5, 0.5, 1)]
 
@@ -103,4 +115,6 @@ def test_decision_reports_are_written(scored, tmp_path):
     summary = json.loads((tmp_path / "metrics.json").read_text())
     assert list(summary) == ["accuracy", "error_rate", "precision", "recall", "f1_score"]
     assert (summary["accuracy"], summary["error_rate"]) == (0.6, 0.4)
-    assert len(csv_records(tmp_path / "classification_report")) == len(csv_records(tmp_path / "confusion_matrix")) == 4
+    assert len(
+        csv_records(tmp_path / "classification_report")
+    ) == len(csv_records(tmp_path / "confusion_matrix")) == 4

@@ -45,7 +45,9 @@ def parse_plainly(file_id, content):
 def test_csv_round_trip_is_exact(spark, tmp_path):
     chance = random.Random(3)
     awkward = ["".join(chance.choices('a ,"\\\n\r\t#é😀\0', k=chance.randrange(7))) for _ in range(3000)]
-    rows = [(a, b, n) for n, (a, b) in enumerate(zip([None, "", *awkward], [*awkward, None, ""], strict=True))]
+    rows = [
+        (a, b, n) for n, (a, b) in enumerate(zip([None, "", *awkward], [*awkward, None, ""], strict=True))
+    ]
     table = small_table(spark, rows, "first string, second string, number bigint")
     for order in (table.columns, table.columns[::-1]):
         csv_files.write_csv(table.select(order), str(tmp_path))
@@ -64,7 +66,9 @@ def test_reading_encodings(spark, tmp_path, written, read):
     assert records(csv_files.read_csv(spark, str(tmp_path), read)) == [{"text": "café", "label": "CG"}]
 
 
-@pytest.mark.parametrize(("content", "kept"), [("review_id\na\nb", True), ("review_id\na\na", False), ("x\na\na", False)])
+@pytest.mark.parametrize(
+    ("content", "kept"), [("review_id\na\nb", True), ("review_id\na\na", False), ("x\na\na", False)]
+)
 def test_loaded_reviews_have_unique_ids(spark, tmp_path, content, kept):
     (tmp_path / "a.csv").write_text(content)
     ids = column(csv_files.read_reviews(spark, str(tmp_path)), "review_id")
@@ -75,13 +79,19 @@ def test_loaded_reviews_have_unique_ids(spark, tmp_path, content, kept):
 def test_delivered_sample_files_agree_with_pythons_reader(spark, data_dir):
     files = records(tables.read_table(spark, data_dir, "review_files").orderBy("file_id"))
     parsed = [parse_plainly(file["file_id"], file["file_bytes"]) for file in files]
-    assert_same_rows(records(queries.ingest_csv_files(spark, data_dir)), [r for rows, _ in parsed for r in rows])
-    assert column(queries.validate_csv_files(spark, data_dir), "record_count", "file_id") == [n for _, n in parsed]
+    assert_same_rows(
+        records(queries.ingest_csv_files(spark, data_dir)), [r for rows, _ in parsed for r in rows]
+    )
+    assert column(
+        queries.validate_csv_files(spark, data_dir), "record_count", "file_id"
+    ) == [n for _, n in parsed]
 
 
 def test_odd_delivered_files(spark):
     rows = [(number, "name", content) for number, content in enumerate(ODD_FILES)]
-    delivery = deliveries.from_table(small_table(spark, rows, "file_id bigint, file_name string, file_bytes binary"))
+    delivery = deliveries.from_table(
+        small_table(spark, rows, "file_id bigint, file_name string, file_bytes binary")
+    )
     expected = [row for number, content in enumerate(ODD_FILES) for row in parse_plainly(number, content)[0]]
     assert_same_rows(records(delivery.reviews), expected)
     statuses = ["empty", "empty", "ok", "ok", "no_text_column", "no_label_source"]
@@ -89,7 +99,9 @@ def test_odd_delivered_files(spark):
 
 
 def test_large_files_are_streamed_with_the_same_result(spark, tmp_path):
-    contents = [b'text,label\n"a,\nb",CG\n', b"text,label\ncaf\xe9,\n", b"ratings,review\r\n4,ok\r\n", b"x\n1\n"]
+    contents = [
+        b'text,label\n"a,\nb",CG\n', b"text,label\ncaf\xe9,\n", b"ratings,review\r\n4,ok\r\n", b"x\n1\n"
+    ]
     for number, content in enumerate(contents):
         (tmp_path / f"part {number}+[1].csv").write_bytes(content)
     inline, streamed = (deliveries.from_folder(spark, str(tmp_path), limit) for limit in (1000, 0))
@@ -111,13 +123,28 @@ def test_dumps_are_read_as_lines_or_arrays(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / "dump").mkdir(exist_ok=True)
         (tmp_path / "dump" / f"{name}.json").write_text(content)
-    conversion = collection.convert_items(dumps.read_dump(spark, str(tmp_path / "dump")), str(tmp_path / "csv"))
+    conversion = collection.convert_items(
+        dumps.read_dump(spark, str(tmp_path / "dump")), str(tmp_path / "csv")
+    )
     assert (conversion.converted, conversion.broken) == (9, 14)
     written = csv_records(tmp_path / "csv")
     assert list(written[0]) == list(items.REVIEW_HEADINGS.values())
     assert Counter(row["text"] for row in written) == {good[0]["text"]: 5, "": 4}
 
 
+def test_an_array_is_split_among_tasks_wherever_the_cuts_fall(spark, tmp_path):
+    chance = random.Random(4)
+    noise = ["".join(chance.choices('a{}[],"\\\né', k=chance.randrange(20))) for _ in range(300)]
+    elements = [
+        chance.choice([{"text": text, "more": [{text: {}}]}, {}, text, [{"a": text}]]) for text in noise
+    ]
+    (tmp_path / "dump.json").write_text(json.dumps(elements, indent=1, ensure_ascii=False))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 333)
+    found = column(dumps.read_dump(session, str(tmp_path)), "item_json", "item_id")
+    assert Counter(json.dumps(json.loads(item)) for item in found) == Counter(map(json.dumps, elements))
+
+
 def test_values_of_other_types_appear_as_written(spark):
     item = """{"other": {"rating": 1.5}, "asin": 7, "text": ["a",  1.0], "rating": 4.50, "countRatings": 1E3,
         "title": "old", "title": "new", "numberOfHelpful": 2.0, "verified": "true", "UserName": "x"}"""
@@ -155,15 +182,21 @@ def test_recent_reviews_of_a_best_seller(spark):
         F.format_string('{"asin": "P", "text": "", "date": "%s"}', day.cast("string")).alias("item_json"),
         F.lit(NOW).alias("fetched_at"),
     )
-    products = items.listed_products(small_table(spark, [("P",), (" P\r",), ("p",), ("",)], "raw_line string"))
-    assert column(items.most_recent(scraped, products), "item_id", "recency_rank") == list(range(8999, 8949, -1))
+    products = items.listed_products(
+        small_table(spark, [("P",), (" P\r",), ("p",), ("",)], "raw_line string")
+    )
+    assert column(
+        items.most_recent(scraped, products), "item_id", "recency_rank"
+    ) == list(range(8999, 8949, -1))
 
 
 def test_published_messages_carry_the_reviews(spark, data_dir):
     reviews = records(tables.read_table(spark, data_dir, "product_reviews"))
     flat = queries.publish_review_texts(spark, data_dir)
     payloads = [json.loads(row["payload"]) for row in records(flat)]
-    assert Counter(p["text"] for p in payloads) == Counter(filter(None, ((r["text"] or "").strip() for r in reviews)))
+    assert Counter(p["text"] for p in payloads) == Counter(
+        filter(None, ((r["text"] or "").strip() for r in reviews))
+    )
     assert all(datetime.fromisoformat(p["timestamp"]).tzinfo is None and len(p) == 2 for p in payloads)
     assert messages.rejected(flat.withColumns({"message_id": F.lit(1), "appended_at": F.lit(NOW)})).isEmpty()
 
@@ -184,11 +217,15 @@ def test_kafka_locations_and_records(spark):
     with pytest.raises(ValueError, match="Expected kafka"):
         topics.open_topic(spark, "kafka://a:1")
     rows = [(0, 5, NOW, "é".encode()), (1, 5, NOW, b"\xff"), (1, 6, NOW, None)]
-    converted = topics.from_kafka(small_table(spark, rows, "partition int, offset long, timestamp timestamp, value binary"))
+    converted = topics.from_kafka(
+        small_table(spark, rows, "partition int, offset long, timestamp timestamp, value binary")
+    )
     assert column(converted, "payload", "message_id") == ["é", "\ufffd", None]
     assert len(set(column(converted, "message_id", "message_id"))) == 3
 
 
 def test_an_oversized_stop_list_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
-        tables.stop_list(spark.range(tables.MAX_STOP_WORDS + 1).select(F.col("id").cast("string").alias("word")))
+        tables.stop_list(
+            spark.range(tables.MAX_STOP_WORDS + 1).select(F.col("id").cast("string").alias("word"))
+        )

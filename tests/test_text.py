@@ -64,7 +64,9 @@ def test_term_counts_agree_with_plain_python(spark, garbled):
 
 def test_doubled_words_agree_with_a_backtracking_pattern(spark):
     chance = random.Random(2)
-    values = ["".join(chance.choices(["a ", "A ", "ba ", "é\n", "É\n", " ", "a,", "𐐀 "], k=7)) for _ in range(2000)]
+    values = [
+        "".join(chance.choices(["a ", "A ", "ba ", "é\n", "É\n", " ", "a,", "𐐀 "], k=7)) for _ in range(2000)
+    ]
     expected = [bool(re.search(r"(\w+\s+){3}\1", value, re.IGNORECASE)) for value in values]
     assert column(signals.unusual_patterns(texts(spark, *values)), "doubled_word") == expected
 
@@ -94,7 +96,9 @@ def test_each_quality_rule(spark):
         "so good. so nice. so cheap.": "avg_sentence_length",
     }
     measured = style.clean_and_measure(texts(spark, *examples), ["it", "is"])
-    assert column(measured.withColumn("verdict", style.quality_verdict()), "verdict") == list(examples.values())
+    assert column(
+        measured.withColumn("verdict", style.quality_verdict()), "verdict"
+    ) == list(examples.values())
 
 
 def test_preparing_picks_the_text_column_and_separates_labels(spark):
@@ -123,7 +127,9 @@ def test_word_lists_can_be_replaced(spark):
 
 
 def test_a_joined_lexicon_gives_the_same_sentiment(spark, tiny_dir):
-    reviews = signals.analysable(read_table(spark, tiny_dir, "training_reviews")).select("review_id", "review_text")
+    reviews = signals.analysable(
+        read_table(spark, tiny_dir, "training_reviews")
+    ).select("review_id", "review_text")
     lexicon = read_table(spark, tiny_dir, "sentiment_lexicon")
     joined = sentiment.sentiment_consistency(reviews, lexicon, max_inline_words=10)
     assert "Join" in plan_of(joined)
