@@ -14,7 +14,7 @@ from reviewsift.frames import small_table
 from reviewsift.functions.wording import ENGLISH
 from reviewsift.models.bundle import Bundle
 from reviewsift.operators import items, sampling
-from reviewsift.plans import collection, datasets, scoring, training
+from reviewsift.plans import clustering, collection, datasets, scoring, training
 from reviewsift.sources import deliveries, tables
 from reviewsift.sources.csv_files import LATIN_1, UTF_8, read_csv, read_reviews, write_csv
 from reviewsift.sources.dumps import read_dump
@@ -61,6 +61,14 @@ def split(spark: SparkSession, dataset: str, output: str, encoding: str = LATIN_
     datasets.split_file(read_reviews(spark, dataset, encoding), output)
 
 
+def pseudo_label(
+    spark: SparkSession, dataset: str, output: str, encoding: str = LATIN_1, stop_words: str | None = None
+) -> DataFrame:
+    """Label the reviews of a CSV from their clusters alone, and save the models that did so."""
+    reviews = read_reviews(spark, dataset, encoding)
+    return clustering.pseudo_label(reviews, _stop_words(spark, stop_words), output)
+
+
 def vectorise(
     spark: SparkSession,
     dataset: str,

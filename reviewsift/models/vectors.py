@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from reviewsift.frames import named_struct
 
 ENTRY_COLUMNS = ("feature_indices", "feature_values")
 # Vectors are made dense this many at a time, which bounds a task's memory.
@@ -22,13 +19,15 @@ DENSE_ROWS = 1024
 def to_ml_vector(width: int) -> Column:
     """The entry columns as a sparse MLlib vector named ``features``.
 
-    Spark has no cast to the vector type, but it does read one from JSON. That is exact, keeps the
-    vector sparse and stays in the JVM.
+    Spark's own conversion makes dense vectors only. This one just wraps the Arrow buffers.
     """
-    sparse = named_struct(
-        type=0, size=width, indices=F.col("feature_indices"), values=F.col("feature_values")
-    )
-    vector = F.get(F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT())), 0)
+
+    def wrap(indices: pa.Array, values: pa.Array) -> pa.Array:
+        sparse_type, size = np.zeros(len(indices), np.int8), np.full(len(indices), width, np.int32)
+        fields = {"type": sparse_type, "size": size, "indices": indices, "values": values}
+        return pa.record_batch(fields).to_struct_array()
+
+    vector = F.arrow_udf(wrap, VectorUDT())(*ENTRY_COLUMNS)
     return vector.alias("features", metadata={"ml_attr": {"num_attrs": width}})
 
 

@@ -29,6 +29,7 @@ def running_counts(scores: DataFrame) -> DataFrame:
     generated, original = F.col("generated"), F.col("original")
     by_score = counts_by_score(scores, ["model"]).select(
         "model",
+        # Known not to be null, the band needs no filter that would compute it before aggregating.
         F.zeroifnull("band").alias("band"),
         F.col("score").alias("threshold"),
         (F.col("tp") + F.col("fn")).alias("generated"),

@@ -116,7 +116,7 @@ def report_importances(
 def tune_and_save(scored: DataFrame, output: str) -> DataFrame:
     """Tune the ensemble on members' scores, and return its metrics beside theirs.
 
-    Writes ``settings.json``, which a bundle in the same folder loads, and ``threshold_sweep``.
+    Writes ``settings.json``, in the form in which a bundle keeps it, and ``threshold_sweep``.
     Without both classes there are no rows and nothing is written.
     """
     tuned = tuning.tune(scored)

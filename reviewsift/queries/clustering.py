@@ -1,65 +1,33 @@
-"""Clustering and pseudo-labelling the unlabelled file. Under three distinct reviews give no rows."""
+"""Clustering and pseudo-labelling the unlabelled file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reviewsift.frames import keep_where, small_table, store
-from reviewsift.models.clustering import (
-    DISTANCE_COLUMNS,
-    VOTER_COLUMNS,
-    Clustering,
-    PseudoLabeller,
-    cluster_profile,
-)
+from reviewsift.models.clustering import cluster_profile
 from reviewsift.operators.style import CLUSTER_FEATURES
-from reviewsift.plans.datasets import prepared_table
+from reviewsift.plans import clustering
 from reviewsift.session import new_folder
-from reviewsift.sources.csv_files import write_reports
 from reviewsift.sources.tables import read_stop_words, read_text_table
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's cluster, its distances to the three centroids, and a confidence."""
-    members = _cluster_members(spark, data_dir, new_folder(spark, "clusters"))
-    return members.select("review_id", "cluster", *DISTANCE_COLUMNS, "confidence")
+    return _assignments(spark, data_dir).drop(*CLUSTER_FEATURES)
 
 
 def cluster_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and style of each cluster, and whether it stands for generated or original reviews."""
-    output = new_folder(spark, "clusters")
-    members = _cluster_members(spark, data_dir, output)
-    store(members.select("review_id", "cluster"), f"{output}/assignments")
-    return cluster_profile(members)
+    return cluster_profile(_assignments(spark, data_dir))
 
 
 def pseudo_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each review by its cluster or, in the undecided cluster, by the vote of three models."""
-    stop_words, output = read_stop_words(spark, data_dir), new_folder(spark, "pseudo-labels")
-    reviews = prepared_table(read_text_table(spark, data_dir, "unlabeled_reviews"), stop_words)
-    labeller = PseudoLabeller.fit(reviews, stop_words)
-    if labeller is None:
-        return _no_members(spark, *VOTER_COLUMNS).withColumn("label", F.lit(""))
-    labeller.save(spark, f"{output}/model")
-    labelled = keep_where(labeller.label(reviews), F.col("label").isNotNull())
-    labels = store(
-        labelled.select("review_id", "cluster", "confidence", *VOTER_COLUMNS, "label"), f"{output}/labels"
-    )
-    write_reports(output, {"sizes": labels.groupBy("cluster", "label").count()})
-    return labels
+    reviews = read_text_table(spark, data_dir, "unlabeled_reviews")
+    output = new_folder(spark, "pseudo-labels")
+    return clustering.pseudo_label(reviews, read_stop_words(spark, data_dir), output).drop("clean_text")
 
 
-def _cluster_members(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    stop_words = read_stop_words(spark, data_dir)
-    reviews = prepared_table(read_text_table(spark, data_dir, "unlabeled_reviews"), stop_words)
-    clustering = Clustering.fit(reviews, stop_words)
-    if clustering is None:
-        return _no_members(spark, *DISTANCE_COLUMNS, *CLUSTER_FEATURES)
-    clustering.clusters.save(spark, f"{output}/model")
-    return clustering.members
-
-
-def _no_members(spark: SparkSession, *measures: str) -> DataFrame:
-    doubles = ", ".join(f"{name} double" for name in ("confidence", *measures))
-    return small_table(spark, [], f"review_id bigint, cluster int, {doubles}")
+def _assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = read_text_table(spark, data_dir, "unlabeled_reviews")
+    return clustering.cluster(reviews, read_stop_words(spark, data_dir), new_folder(spark, "clusters"))
