@@ -16,29 +16,25 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, ClassVar, NamedTuple, Self
+from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsift.frames import small_table
-from reviewsift.functions import arrays
 from reviewsift.models.base import Classifier
+from reviewsift.models.cuts import Cuts, cuts_passed, find_cuts
 from reviewsift.models.examples import Examples
-from reviewsift.models.passes import Batches, Passes
-from reviewsift.models.vectors import ENTRY_COLUMNS, from_ml_vector, map_dense, sigmoid
+from reviewsift.models.passes import Batches, Passes, chunks
+from reviewsift.models.trees import Trees, nodes_on
+from reviewsift.models.vectors import from_ml_vector, map_dense, sigmoid
 from reviewsift.operators.sampling import SEED, ticket
 
 IMPORTANCE_SCHEMA = "feature_index int, feature_name string, importance double, importance_rank int"
-# Into how many bins to cut a feature that every review has, and the weights of a term that is present.
-DENSE_BINS = 32
-SPARSE_BINS = 3
-# Gradients are multiples of this, which makes their sums exact and so independent of partitioning.
-GRADIENT_UNIT = 2.0**-16
-# Rows are summed in chunks that fit the processor's cache.
-CHUNK_ROWS = 2048
+# All that is summed is a multiple of this, which makes the sums exact and so independent of partitioning.
+SUM_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -61,18 +57,26 @@ class Settings:
         """The best output of a leaf with these sums."""
         return (gradient.clip(-self.l1_penalty, self.l1_penalty) - gradient) / (curvature + self.l2_penalty)
 
-    def merit(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """By how much that output lowers the objective."""
-        return self.leaf_value(gradient, curvature) ** 2 * (curvature + self.l2_penalty)
+    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """By how much two leaves with these sums lower the objective more than a single one."""
+
+        def merit(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+            return self.leaf_value(gradient, curvature) ** 2 * (curvature + self.l2_penalty)
+
+        return merit(*left) + merit(*right) - merit(*(left + right))
+
+    def loss_and_slopes(self, y: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each review's weighted log loss, and its gradient and curvature."""
+        probability, weight = 1 / (1 + np.exp(-log_odds)), np.where(y, self.generated_weight, 1)
+        loss = np.logaddexp(0, (1 - 2 * y) * log_odds)
+        terms = weight * np.array([loss, probability - y, probability * (1 - probability)])
+        terms = np.rint(terms / SUM_UNIT) * SUM_UNIT
+        return terms[0], terms[1:]
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """Complete binary trees, one per row of each array, with their nodes in level order.
-
-    A review goes right where its feature exceeds the threshold, which is infinite for a node that
-    does not split.
-    """
+    """The arrays of the fitted :class:`Trees`, and the length of the vectors that they read."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -87,28 +91,28 @@ class BoostedTrees(Classifier):
         """Fit all trees or, if rows are held back, until a step fails to lower the loss on those."""
         settings = Settings(**changes)
         vectors = examples.for_light_passes().rows.select("*", *from_ml_vector())
-        cuts = _Cuts.find(vectors.where(~F.col("held_back")), examples.count, examples.width)
-        rows = vectors.select("y", "held_back", ticket("boost").alias("ticket"), cuts.passed().alias("cuts"))
-
-        trees, random, best_loss = _Trees.unsplit(0, settings.depth), np.random.default_rng(SEED), math.inf
-        with Passes(rows) as passes:
-            for first in range(0, settings.trees, settings.trees_per_step):
-                count = min(settings.trees_per_step, settings.trees - first)
-                added, held_back_loss = _grow(passes, cuts, settings, trees, count, random)
-                if held_back_loss and held_back_loss >= best_loss:
-                    trees = _Trees(*(part[: -settings.trees_per_step] for part in trees))
+        cuts = find_cuts(vectors.where(~F.col("held_back")), examples.count, examples.width)
+        rows = vectors.withColumns({"ticket": ticket("boost"), "cuts": cuts_passed(cuts)})
+
+        # Until the end, thresholds are the numbers of cuts.
+        trees = Trees.blank(0, settings.depth, cuts.number_type)
+        earlier, earlier_loss, random = trees, math.inf, np.random.default_rng(SEED)
+        with Passes(rows.select("y", "held_back", "ticket", "cuts")) as passes:
+            while len(trees.leaves) < settings.trees:
+                step = _Step(cuts, settings, trees, random)
+                loss = step.grow(passes)
+                if len(earlier.leaves) and loss >= earlier_loss > 0:
+                    trees = earlier
                     break
-                trees = _Trees(*map(np.concatenate, zip(trees, added, strict=True)))
-                best_loss = held_back_loss if first else math.inf
-        splits = cuts.features[trees.cuts], cuts.thresholds[trees.cuts]
-        return cls(*splits, trees.gains, trees.leaves, examples.width)
+                earlier, earlier_loss, trees = trees, loss, trees.followed_by(step.trees)
+        return cls(*trees._replace(thresholds=cuts.thresholds[trees.thresholds]), examples.width)
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add ``p_boosted``."""
-        features, thresholds, leaves = self.features, self.thresholds, self.leaves
+        trees = Trees(self.features, self.thresholds, self.gains, self.leaves)
 
         def log_odds(points: np.ndarray) -> pa.Array:
-            return pa.array(_log_odds(points.T, features, thresholds, leaves))
+            return pa.array(trees.log_odds(points.T))
 
         return vectors.withColumn(f"p_{self.name}", sigmoid(map_dense(log_odds, self.width, "double")))
 
@@ -121,160 +125,68 @@ class BoostedTrees(Classifier):
         return small_table(spark, ranking, IMPORTANCE_SCHEMA)
 
 
-class _Cuts(NamedTuple):
-    """All candidate splits, ordered by feature and threshold. The last one splits nothing off."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    width: int
-
-    @classmethod
-    def find(cls, vectors: DataFrame, count: int, width: int) -> _Cuts:
-        """Cut each feature at quantiles of its values, and a term also between absent and present."""
-        entries = vectors.select(F.inline(F.arrays_zip(*ENTRY_COLUMNS)).alias("feature", "value"))
-        # Counting per hundredth leaves a small table, whose quantiles are exact.
-        grid = entries.groupBy("feature", (F.ceil(F.col("value") * 100) / 100).alias("threshold")).count()
-        by_feature = Window.partitionBy("feature")
-        present, below = F.sum("count").over(by_feature), F.sum("count").over(by_feature.orderBy("threshold"))
-        bin_rows = present / F.when(present == count, DENSE_BINS).otherwise(SPARSE_BINS)
-        fills_bin = (
-            F.floor(below / bin_rows) > F.floor((below - F.col("count")) / bin_rows)
-        ) & (below < present)
-        candidates = F.array(F.when(fills_bin, F.col("threshold")), F.when(present < count, 0.0))
-        marked = grid.withColumn("candidates", candidates).select("feature", F.explode("candidates"))
-        cuts = marked.dropna().distinct().collect()
-        features, thresholds = zip(*sorted(cuts), (width - 1, math.inf), strict=True)
-        return cls(np.array(features), np.array(thresholds), width)
-
-    def passed(self) -> Column:
-        """For each of a review's entries, the highest cut of its feature that it exceeds, if any."""
-        firsts = np.searchsorted(self.features, np.arange(self.width))
-        by_feature = [part.tolist() for part in np.split(self.thresholds[:-1], firsts[1:])]
-        thresholds = arrays.constant(by_feature, "array<array<double>>")
-        first_cuts = arrays.constant(firsts.tolist(), "array<int>")
-
-        def highest(feature: Column, value: Column) -> Column:
-            exceeded = F.size(F.filter(F.get(thresholds, feature), lambda threshold: value > threshold))
-            return F.get(first_cuts, feature) + F.nullif(exceeded, F.lit(0)) - 1
-
-        return F.array_compact(F.zip_with("feature_indices", "feature_values", highest))
-
-
-class _Trees(NamedTuple):
-    """Trees in terms of cut numbers."""
-
-    cuts: np.ndarray
-    gains: np.ndarray
-    leaves: np.ndarray
-
-    @classmethod
-    def unsplit(cls, count: int, depth: int) -> _Trees:
-        inner = (count, 2**depth - 1)
-        return cls(np.full(inner, -1), np.zeros(inner), np.zeros((count, 2**depth)))
-
-
-class _Step(NamedTuple):
-    """What a task needs to know: the finished trees, and the upper levels of the growing ones."""
-
-    cuts: _Cuts
-    settings: Settings
-    finished: _Trees
-    growing: np.ndarray
-    sample_seeds: np.ndarray
-
-
-def _grow(
-    passes: Passes, cuts: _Cuts, settings: Settings, finished: _Trees, count: int, random: np.random.Generator
-) -> tuple[_Trees, float]:
-    """Grow ``count`` trees level by level; also return the held-back loss of the finished ones."""
-    trees = _Trees.unsplit(count, settings.depth)
-    seeds = random.integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)
-    feature_ranks = random.random((count, cuts.width)).argsort(axis=1)
-    sampled = (feature_ranks < settings.feature_share * cuts.width)[:, None, cuts.features]
-    last_of_feature = np.searchsorted(cuts.features, cuts.features, side="right") - 1
-
-    histograms = None
-    for nodes in map(_level, range(settings.depth)):
-        step = _Step(cuts, settings, finished, trees.cuts[:, : nodes.start], seeds)
-        sums = passes.total(partial(_histograms, step))
-        summed = sums[1:].reshape(2, count, -1, len(cuts.features))
-        siblings = [summed] if histograms is None else [histograms - summed, summed]
-        histograms = np.stack(siblings, axis=3).reshape(2, count, -1, len(cuts.features))
-        per_cut, whole = histograms * np.isfinite(cuts.thresholds), histograms[..., -1:]
-        running = per_cut.cumsum(axis=-1)
-        right = per_cut + running[..., last_of_feature] - running
-        left = whole - right
-
-        allowed = sampled & (np.minimum(left[1], right[1]) >= settings.min_child_weight)
-        lower, upper, gain = left[:, allowed], right[:, allowed], np.full(allowed.shape, -1.0)
-        gain[allowed] = settings.merit(*lower) + settings.merit(*upper) - settings.merit(*(lower + upper))
-        gain[gain <= settings.min_gain] = -1
-        gain[..., -1] = 0
-        trees.cuts[:, nodes], trees.gains[:, nodes] = gain.argmax(axis=-1), gain.max(axis=-1)
-
-    chosen = trees.cuts[None, :, nodes, None]
-    children = np.concatenate([np.take_along_axis(side, chosen, -1) for side in (left, right)], -1)
-    trees.leaves[:] = settings.learning_rate * settings.leaf_value(*children).reshape(count, -1)
-    return trees, sums[0]
-
-
-def _histograms(step: _Step, batches: Batches) -> np.ndarray:
-    """The held-back loss, then sums of gradients and curvatures per tree, open node and cut.
-
-    Only the root and right children are summed, since a left child has the rest of its parent's.
-    No review passes the last cut, so its place holds the node's totals.
-    """
-    cuts, settings, (count, inner_nodes) = step.cuts, step.settings, step.growing.shape
-    size, cut_type = len(cuts.features), np.min_scalar_type(len(cuts.features))
-    loss, sums = 0.0, np.zeros((2, count, (inner_nodes // 2 + 1) * size))
-    for batch in (whole[i : i + CHUNK_ROWS] for whole in batches for i in range(0, len(whole), CHUNK_ROWS)):
-        y, held_back = batch["y"].to_numpy(), batch["held_back"].to_numpy(zero_copy_only=False)
-        passed, lengths = batch["cuts"].flatten().to_numpy(), batch["cuts"].value_lengths().to_numpy()
-        # With one more than the highest cut passed as a feature's value, cuts serve as thresholds.
-        columns = np.zeros((cuts.width, len(y)), cut_type)
-        columns[cuts.features[passed], np.repeat(np.arange(len(y)), lengths)] = passed + 1
-
-        done = step.finished
-        log_odds = _log_odds(columns, cuts.features[done.cuts], done.cuts.astype(cut_type), done.leaves)
-        probability, weight = 1 / (1 + np.exp(-log_odds)), np.where(y, settings.generated_weight, 1)
-        loss += np.dot(weight * held_back, np.logaddexp(0, (1 - 2 * y) * log_odds))
-        slopes = weight * np.array([probability - y, probability * (1 - probability)])
-        slopes = np.rint(slopes / GRADIENT_UNIT) * GRADIENT_UNIT
-
-        nodes = _descend(columns, cuts.features[step.growing], step.growing.astype(cut_type))
-        draws = step.sample_seeds[:, None] * batch["ticket"].to_numpy().view(np.uint64) / 2.0**64
-        counted = ~held_back & (draws < settings.row_share) & (nodes % 2 == min(inner_nodes, 1))
-        for tree, rows in enumerate(counted):
-            node_start, entries = nodes[tree, rows] // 2 * np.intp(size), lengths[rows]
-            entry_places = np.repeat(node_start, entries) + passed[np.repeat(rows, lengths)]
-            places = np.concatenate([entry_places, node_start + size - 1])
-            for order, slope in enumerate(slopes[:, rows]):
-                amounts = np.concatenate([np.repeat(slope, entries), slope])
-                sums[order, tree] += np.bincount(places, amounts, sums.shape[-1])
-    return np.append(loss, sums)
-
-
-def _descend(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For each tree and review, the node that it reaches on the level below the given nodes.
-
-    ``columns`` has one row per feature. Every node is tested at once, and the outcomes are then
-    folded from the bottom up, which is much faster in NumPy than following each review's path.
-    """
-    goes_right, (count, inner_nodes) = columns[features] > thresholds[..., None], features.shape
-    reached = np.arange(inner_nodes + 1, dtype=np.min_scalar_type(inner_nodes))[None, :, None]
-    for level in reversed(range(inner_nodes.bit_length())):
-        left, right = reached[:, 0::2], reached[:, 1::2]
-        reached = left + goes_right[:, _level(level)] * (right - left)
-    return np.broadcast_to(reached[:, 0], (count, columns.shape[1]))
-
-
-def _log_odds(
-    columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    reached = _descend(columns, features, thresholds)
-    return sum(map(np.take, leaves, reached), np.zeros(columns.shape[1]))
-
-
-def _level(level: int) -> slice:
-    """The nodes on one level of a tree."""
-    return slice(2**level - 1, 2 ** (level + 1) - 1)
+class _Step:
+    """Grows the next few trees together, against the gradients of the finished ones."""
+
+    def __init__(self, cuts: Cuts, settings: Settings, finished: Trees, random: np.random.Generator):
+        self.cuts, self.settings, self.finished = cuts, settings, finished
+        self.count = min(settings.trees_per_step, settings.trees - len(finished.leaves))
+        self.trees = Trees.blank(self.count, settings.depth, cuts.number_type)
+        # A review's ticket times a tree's odd multiplier is its random number for that tree.
+        self.multipliers = random.integers(2**64, size=(self.count, 1), dtype=np.uint64) | np.uint64(1)
+        feature_ranks = random.random((self.count, cuts.width)).argsort(axis=1)
+        self.sampled_features = feature_ranks < settings.feature_share * cuts.width
+
+    def grow(self, passes: Passes) -> float:
+        """Fill in ``trees``, one pass per level, and return the finished trees' held-back loss."""
+        shape, histograms = (2, self.count, -1, len(self.cuts.features)), None
+        for level in range(self.settings.depth):
+            sums = passes.total(partial(self._summarise, level))
+            held_back_loss, summed = sums[0], sums[1:].reshape(shape)
+            # Below the root only right children are summed; their siblings have the parent's remainder.
+            histograms = np.stack([histograms - summed, summed], 3).reshape(shape) if level else summed
+            self._split(level, *self.cuts.sides(histograms))
+        return held_back_loss
+
+    def _split(self, level: int, left: np.ndarray, right: np.ndarray) -> None:
+        """Give each of the level's nodes its best cut, or the last cut if none is worth making."""
+        settings, trees, nodes = self.settings, self.trees, nodes_on(level)
+        heavy_enough = np.minimum(left[1], right[1]) >= settings.min_child_weight
+        allowed = heavy_enough & self.sampled_features[:, None, self.cuts.features]
+        gains = np.full(allowed.shape, -1.0)
+        gains[allowed] = settings.gain(left[:, allowed], right[:, allowed])
+        gains[gains <= settings.min_gain] = -1
+        gains[..., -1] = 0
+
+        best = gains.argmax(axis=-1)
+        trees.features[:, nodes] = self.cuts.features[best]
+        trees.thresholds[:, nodes] = best
+        trees.gains[:, nodes] = gains.max(axis=-1)
+        if level == settings.depth - 1:
+            for side, sums in enumerate((left, right)):
+                gradient, curvature = np.take_along_axis(sums, best[None, ..., None], -1)[..., 0]
+                trees.leaves[:, side::2] = settings.learning_rate * settings.leaf_value(gradient, curvature)
+
+    def _summarise(self, level: int, batches: Batches) -> np.ndarray:
+        """Runs in each task: the held-back loss, then gradient and curvature per tree, node and cut."""
+        size = len(self.cuts.features)
+        loss, sums = 0.0, np.zeros((2, self.count, max(1, 2**level // 2) * size))
+        for chunk in chunks(batches):
+            y, held_back, tickets = (chunk[name].to_numpy(False) for name in ("y", "held_back", "ticket"))
+            passed, lengths = chunk["cuts"].flatten().to_numpy(), chunk["cuts"].value_lengths().to_numpy()
+            columns = self.cuts.as_columns(passed, lengths)
+            losses, slopes = self.settings.loss_and_slopes(y, self.finished.log_odds(columns))
+            loss += losses[held_back].sum()
+
+            nodes = self.trees.node_reached(columns, level)
+            sampled = self.multipliers * tickets.view(np.uint64) / 2.0**64 < self.settings.row_share
+            counted = sampled & ~held_back & (nodes % 2 == min(level, 1))
+            for tree, rows in enumerate(counted):
+                # A review adds to each cut in its list, and to its node's total in the last place.
+                node_starts, entries = nodes[tree, rows] // 2 * np.intp(size), lengths[rows]
+                cut_places = np.repeat(node_starts, entries) + passed[np.repeat(rows, lengths)]
+                places = np.concatenate([cut_places, node_starts + size - 1])
+                for histogram, slope in zip(sums[:, tree], slopes[:, rows], strict=True):
+                    amounts = np.concatenate([np.repeat(slope, entries), slope])
+                    histogram += np.bincount(places, amounts, len(histogram))
+        return np.append(loss, sums)

@@ -1,0 +1,78 @@
+"""The thresholds at which trees may split, and reviews reduced to the thresholds that they pass."""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewsift.functions import arrays
+from reviewsift.models.vectors import ENTRY_COLUMNS
+
+# Into how many bins to cut a feature that every review has, and the weights of a term that is present.
+DENSE_BINS = 32
+SPARSE_BINS = 3
+
+
+class Cuts(NamedTuple):
+    """All candidate splits, numbered by feature and then threshold. No review passes the last one."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    width: int
+
+    @property
+    def number_type(self) -> np.dtype:
+        """The smallest type that can count the cuts."""
+        return np.min_scalar_type(len(self.features))
+
+    def as_columns(self, passed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Spread lists of passed cuts into a matrix whose values exceed just the numbers of those cuts."""
+        columns = np.zeros((self.width, len(lengths)), self.number_type)
+        reviews = np.repeat(np.arange(len(lengths)), lengths)
+        columns.put((self.features * len(lengths)).take(passed) + reviews, passed + 1)
+        return columns
+
+    def sides(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turn sums by highest cut passed, totals in the last place, into sums left and right of each."""
+        per_cut, totals = histograms * np.isfinite(self.thresholds), histograms[..., -1:]
+        last_of_feature = np.searchsorted(self.features, self.features, side="right") - 1
+        running = per_cut.cumsum(axis=-1)
+        right = per_cut + running.take(last_of_feature, axis=-1) - running
+        return totals - right, right
+
+
+def find_cuts(vectors: DataFrame, count: int, width: int) -> Cuts:
+    """Cut each feature of ``count`` vectors at its quantiles, and a term also where it becomes present."""
+    entries = vectors.select(F.inline(F.arrays_zip(*ENTRY_COLUMNS)).alias("feature", "value"))
+    # Counting per hundredth leaves a small table, whose quantiles are exact.
+    grid = entries.groupBy("feature", (F.ceil(F.col("value") * 100) / 100).alias("threshold")).count()
+
+    by_feature = Window.partitionBy("feature")
+    present = F.sum("count").over(by_feature)
+    so_far = F.sum("count").over(by_feature.orderBy("threshold"))
+    bin_rows = present / F.when(present == count, DENSE_BINS).otherwise(SPARSE_BINS)
+    fills_bin = F.floor(so_far / bin_rows) > F.floor((so_far - F.col("count")) / bin_rows)
+    quantile = F.when(fills_bin & (so_far < present), F.col("threshold"))
+    marked = grid.withColumn("cuts", F.array(quantile, F.when(present < count, 0.0)))
+
+    found = marked.select("feature", F.explode("cuts")).dropna().distinct().collect()
+    features, thresholds = zip(*sorted(found), (width - 1, math.inf), strict=True)
+    return Cuts(np.array(features), np.array(thresholds), width)
+
+
+def cuts_passed(cuts: Cuts) -> Column:
+    """For each of a review's entries, the number of the highest cut of its feature that it exceeds."""
+    firsts = np.searchsorted(cuts.features, np.arange(cuts.width))
+    by_feature = [part.tolist() for part in np.split(cuts.thresholds[:-1], firsts[1:])]
+    thresholds = arrays.constant(by_feature, "array<array<double>>")
+    first_cuts = arrays.constant(firsts.tolist(), "array<int>")
+
+    def highest(feature: Column, value: Column) -> Column:
+        exceeded = F.size(F.filter(F.get(thresholds, feature), lambda threshold: value > threshold))
+        return F.get(first_cuts, feature) + F.nullif(exceeded, F.lit(0)) - 1
+
+    return F.array_compact(F.zip_with(*ENTRY_COLUMNS, highest))

@@ -1,0 +1,55 @@
+"""Small decision trees as arrays, evaluated on a block of reviews at a time."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+def nodes_on(level: int) -> slice:
+    """The nodes on one level of a tree; the root is level 0."""
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
+class Trees(NamedTuple):
+    """Complete binary trees, one per row of each array, with their inner nodes in level order.
+
+    A review goes right where its feature exceeds the threshold. Blocks of reviews are given as
+    ``columns``, a matrix with one row per feature.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def blank(cls, count: int, depth: int, threshold_type: np.dtype) -> Trees:
+        """Trees to be filled in."""
+        inner = (count, 2**depth - 1)
+        features, thresholds = np.zeros(inner, int), np.zeros(inner, threshold_type)
+        return cls(features, thresholds, np.zeros(inner), np.zeros((count, 2**depth)))
+
+    def followed_by(self, others: Trees) -> Trees:
+        """These trees and the others."""
+        return Trees(*map(np.concatenate, zip(self, others, strict=True)))
+
+    def node_reached(self, columns: np.ndarray, level: int) -> np.ndarray:
+        """For each tree and review, which of the level's nodes it reaches.
+
+        All nodes above are tested at once and the outcomes folded upwards, which is much faster in
+        NumPy than following each review's path.
+        """
+        above = slice(nodes_on(level).start)
+        goes_right = columns[self.features[:, above]] > self.thresholds[:, above, None]
+        reached = np.arange(2**level, dtype=np.min_scalar_type(2**level))[None, :, None]
+        for upper in reversed(range(level)):
+            left, right = reached[:, 0::2], reached[:, 1::2]
+            reached = left + goes_right[:, nodes_on(upper)] * (right - left)
+        return np.broadcast_to(reached[:, 0], (len(self.leaves), columns.shape[1]))
+
+    def log_odds(self, columns: np.ndarray) -> np.ndarray:
+        """The sum of the leaves that each review reaches."""
+        reached = self.node_reached(columns, level=self.features.shape[1].bit_length())
+        return sum(map(np.take, self.leaves, reached), np.zeros(columns.shape[1]))

@@ -34,6 +34,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # TCP's delayed acknowledgements would add 40 ms to every task that runs Python.
             "spark.python.unix.domain.socket.enabled": "true",

@@ -56,16 +56,15 @@ def _array_elements(pieces: DataFrame) -> DataFrame:
 
     in_string, is_first = F.col("quotes") % 2 == 1, F.col("quotes").isNull()
     brace = F.when(is_first, "").otherwise("{")
-    structure = F.regexp_replace(
-        F.concat(F.when(in_string, '"').otherwise(brace), unescaped), '"[^"]*+"?', ""
-    )
+    opening = F.when(in_string, '"').otherwise(brace)
+    structure = F.regexp_replace(F.concat(opening, unescaped), '"[^"]*+"?', "")
     pieces = _with_running_total(pieces, depth_change(structure), "depth")
 
     starts_element = F.zeroifnull((~in_string & (F.col("depth") == 1)).cast("long"))
     pieces = _with_running_total(pieces, starts_element, "elements")
     text = F.concat(F.when(starts_element == 1, ",").otherwise(""), brace, "value").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", text)))["text"]
-    # Each group is one object and any other values up to the next, which its final comma announces.
+    # A run is one object and any other values before the next. Its comma moves from the end to the front.
     run = F.regexp_replace(F.array_join(in_order, ""), r",\s*+\z", "").alias("run")
     runs = pieces.groupBy("path", F.col("elements") + starts_element).agg(run)
     return runs.select(F.explode(F.regexp_extract_all("run", F.lit(_ELEMENT))).alias("item_json"))

@@ -47,7 +47,8 @@ def as_vectors(spark, matrix, y=None):
 
 
 def nearest_five(train, point):
-    distances = np.sqrt(np.square(train - point).sum(axis=1))
+    differences = train - point
+    distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
     distances[distances < 1e-6] = 0
     nearest = np.argsort(distances.round(12), kind="stable")[:5]
     return nearest, distances[nearest]
