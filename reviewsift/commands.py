@@ -1,8 +1,10 @@
 """The jobs as entry points that take locations. Each function is also a command of the CLI.
 
 Locations are paths on any file system that Spark can reach. A topic is ``kafka://<servers>/<name>``
-or a folder. Streaming commands stop once they have caught up, unless they are given an ``interval``
-such as ``10 seconds``; then they run until they are interrupted.
+or a folder. Results go into named folders inside ``output``, whose other contents are left alone.
+
+Streaming commands stop once they have caught up, unless they are given an ``interval`` such as
+``10 seconds``; then they run until they are interrupted.
 """
 
 from __future__ import annotations
@@ -123,7 +125,7 @@ def score_dump(
 def explain(spark: SparkSession, bundle: str, reviews: str, output: str, encoding: str = UTF_8) -> None:
     """Give each review of a CSV the tuned ensemble's readable verdict, with phrase-based reasons."""
     model = Bundle.load(spark, bundle, with_clusters=False)
-    write_csv(scoring.explain(read_csv(spark, reviews, encoding), model), output)
+    write_csv(scoring.explain(read_csv(spark, reviews, encoding), model), f"{output}/explanations")
 
 
 def publish_texts(

@@ -44,11 +44,11 @@ def audit_labels(reviews: DataFrame) -> DataFrame:
 
 
 def combine_files(labelled: DataFrame, unlabelled: DataFrame, output: str) -> DataFrame:
-    """Write two review files as one CSV, and log its row count per label."""
+    """Write two review files as one, ``<output>/combined_csv``, and log its row count per label."""
     combined, tally = labelling.combine(labelled, unlabelled), Observation()
     group = label_or_none(known_label())
     counts = [F.count_if(group == label).alias(label) for label in (*CLASSES, NO_LABEL)]
-    write_csv(combined.observe(tally, *counts), output)
+    write_csv(combined.observe(tally, *counts), f"{output}/combined_csv")
     log.info("Combined reviews per label: %s", tally.get)
     return combined
 

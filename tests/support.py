@@ -2,6 +2,7 @@
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -26,6 +27,12 @@ def column(frame, name, order="review_id"):
     return [row[name] for row in sorted(records(frame), key=lambda row: row[order])]
 
 
+def run_side_by_side(spark, folder, queries):
+    """A finished future of each query's rows. Small queries mostly wait, so overlapping them saves time."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(lambda q: records(q(spark, folder)), query) for query in queries}
+
+
 def csv_records(folder):
     """The rows of a folder of CSV parts, as Python's own reader sees them."""
     rows = []

@@ -19,7 +19,23 @@ from reviewsift.queries import classifiers as queries
 from reviewsift.queries.features import training_rows
 from reviewsift.sources.tables import read_table
 from tests.plain import PlainSpace
-from tests.support import assert_same_rows, auc, column, csv_records, records
+from tests.support import assert_same_rows, auc, column, csv_records, records, run_side_by_side
+
+JUDGED_BY_AUC = (
+    queries.train_neural_net,
+    queries.train_boosted_trees,
+    queries.train_random_forest,
+    queries.train_kernel_svm,
+)
+SAMPLE_QUERIES = (
+    *JUDGED_BY_AUC,
+    queries.train_logistic,
+    queries.train_naive_bayes,
+    queries.knn_classify,
+    queries.knn_classify_approx,
+    queries.training_history,
+    queries.feature_importance,
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +55,13 @@ def dense(spark, data_dir, stop_words):
     )
 
 
+@pytest.fixture(scope="module")
+def rows_of(spark, data_dir):
+    """Look up a query's rows on the sample tables, ordered by their first column."""
+    results = run_side_by_side(spark, data_dir, SAMPLE_QUERIES)
+    return lambda query: sorted(results[query].result(), key=lambda row: next(iter(row.values())))
+
+
 def as_vectors(spark, matrix, y=None):
     labels = ["OR"] * len(matrix) if y is None else np.where(y, "CG", "OR").tolist()
     rows = [(n, labels[n], list(range(len(row))), row) for n, row in enumerate(matrix.tolist())]
@@ -79,9 +102,8 @@ def test_network_gradient_matches_finite_differences():
 
     step = chance.normal(size=len(parameters)) * 1e-7
     predicted = network._gradient(parameters, 4, points, y, weight, None) @ step
-    assert (
-        objective(parameters + step) - objective(parameters - step)
-    ) / 2 == pytest.approx(predicted, rel=1e-4)
+    found = (objective(parameters + step) - objective(parameters - step)) / 2
+    assert found == pytest.approx(predicted, rel=1e-4)
 
 
 def test_boosting_matches_exhaustive_search(spark):
@@ -150,17 +172,15 @@ def test_fewer_than_five_training_rows(spark):
 
 
 @pytest.mark.slow
-def test_neighbours_of_sample_reviews(spark, data_dir, dense):
-    exact = records(queries.knn_classify(spark, data_dir).orderBy("review_id"))
-    approximate = records(queries.knn_classify_approx(spark, data_dir).orderBy("review_id"))
+def test_neighbours_of_sample_reviews(rows_of, dense):
+    exact, approximate = rows_of(queries.knn_classify), rows_of(queries.knn_classify_approx)
     hits = true_total = 0
     for point, found, guessed in zip(dense.test, exact, approximate, strict=True):
         nearest, distances = nearest_five(dense.train, point)
         weights = distances == 0 if distances[0] == 0 else 1 / distances
         expected = distances[0], distances[-1], np.average(dense.y[nearest], weights=weights)
-        assert (
-            found["nearest_distance"], found["farthest_distance"], found["probability"]
-        ) == pytest.approx(expected)
+        reported = found["nearest_distance"], found["farthest_distance"], found["probability"]
+        assert reported == pytest.approx(expected)
 
         listed = dense.train[np.searchsorted(dense.ids, guessed["neighbor_ids"])]
         assert len(set(guessed["neighbor_ids"])) == 5
@@ -172,7 +192,7 @@ def test_neighbours_of_sample_reviews(spark, data_dir, dense):
 
 
 @pytest.mark.slow
-def test_logistic_regression_reaches_the_optimum(spark, data_dir, dense):
+def test_logistic_regression_reaches_the_optimum(rows_of, dense):
     train, test = (np.column_stack([points, np.ones(len(points))]) for points in (dense.train, dense.test))
     weight = 0.5 / np.where(dense.y, dense.y.mean(), 1 - dense.y.mean())
     coefficients, penalised = np.zeros(train.shape[1]), np.arange(train.shape[1]) < dense.train.shape[1]
@@ -182,34 +202,26 @@ def test_logistic_regression_reaches_the_optimum(spark, data_dir, dense):
         coefficients -= np.linalg.solve(
             curvature, train.T @ (weight * (p - dense.y)) + penalised * coefficients
         )
-    found = column(queries.train_logistic(spark, data_dir), "probability")
+    found = [row["probability"] for row in rows_of(queries.train_logistic)]
     assert found == pytest.approx(1 / (1 + np.exp(-test @ coefficients)), abs=0.003)
 
 
 @pytest.mark.slow
-def test_naive_bayes_matches_its_closed_form(spark, data_dir, dense):
+def test_naive_bayes_matches_its_closed_form(rows_of, dense):
     def class_score(rows):
         variance = rows.var(axis=0) + 1e-9 * dense.train.var(axis=0).max()
         density = np.log(2 * np.pi * variance) + (dense.test - rows.mean(axis=0)) ** 2 / variance
         return np.log(len(rows)) - density.sum(axis=1) / 2
 
     expected = class_score(dense.train[dense.y]) - class_score(dense.train[~dense.y])
-    assert column(
-        queries.train_naive_bayes(spark, data_dir), "log_odds"
-    ) == pytest.approx(expected, rel=1e-9, abs=1e-6)
+    found = [row["log_odds"] for row in rows_of(queries.train_naive_bayes)]
+    assert found == pytest.approx(expected, rel=1e-9, abs=1e-6)
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize(
-    "query", [
-        queries.train_neural_net,
-        queries.train_boosted_trees,
-        queries.train_random_forest,
-        queries.train_kernel_svm,
-    ]
-)
-def test_held_out_quality(spark, data_dir, dense, query):
-    rows = records(query(spark, data_dir).orderBy("review_id"))
+@pytest.mark.parametrize("query", JUDGED_BY_AUC)
+def test_held_out_quality(rows_of, dense, query):
+    rows = rows_of(query)
     assert auc(rows) > 0.9
     by_vector = {}
     for vector, row in zip(dense.test, rows, strict=True):
@@ -220,8 +232,8 @@ def test_held_out_quality(spark, data_dir, dense, query):
 
 
 @pytest.mark.slow
-def test_history_follows_the_stopping_rule(spark, data_dir):
-    epochs = records(queries.training_history(spark, data_dir))
+def test_history_follows_the_stopping_rule(rows_of):
+    epochs = rows_of(queries.training_history)
     improved = epochs[0]
     for epoch in epochs[1:]:
         assert epoch["epoch"] - improved["epoch"] <= 7
@@ -234,10 +246,8 @@ def test_history_follows_the_stopping_rule(spark, data_dir):
 
 
 @pytest.mark.slow
-def test_importances_are_ranked_shares(spark, data_dir):
-    ranking = records(
-        queries.feature_importance(spark, data_dir).orderBy(F.desc("importance"), "feature_index")
-    )
+def test_importances_are_ranked_shares(rows_of):
+    ranking = sorted(rows_of(queries.feature_importance), key=lambda row: -row["importance"])
     assert [row["importance_rank"] for row in ranking] == list(range(1, 1012))
     assert sum(row["importance"] for row in ranking) == pytest.approx(1)
     assert [row["importance"] for row in ranking if row["feature_name"] == "caps_ratio"] == [0]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from reviewsift import cli, commands, session
+from reviewsift.plans import training
 from reviewsift.sources.csv_files import write_csv
 from reviewsift.sources.tables import read_table, table_path
 from tests.support import column, csv_records
@@ -25,9 +26,8 @@ def test_the_command_line_runs_a_command(spark, review_csv, tmp_path, capsys):
     cli.main(["publish-texts", review_csv, str(tmp_path / "topic"), "--sample", "9", "--encoding", "latin-1"])
     assert capsys.readouterr().out == "2\n"
     cli.main(["preview", str(tmp_path / "topic"), str(tmp_path)])
-    assert column(
-        spark.read.parquet(str(tmp_path / "previews")), "preview", "preview"
-    ) == ["Bad.", "Café, so good"]
+    found = column(spark.read.parquet(str(tmp_path / "previews")), "preview", "preview")
+    assert found == ["Bad.", "Café, so good"]
 
 
 def test_file_commands(spark, review_csv, tmp_path):
@@ -36,10 +36,10 @@ def test_file_commands(spark, review_csv, tmp_path):
     (tmp_path / "more.csv").write_text("review\nFine.\n")
     for _ in range(2):
         assert commands.ingest(spark, folder, str(tmp_path / "ingested")).count() == 3
-        commands.combine(spark, review_csv, str(tmp_path / "more.csv"), str(tmp_path / "all"), "latin-1")
-    combined = {row["review_text"]: row["label"] for row in csv_records(tmp_path / "all")}
+        commands.combine(spark, review_csv, str(tmp_path / "more.csv"), str(tmp_path), "latin-1")
+    combined = {row["review_text"]: row["label"] for row in csv_records(tmp_path / "combined_csv")}
     assert combined == {"Café, so good": "OR", "Bad.": "CG", " ": "OR", "Fine.": "OR"}
-    commands.split(spark, str(tmp_path / "all"), str(tmp_path / "split"), "utf-8")
+    commands.split(spark, str(tmp_path / "combined_csv"), str(tmp_path / "split"), "utf-8")
     assert [len(csv_records(tmp_path / "split" / name)) for name in ("train", "test")] == [3, 1]
 
 
@@ -50,7 +50,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.slow
-def test_training_on_ratings_and_scoring_the_reserved_rows(spark, tiny_dir, tmp_path):
+def test_training_on_ratings_and_scoring_the_reserved_rows(spark, tiny_dir, tmp_path, monkeypatch):
+    # The ten folds are checked with the other reports, in the tests of training.
+    monkeypatch.setattr(training, "CROSS_VALIDATION_FOLDS", 2)
     dataset, output = str(tmp_path / "dataset"), tmp_path / "model"
     write_csv(read_table(spark, tiny_dir, "training_reviews").select("review_text", "ratings"), dataset)
     roles = commands.train(spark, dataset, str(output), encoding="utf-8")
@@ -71,7 +73,7 @@ def test_from_a_dump_to_predictions_and_the_topic(spark, bundle_location, tmp_pa
     )
     assert commands.score_dump(spark, bundle_location, str(dump), str(tmp_path)).count() == 1
     assert not (tmp_path / "evaluation").exists()
-    assert commands.convert(spark, str(dump), converted) == 2
+    assert commands.convert(spark, str(dump), str(tmp_path)) == 2
     assert commands.publish_envelopes(spark, converted, str(tmp_path / "topic")) == 1
     commands.explain(spark, bundle_location, converted, str(tmp_path / "explained"))
     assert [row["prediction"] for row in csv_records(tmp_path / "explained")] == ["Original"]

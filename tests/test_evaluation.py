@@ -85,9 +85,8 @@ def test_the_batch_rule_is_cautious(spark, saved, threshold):
     doubtful, failed = decisions.batch_decision(
         agreeing_members(spark, [("", 0.55), ("", math.nan)]), saved
     ).collect()
-    assert (
-        doubtful.prediction, doubtful.confidence, doubtful.threshold
-    ) == pytest.approx(("OR", 0.45, threshold))
+    found = doubtful.prediction, doubtful.confidence, doubtful.threshold
+    assert found == pytest.approx(("OR", 0.45, threshold))
     assert (failed.prediction, failed.confidence, failed.probability) == ("Error", 0, None)
 
 
@@ -115,6 +114,5 @@ def test_decision_reports_are_written(scored, tmp_path):
     summary = json.loads((tmp_path / "metrics.json").read_text())
     assert list(summary) == ["accuracy", "error_rate", "precision", "recall", "f1_score"]
     assert (summary["accuracy"], summary["error_rate"]) == (0.6, 0.4)
-    assert len(
-        csv_records(tmp_path / "classification_report")
-    ) == len(csv_records(tmp_path / "confusion_matrix")) == 4
+    found = len(csv_records(tmp_path / "classification_report"))
+    assert found == len(csv_records(tmp_path / "confusion_matrix")) == 4

@@ -82,9 +82,8 @@ def test_delivered_sample_files_agree_with_pythons_reader(spark, data_dir):
     assert_same_rows(
         records(queries.ingest_csv_files(spark, data_dir)), [r for rows, _ in parsed for r in rows]
     )
-    assert column(
-        queries.validate_csv_files(spark, data_dir), "record_count", "file_id"
-    ) == [n for _, n in parsed]
+    found = column(queries.validate_csv_files(spark, data_dir), "record_count", "file_id")
+    assert found == [n for _, n in parsed]
 
 
 def test_odd_delivered_files(spark):
@@ -124,10 +123,10 @@ def test_dumps_are_read_as_lines_or_arrays(spark, tmp_path):
         (tmp_path / "dump").mkdir(exist_ok=True)
         (tmp_path / "dump" / f"{name}.json").write_text(content)
     conversion = collection.convert_items(
-        dumps.read_dump(spark, str(tmp_path / "dump")), str(tmp_path / "csv")
+        dumps.read_dump(spark, str(tmp_path / "dump")), str(tmp_path)
     )
     assert (conversion.converted, conversion.broken) == (9, 14)
-    written = csv_records(tmp_path / "csv")
+    written = csv_records(tmp_path / "reviews_csv")
     assert list(written[0]) == list(items.REVIEW_HEADINGS.values())
     assert Counter(row["text"] for row in written) == {good[0]["text"]: 5, "": 4}
 
@@ -185,9 +184,8 @@ def test_recent_reviews_of_a_best_seller(spark):
     products = items.listed_products(
         small_table(spark, [("P",), (" P\r",), ("p",), ("",)], "raw_line string")
     )
-    assert column(
-        items.most_recent(scraped, products), "item_id", "recency_rank"
-    ) == list(range(8999, 8949, -1))
+    found = column(items.most_recent(scraped, products), "item_id", "recency_rank")
+    assert found == list(range(8999, 8949, -1))
 
 
 def test_published_messages_carry_the_reviews(spark, data_dir):

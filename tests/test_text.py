@@ -96,9 +96,8 @@ def test_each_quality_rule(spark):
         "so good. so nice. so cheap.": "avg_sentence_length",
     }
     measured = style.clean_and_measure(texts(spark, *examples), ["it", "is"])
-    assert column(
-        measured.withColumn("verdict", style.quality_verdict()), "verdict"
-    ) == list(examples.values())
+    found = column(measured.withColumn("verdict", style.quality_verdict()), "verdict")
+    assert found == list(examples.values())
 
 
 def test_preparing_picks_the_text_column_and_separates_labels(spark):
