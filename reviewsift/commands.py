@@ -18,7 +18,7 @@ from reviewsift.models.bundle import Bundle
 from reviewsift.operators import items, sampling
 from reviewsift.plans import clustering, collection, datasets, scoring, training
 from reviewsift.sources import deliveries, tables
-from reviewsift.sources.csv_files import LATIN_1, UTF_8, read_csv, read_reviews, write_csv
+from reviewsift.sources.csv_files import LATIN_1, UTF_8, load_csv, read_csv, read_reviews, write_csv
 from reviewsift.sources.dumps import read_dump
 from reviewsift.sources.lines import read_product_list
 from reviewsift.sources.topics import open_topic, publish
@@ -111,7 +111,7 @@ def score(
     location = reviews or model.reserved_test
     if location is None:
         raise ValueError("This bundle has no reserved test file, so name the reviews to score")
-    return scoring.score_reviews(read_csv(spark, location, encoding), model, _lexicon(spark, lexicon), output)
+    return scoring.score_reviews(load_csv(spark, location, encoding), model, _lexicon(spark, lexicon), output)
 
 
 def score_dump(
@@ -125,7 +125,7 @@ def score_dump(
 def explain(spark: SparkSession, bundle: str, reviews: str, output: str, encoding: str = UTF_8) -> None:
     """Give each review of a CSV the tuned ensemble's readable verdict, with phrase-based reasons."""
     model = Bundle.load(spark, bundle, with_clusters=False)
-    write_csv(scoring.explain(read_csv(spark, reviews, encoding), model), f"{output}/explanations")
+    write_csv(scoring.explain(load_csv(spark, reviews, encoding), model), f"{output}/explanations")
 
 
 def publish_texts(

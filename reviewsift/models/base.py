@@ -25,6 +25,8 @@ class Classifier(ABC):
     """A fitted model that gives vectorised reviews a probability of being generated."""
 
     name: ClassVar[str]
+    # Further columns that :meth:`score` adds.
+    extra_columns: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
     @abstractmethod

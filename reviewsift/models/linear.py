@@ -32,6 +32,7 @@ class NaiveBayes(MLlibClassifier):
     """Gaussian naive Bayes. It also adds ``log_odds``, since its probabilities saturate."""
 
     name = "naive_bayes"
+    extra_columns = ("log_odds",)
     model_type = classification.NaiveBayesModel
 
     @classmethod

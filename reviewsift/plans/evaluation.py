@@ -40,7 +40,7 @@ def score_all(models: Sequence[Classifier], vectors: DataFrame) -> DataFrame:
     for model in models:
         vectors = model.score(vectors)
         verdict = generated_if(model.says_generated()).alias(f"prediction_{model.name}")
-        outputs += [f"p_{model.name}", verdict]
+        outputs += [f"p_{model.name}", *model.extra_columns, verdict]
     return vectors.select("review_id", "label", *outputs)
 
 

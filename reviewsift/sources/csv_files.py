@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsift.frames import concurrently, materialize, spread
+from reviewsift.sources.csv_records import fields_of, join_lines
+from reviewsift.sources.lines import files_larger_than, read_pieces
 
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
 BYTE_ORDER_MARK = "\ufeff"
 LIST_SEPARATOR = ", "
+# One task parses this in a few minutes. Splitting a file takes far more work in all.
+MAX_TASK_BYTES = 8 * 1024**3
 
 _DIALECT = {"header": "true", "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 WRITE_OPTIONS = {
@@ -32,11 +36,25 @@ READ_BACK_OPTIONS = {**_READ_OPTIONS, "lineSep": "\n", "nullValue": "\uffff\ufff
 
 
 def read_csv(
-    spark: SparkSession, location: str | list[str], encoding: str = UTF_8, schema: str | None = None
+    spark: SparkSession, location: str, encoding: str = UTF_8, max_task_bytes: int = MAX_TASK_BYTES
 ) -> DataFrame:
-    """Read files that share a header, by default as strings named by it. Empty fields are null."""
+    """Read files that share a header. All columns are strings, and empty fields are null.
+
+    Because of quoted line breaks, Spark's reader gives each file to a single task. Larger UTF-8 and
+    Latin-1 files than that suits are reassembled from their lines instead.
+    """
     charset = codecs.lookup(encoding).name.replace("iso8859", "iso-8859")
-    rows = spark.read.options(**_READ_OPTIONS, encoding=charset).csv(location, schema)
+    rows = spark.read.options(**_READ_OPTIONS, encoding=charset).csv(location)
+    if charset in (UTF_8, "iso-8859-1") and (large := files_larger_than(spark, location, max_task_bytes)):
+        decoded = F.make_valid_utf8("value") if charset == UTF_8 else F.decode("value", charset)
+        records = materialize(join_lines(read_pieces(spark, large, "\n").withColumn("value", decoded)))
+        split = records.where(F.col("number") > 0).select(fields_of(F.col("record")).alias("fields"))
+        small = rows.where(F.col("_metadata.file_size") <= max_task_bytes)
+        rows = small.union(split.select(*(F.get("fields", place) for place in range(len(rows.columns)))))
+    return _without_byte_order_mark(rows)
+
+
+def _without_byte_order_mark(rows: DataFrame) -> DataFrame:
     marks = (BYTE_ORDER_MARK, BYTE_ORDER_MARK.encode().decode(LATIN_1))
     marked = {
         name: name.removeprefix(mark).strip('"')
@@ -47,11 +65,16 @@ def read_csv(
     return rows.withColumnsRenamed(marked)
 
 
+def load_csv(spark: SparkSession, location: str, encoding: str = UTF_8) -> DataFrame:
+    """Parse CSV files once into a stored table, which splits evenly however uneven the files were."""
+    return materialize(spread(read_csv(spark, location, encoding)))
+
+
 def read_reviews(spark: SparkSession, location: str, encoding: str = UTF_8) -> DataFrame:
-    """Load a review file as a stored table with a unique ``review_id``, which random draws rely on.
+    """As :func:`load_csv`, with a unique ``review_id``, which random draws rely on.
 
     Rows are numbered on loading unless the file has such ids; faulty ones are kept as
-    ``given_review_id``. Quoted line breaks make a CSV file unsplittable, so it is parsed only once.
+    ``given_review_id``.
     """
     rows = read_csv(spark, location, encoding)
     reviews = materialize(spread(rows.withColumn("_number", F.monotonically_increasing_id())))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsift.frames import materialize, small_table, spread, union_all
 from reviewsift.functions.json import one_line, value_pattern
 from reviewsift.functions.text import occurrences
-from reviewsift.sources.lines import literally, read_pieces
+from reviewsift.sources.lines import literally, read_pieces, with_running_total
 
 # The text before an object that starts a new line without a comma, which no array has.
 _LINE_END = r"[^\s\[,:][ \t\r]*+\n\s*+\z"
@@ -49,7 +49,7 @@ def _array_elements(pieces: DataFrame) -> DataFrame:
     reader would hold a whole array in one task, and give up on all of it at the first broken item.
     """
     unescaped = F.regexp_replace("value", r"\\.", "")
-    pieces = _with_running_total(pieces, occurrences(unescaped, '"'), "quotes")
+    pieces = with_running_total(pieces, occurrences(unescaped, '"'), "quotes")
 
     def depth_change(text: Column) -> Column:
         return sum(occurrences(text, c) for c in "[{") - sum(occurrences(text, c) for c in "]}")
@@ -58,29 +58,13 @@ def _array_elements(pieces: DataFrame) -> DataFrame:
     brace = F.when(is_first, "").otherwise("{")
     opening = F.when(in_string, '"').otherwise(brace)
     structure = F.regexp_replace(F.concat(opening, unescaped), '"[^"]*+"?', "")
-    pieces = _with_running_total(pieces, depth_change(structure), "depth")
+    pieces = with_running_total(pieces, depth_change(structure), "depth")
 
     starts_element = F.zeroifnull((~in_string & (F.col("depth") == 1)).cast("long"))
-    pieces = _with_running_total(pieces, starts_element, "elements")
+    pieces = with_running_total(pieces, starts_element, "elements")
     text = F.concat(F.when(starts_element == 1, ",").otherwise(""), brace, "value").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", text)))["text"]
     # A run is one object and any other values before the next. Its comma moves from the end to the front.
     run = F.regexp_replace(F.array_join(in_order, ""), r",\s*+\z", "").alias("run")
     runs = pieces.groupBy("path", F.col("elements") + starts_element).agg(run)
     return runs.select(F.explode(F.regexp_extract_all("run", F.lit(_ELEMENT))).alias("item_json"))
-
-
-def _with_running_total(pieces: DataFrame, amount: Column, name: str) -> DataFrame:
-    """Add the sum over a file's earlier pieces, null for its first, working block by block."""
-
-    def before(groups: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.sum("_amount").over(earlier)
-
-    block = ["path", "block"]
-    pieces = materialize(pieces.withColumn("_amount", amount))
-    blocks = pieces.groupBy(block).agg(F.sum("_amount").alias("_amount"))
-    offsets = blocks.select(*block, before(["path"], "block").alias("_offset"))
-    offset, within = F.col("_offset"), before(block, "position")
-    total = F.coalesce(offset + within, offset, within)
-    return pieces.join(offsets, block).withColumn(name, total).drop("_amount", "_offset")

@@ -1,23 +1,24 @@
-"""Files read as lines of text."""
+"""Files read as ordered pieces of text, and running aggregates along them that many tasks can share."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewsift.frames import materialize
+
 
 def read_product_list(spark: SparkSession, location: str) -> DataFrame:
     """Read a text file with one product id per line."""
     return spark.read.text(location).toDF("raw_line")
 
 
-def file_path(uri: Column | None = None) -> Column:
-    """The path of the file that a row came from, unescaped so that readers accept it."""
-    uri = F.col("_metadata.file_path") if uri is None else uri
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\Afile:/+", "file:/")
+def file_path() -> Column:
+    """The path of the file that a row came from, without URL escapes."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
 def literally(path: str) -> str:
@@ -25,8 +26,14 @@ def literally(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def read_pieces(spark: SparkSession, location: str | list[str], separator: str | None = None) -> DataFrame:
-    """Cut files at line ends or another separator, in a scan that can split a large file.
+def files_larger_than(spark: SparkSession, location: str, size: int) -> list[str]:
+    """The escaped paths of such files. They are no more names than Spark lists to plan any scan."""
+    files = spark.read.format("binaryFile").load(location).where(F.col("length") > size)
+    return [literally(path) for (path,) in files.select(file_path()).collect()]
+
+
+def read_pieces(spark: SparkSession, location: str | list[str], separator: str) -> DataFrame:
+    """Cut files at a separator, in a scan that can split a large file.
 
     Each ``value`` comes with its file's ``path``, and the ``block`` and ``position`` that order it.
     """
@@ -38,10 +45,33 @@ def read_pieces(spark: SparkSession, location: str | list[str], separator: str |
     )
 
 
-def describe_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
-    """Each file's ``path``, whether it ``is_utf8``, and its ``first_line`` that is not empty."""
-    files = read_pieces(spark, location).where(F.col("value") != "").groupBy("path")
-    return files.agg(
-        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
-        F.make_valid_utf8(F.min_by("value", F.struct("block", "position"))).alias("first_line"),
-    )
+def with_running_total(pieces: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Add the sum over a file's earlier pieces, which is null for its first."""
+    return _with_running(pieces, amount, name, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+
+
+def with_latest(pieces: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the last non-null value among a file's earlier pieces."""
+    placed = F.when(value.isNotNull(), F.struct("block", "position", value.alias("value")))
+    return _with_running(pieces, placed, name, F.max, lambda a, b: F.greatest(a, b)["value"])
+
+
+def _with_running(
+    pieces: DataFrame,
+    value: Column,
+    name: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Aggregate the earlier blocks and the earlier pieces of the same block, and combine the two."""
+
+    def before(groups: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return aggregate("_value").over(earlier)
+
+    block = ["path", "block"]
+    pieces = materialize(pieces.withColumn("_value", value))
+    blocks = pieces.groupBy(block).agg(aggregate("_value").alias("_value"))
+    offsets = blocks.select(*block, before(["path"], "block").alias("_offset"))
+    running = combine(F.col("_offset"), before(block, "position"))
+    return pieces.join(offsets, block).withColumn(name, running).drop("_value", "_offset")

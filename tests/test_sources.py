@@ -42,6 +42,14 @@ def parse_plainly(file_id, content):
     return [{"file_id": file_id, "encoding": encoding, **row} for row in values], len(rows)
 
 
+@pytest.fixture(scope="module")
+def small_blocks(spark):
+    """A session that cuts even tiny files into many blocks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 333)
+    return session
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path):
     chance = random.Random(3)
     awkward = ["".join(chance.choices('a ,"\\\n\r\t#é😀\0', k=chance.randrange(7))) for _ in range(3000)]
@@ -97,18 +105,27 @@ def test_odd_delivered_files(spark):
     assert column(delivery.report, "status", "file_id") == statuses
 
 
-def test_large_files_are_streamed_with_the_same_result(spark, tmp_path):
-    contents = [
-        b'text,label\n"a,\nb",CG\n', b"text,label\ncaf\xe9,\n", b"ratings,review\r\n4,ok\r\n", b"x\n1\n"
-    ]
-    for number, content in enumerate(contents):
+def test_large_delivered_files_give_the_same_result(small_blocks, tmp_path):
+    for number, content in enumerate(ODD_FILES[:-1]):
         (tmp_path / f"part {number}+[1].csv").write_bytes(content)
-    inline, streamed = (deliveries.from_folder(spark, str(tmp_path), limit) for limit in (1000, 0))
-    assert streamed.reviews.count() == 3
-    for found, expected in zip(streamed, inline, strict=True):
+    inline, by_line = (deliveries.from_folder(small_blocks, str(tmp_path), limit) for limit in (1000, 0))
+    assert by_line.reviews.count() == 5
+    for found, expected in zip(by_line, inline, strict=True):
         assert_same_rows(records(found), records(expected))
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
+def test_a_csv_file_is_split_among_tasks_wherever_the_cuts_fall(small_blocks, tmp_path, encoding):
+    noise = "".join(random.Random(5).choices(["é", "a", ",", '"', "\n", "\r\n"], k=6000))
+    content = f'first,second\n{noise}a"\n'
+    (tmp_path / "large.csv").write_text(content, encoding=encoding, newline="")
+    (tmp_path / "small.csv").write_text("first,second\nx,y\n")
+    _, *rows = filter(None, csv.reader(io.StringIO(content, newline="")))
+    expected = Counter(tuple(value or None for value in [*row, ""][:2]) for row in [*rows, ["x", "y"]])
+    found = csv_files.read_csv(small_blocks, str(tmp_path), encoding, max_task_bytes=99)
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_dumps_are_read_as_lines_or_arrays(spark, tmp_path):
     good = [{"asin": "P", "text": 'a "],{" \n é', "reviews": [{"x": [1]}]}, {"asin": None, "text": None}]
     broken = [[], 17, "timeout", None]
@@ -131,16 +148,14 @@ def test_dumps_are_read_as_lines_or_arrays(spark, tmp_path):
     assert Counter(row["text"] for row in written) == {good[0]["text"]: 5, "": 4}
 
 
-def test_an_array_is_split_among_tasks_wherever_the_cuts_fall(spark, tmp_path):
+def test_an_array_is_split_among_tasks_wherever_the_cuts_fall(small_blocks, tmp_path):
     chance = random.Random(4)
     noise = ["".join(chance.choices('a{}[],"\\\né', k=chance.randrange(20))) for _ in range(300)]
     elements = [
         chance.choice([{"text": text, "more": [{text: {}}]}, {}, text, [{"a": text}]]) for text in noise
     ]
     (tmp_path / "dump.json").write_text(json.dumps(elements, indent=1, ensure_ascii=False))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 333)
-    found = column(dumps.read_dump(session, str(tmp_path)), "item_json", "item_id")
+    found = column(dumps.read_dump(small_blocks, str(tmp_path)), "item_json", "item_id")
     assert Counter(json.dumps(json.loads(item)) for item in found) == Counter(map(json.dumps, elements))
 
 
