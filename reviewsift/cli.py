@@ -29,18 +29,21 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command, eval_str=True).parameters.values()
         for parameter in parameters:
-            if parameter.default is parameter.empty:
-                subparser.add_argument(parameter.name)
-            else:
-                subparser.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=int if int in typing.get_args(parameter.annotation) else str,
-                    default=parameter.default,
-                    help="default: %(default)s",
-                )
+            _add_argument(subparser, parameter)
     return parser
 
 
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.default is parameter.empty:
+        parser.add_argument(parameter.name)
+    elif parameter.annotation is bool:
+        parser.add_argument(option, action="store_true")
+    else:
+        kind = int if int in typing.get_args(parameter.annotation) else str
+        parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its result, or the first rows of it."""
     arguments = vars(build_parser().parse_args(argv))

@@ -23,7 +23,7 @@ from reviewsift.sources.dumps import read_dump
 from reviewsift.sources.lines import read_product_list
 from reviewsift.sources.topics import open_topic, publish
 from reviewsift.streaming import messages, monitoring, services
-from reviewsift.streaming.runner import Schedule
+from reviewsift.streaming.runner import until_signalled
 from reviewsift.streaming.verdicts import VERDICT_SCHEMA
 
 
@@ -90,11 +90,16 @@ def vectorise(
 
 
 def train(
-    spark: SparkSession, dataset: str, output: str, encoding: str = LATIN_1, stop_words: str | None = None
+    spark: SparkSession,
+    dataset: str,
+    output: str,
+    encoding: str = LATIN_1,
+    stop_words: str | None = None,
+    skip_reports: bool = False,
 ) -> DataFrame:
     """Train, tune and save the ensemble from a CSV, write its reports, and count the rows by role."""
-    reviews = read_reviews(spark, dataset, encoding)
-    run = training.train_and_report(reviews, _stop_words(spark, stop_words), output)
+    job = training.train if skip_reports else training.train_and_report
+    run = job(read_reviews(spark, dataset, encoding), _stop_words(spark, stop_words), output)
     return run.reviews.groupBy("role", "label").count()
 
 
@@ -147,7 +152,8 @@ def publish_envelopes(spark: SparkSession, reviews: str, topic: str) -> int:
 
 def preview(spark: SparkSession, topic: str, output: str, interval: str | None = None) -> None:
     """Follow a topic, printing and storing the start of each review."""
-    services.preview(spark, open_topic(spark, topic), output, Schedule(interval), show=True)
+    with until_signalled(interval) as schedule:
+        services.preview(spark, open_topic(spark, topic), output, schedule, show=True)
 
 
 def serve(
@@ -161,7 +167,8 @@ def serve(
     """Score a topic's messages into the prediction log, evaluated against any Parquet verdicts."""
     model = Bundle.load(spark, bundle, with_clusters=False)
     labels = spark.read.parquet(verdicts) if verdicts else None
-    services.serve(spark, open_topic(spark, topic), model, output, Schedule(interval), labels)
+    with until_signalled(interval) as schedule:
+        services.serve(spark, open_topic(spark, topic), model, output, schedule, labels)
     return monitoring.running_metrics(monitoring.read_tally(spark, output))
 
 
@@ -177,9 +184,8 @@ def collect_and_serve(
     """Collect the listed products, publish their pages and reviews, and score the topic."""
     model = Bundle.load(spark, bundle, with_clusters=False)
     products, stored = read_product_list(spark, product_list), spark.read.parquet(item_store)
-    return services.collect_and_serve(
-        products, stored, open_topic(spark, topic), model, output, Schedule(interval)
-    )
+    with until_signalled(interval) as schedule:
+        return services.collect_and_serve(products, stored, open_topic(spark, topic), model, output, schedule)
 
 
 def merge_verdicts(
@@ -187,7 +193,8 @@ def merge_verdicts(
 ) -> DataFrame:
     """Keep a table of a topic's reviews up to date with the verdicts arriving in a Parquet folder."""
     arriving = spark.readStream.schema(VERDICT_SCHEMA).parquet(verdicts)
-    return services.merge_verdicts(open_topic(spark, topic).read(spark), arriving, output, Schedule(interval))
+    with until_signalled(interval) as schedule:
+        return services.merge_verdicts(open_topic(spark, topic).read(spark), arriving, output, schedule)
 
 
 def _stop_words(spark: SparkSession, location: str | None) -> list[str]:

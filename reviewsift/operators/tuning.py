@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reviewsift.frames import with_totals
 from reviewsift.functions import arrays
-from reviewsift.functions.labels import GENERATED
 from reviewsift.functions.numbers import exact_product
 from reviewsift.operators import metrics
 from reviewsift.operators.curves import running_counts
@@ -101,20 +100,11 @@ def tuned_weights(scored: DataFrame) -> Weights | None:
     return Weights(**weights) if weights else None
 
 
-def with_ensemble_score(scored: DataFrame, weights: Weights) -> DataFrame:
-    """The usable rows, with the weighted score as ``p_ensemble``."""
-    return usable_rows(scored).withColumn(f"p_{ENSEMBLE}", weighted_probability(weights))
-
-
 def ensemble_scores(scored: DataFrame, weights: Weights, threshold: float = 0.5) -> DataFrame:
     """The score table of the ensemble."""
-    score = F.col(f"p_{ENSEMBLE}")
-    return with_ensemble_score(scored, weights).select(
-        F.lit(ENSEMBLE).alias("model"),
-        score.alias("score"),
-        (F.col("label") == GENERATED).alias("actual"),
-        (score > threshold).alias("predicted"),
-    )
+    score = f"p_{ENSEMBLE}"
+    weighted = usable_rows(scored).withColumn(score, weighted_probability(weights))
+    return metrics.score_table(weighted, [ENSEMBLE], predicted={ENSEMBLE: F.col(score) > threshold})
 
 
 def sweep(scores: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:

@@ -30,6 +30,12 @@ def test_the_command_line_runs_a_command(spark, review_csv, tmp_path, capsys):
     assert found == ["Bad.", "Café, so good"]
 
 
+def test_options_follow_the_signatures():
+    arguments = cli.build_parser().parse_args(["train", "in.csv", "out", "--skip-reports"])
+    assert arguments.command is commands.train
+    assert (arguments.dataset, arguments.encoding, arguments.skip_reports) == ("in.csv", "latin-1", True)
+
+
 def test_file_commands(spark, review_csv, tmp_path):
     folder = str(tmp_path / "inbox")
     assert commands.validate(spark, folder).select("encoding", "record_count").collect() == [("latin-1", 3)]
@@ -43,6 +49,15 @@ def test_file_commands(spark, review_csv, tmp_path):
     assert [len(csv_records(tmp_path / "split" / name)) for name in ("train", "test")] == [3, 1]
 
 
+def test_verdicts_are_merged_into_a_topics_reviews(spark, review_csv, tmp_path):
+    topic, verdicts = str(tmp_path / "topic"), str(tmp_path / "verdicts")
+    assert commands.publish_texts(spark, review_csv, topic, encoding="latin-1") == 2
+    judged = spark.read.parquet(topic).where("payload LIKE '%Bad%'")
+    judged.selectExpr("message_id", "'CG' AS true_label", "appended_at AS labeled_at").write.parquet(verdicts)
+    merged = commands.merge_verdicts(spark, topic, verdicts, str(tmp_path))
+    assert column(merged, "true_label", "review_text") == ["CG", None]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -75,8 +90,8 @@ def test_from_a_dump_to_predictions_and_the_topic(spark, bundle_location, tmp_pa
     assert not (tmp_path / "evaluation").exists()
     assert commands.convert(spark, str(dump), str(tmp_path)) == 2
     assert commands.publish_envelopes(spark, converted, str(tmp_path / "topic")) == 1
-    commands.explain(spark, bundle_location, converted, str(tmp_path / "explained"))
-    assert [row["prediction"] for row in csv_records(tmp_path / "explained")] == ["Original"]
+    commands.explain(spark, bundle_location, converted, str(tmp_path))
+    assert [row["prediction"] for row in csv_records(tmp_path / "explanations")] == ["Original"]
 
 
 @pytest.mark.slow
