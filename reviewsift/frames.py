@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -55,6 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a job a :func:`materialize` whose tables are removed as soon as the job ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        storage.remove_scratch(spark, folder)
+
+
 def freeze(summary: DataFrame) -> DataFrame:
     """Compute a summary that has a fixed number of rows, so that using it again costs nothing."""
     return summary.sparkSession.createDataFrame(summary.toArrow())

@@ -15,14 +15,15 @@ class MissingPartError(FileNotFoundError):
     """A saved model lacks something that scoring needs."""
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
@@ -35,16 +36,22 @@ def require(spark: SparkSession, location: str, part: str) -> str:
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it exists."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     file_system.mkdirs(path)
 
 
 def remove_on_exit(spark: SparkSession, location: str) -> None:
     """Have a scratch folder that this run made removed when Spark exits."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     file_system.deleteOnExit(path)
 
 
+def remove_scratch(spark: SparkSession, location: str) -> None:
+    """Remove a scratch folder that this run made."""
+    file_system, path = locate(spark, location)
+    file_system.delete(path, True)
+
+
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write or replace one JSON document."""
     _write_bytes(spark, location, json.dumps(document, ensure_ascii=False, indent=1).encode())
@@ -68,12 +75,12 @@ def read_arrays(spark: SparkSession, location: str) -> dict[str, np.ndarray]:
 
 
 def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     with closing(file_system.create(path, True)) as stream:
         stream.write(bytearray(content))
 
 
 def _read_bytes(spark: SparkSession, location: str) -> bytes:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes())
