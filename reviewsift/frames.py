@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from reviewsift.session import new_folder
 from reviewsift.sources import storage
 
+MAX_CONCURRENT_ACTIONS = 5
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few splits; larger inputs are untouched."""
@@ -96,17 +98,19 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
-    Iterative fits spend much of their time between jobs, so overlapping them keeps executors busy.
+    Iterative fits spend much of their time between jobs, so overlapping them keeps executors busy. Each
+    holds working copies of its rows, which is why only ``at_once`` run together.
     """
 
     def run(action: Callable[[], Any]) -> Any:
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return action()
 
-    actions = list(actions)
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in futures]

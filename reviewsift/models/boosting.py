@@ -1,192 +1,53 @@
-"""Gradient-boosted trees, grown from histograms that Spark sums over all partitions.
-
-Splits and leaves follow the regularised second-order objective of Chen and Guestrin (2016). Each
-Spark job adds one level to the trees being grown (Panda et al., 2009). Two things keep that cheap:
-
-* A review costs only the few dozen terms that it contains.
-* Ten trees share a set of gradients and are grown together, each on its own sample of rows and
-  features. At a learning rate of 0.03 the gradients hardly move between them.
-
-120 trees thus take 48 passes over sparse rows. MLlib's booster takes over 600 jobs on rows that it
-makes dense, and has no L1 or L2 penalty.
-"""
+"""Gradient-boosted trees."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from functools import partial
-from typing import Any, ClassVar, Self
+from typing import Any, Self
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewsift.frames import small_table
-from reviewsift.models.base import Classifier
-from reviewsift.models.cuts import Cuts, cuts_passed, find_cuts
+from reviewsift.functions.labels import GENERATED, ORIGINAL, by_label
+from reviewsift.models.base import MLLIB_COLUMNS, MLlibClassifier
 from reviewsift.models.examples import Examples
-from reviewsift.models.passes import Batches, Passes, chunks
-from reviewsift.models.trees import Trees, nodes_on
-from reviewsift.models.vectors import from_ml_vector, map_dense, sigmoid
-from reviewsift.operators.sampling import SEED, ticket
+from reviewsift.operators.sampling import SEED
 
 IMPORTANCE_SCHEMA = "feature_index int, feature_name string, importance double, importance_rank int"
-# All that is summed is a multiple of this, which makes the sums exact and so independent of partitioning.
-SUM_UNIT = 2.0**-16
-
-
-@dataclass(frozen=True)
-class Settings:
-    """How the trees are grown. With ``trees_per_step=1`` every tree gets fresh gradients."""
-
-    trees: int = 120
-    trees_per_step: int = 10
-    depth: int = 4
-    learning_rate: float = 0.03
-    row_share: float = 0.7
-    feature_share: float = 0.7
-    generated_weight: float = 1.2
-    min_child_weight: float = 3.0
-    min_gain: float = 0.2
-    l1_penalty: float = 0.1
-    l2_penalty: float = 1.0
-
-    def leaf_value(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """The best output of a leaf with these sums."""
-        return (gradient.clip(-self.l1_penalty, self.l1_penalty) - gradient) / (curvature + self.l2_penalty)
-
-    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """By how much two leaves with these sums lower the objective more than a single one."""
-
-        def merit(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-            return self.leaf_value(gradient, curvature) ** 2 * (curvature + self.l2_penalty)
-
-        return merit(*left) + merit(*right) - merit(*(left + right))
-
-    def loss_and_slopes(self, y: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each review's weighted log loss, and its gradient and curvature."""
-        probability, weight = 1 / (1 + np.exp(-log_odds)), np.where(y, self.generated_weight, 1)
-        loss = np.logaddexp(0, (1 - 2 * y) * log_odds)
-        terms = weight * np.array([loss, probability - y, probability * (1 - probability)])
-        terms = np.rint(terms / SUM_UNIT) * SUM_UNIT
-        return terms[0], terms[1:]
-
-
-@dataclass(frozen=True)
-class BoostedTrees(Classifier):
-    """The arrays of the fitted :class:`Trees`, and the length of the vectors that they read."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    gains: np.ndarray
-    leaves: np.ndarray
-    width: int
-
-    name: ClassVar[str] = "boosted"
+GENERATED_WEIGHT = 1.2
+BOOSTER = {
+    "maxIter": 120,
+    "maxDepth": 4,
+    "stepSize": 0.03,
+    "subsamplingRate": 0.7,
+    "featureSubsetStrategy": "0.7",
+    "minInstancesPerNode": 3,
+    "maxBins": 12,
+    "validationTol": 0.0,
+    "seed": SEED,
+}
+
+
+class BoostedTrees(MLlibClassifier):
+    """Trees boosted on the logistic loss, one per round."""
+
+    name = "boosted"
+    model_type = GBTClassificationModel
 
     @classmethod
-    def fit(cls, examples: Examples, **changes: Any) -> Self:
-        """Fit all trees or, if rows are held back, until a step fails to lower the loss on those."""
-        settings = Settings(**changes)
-        vectors = examples.for_light_passes().rows.select("*", *from_ml_vector())
-        cuts = find_cuts(vectors.where(~F.col("held_back")), examples.count, examples.width)
-        rows = vectors.withColumns({"ticket": ticket("boost"), "cuts": cuts_passed(cuts)})
-
-        # Until the end, thresholds are the numbers of cuts.
-        trees = Trees.blank(0, settings.depth, cuts.number_type)
-        earlier, earlier_loss, random = trees, math.inf, np.random.default_rng(SEED)
-        with Passes(rows.select("y", "held_back", "ticket", "cuts")) as passes:
-            while len(trees.leaves) < settings.trees:
-                step = _Step(cuts, settings, trees, random)
-                loss = step.grow(passes)
-                if len(earlier.leaves) and loss >= earlier_loss > 0:
-                    trees = earlier
-                    break
-                earlier, earlier_loss, trees = trees, loss, trees.followed_by(step.trees)
-        return cls(*trees._replace(thresholds=cuts.thresholds[trees.thresholds]), examples.width)
-
-    def score(self, vectors: DataFrame) -> DataFrame:
-        """Add ``p_boosted``."""
-        trees = Trees(self.features, self.thresholds, self.gains, self.leaves)
+    def fit(cls, examples: Examples, generated_weight: float = GENERATED_WEIGHT, **settings: Any) -> Self:
+        """Fit all trees or, if rows are held back, until one raises the loss on those.
 
-        def log_odds(points: np.ndarray) -> pa.Array:
-            return pa.array(trees.log_odds(points.T))
-
-        return vectors.withColumn(f"p_{self.name}", sigmoid(map_dense(log_odds, self.width, "double")))
+        ``settings`` replace entries of ``BOOSTER``.
+        """
+        stopping = {"validationIndicatorCol": "held_back"} if examples.held_back else {}
+        weight = by_label({GENERATED: generated_weight, ORIGINAL: 1.0})
+        estimator = GBTClassifier(**MLLIB_COLUMNS, **stopping, **(BOOSTER | settings))
+        return cls(estimator.fit(examples.rows.withColumn("weight", weight)))
 
     def importances(self, spark: SparkSession, names: list[str]) -> DataFrame:
         """Rank the features by their share of the improvement that the splits gained."""
-        gains = np.bincount(self.features.ravel(), self.gains.ravel(), self.width)
-        shares = (gains / (gains.sum() or 1)).tolist()
-        order = sorted(range(self.width), key=lambda index: -shares[index])
+        shares = self.model.featureImportances.toArray().tolist()
+        order = sorted(range(len(names)), key=lambda index: -shares[index])
         ranking = [(index, names[index], shares[index], rank) for rank, index in enumerate(order, 1)]
         return small_table(spark, ranking, IMPORTANCE_SCHEMA)
-
-
-class _Step:
-    """Grows the next few trees together, against the gradients of the finished ones."""
-
-    def __init__(self, cuts: Cuts, settings: Settings, finished: Trees, random: np.random.Generator):
-        self.cuts, self.settings, self.finished = cuts, settings, finished
-        self.count = min(settings.trees_per_step, settings.trees - len(finished.leaves))
-        self.trees = Trees.blank(self.count, settings.depth, cuts.number_type)
-        # A review's ticket times a tree's odd multiplier is its random number for that tree.
-        self.multipliers = random.integers(2**64, size=(self.count, 1), dtype=np.uint64) | np.uint64(1)
-        feature_ranks = random.random((self.count, cuts.width)).argsort(axis=1)
-        self.sampled_features = feature_ranks < settings.feature_share * cuts.width
-
-    def grow(self, passes: Passes) -> float:
-        """Fill in ``trees``, one pass per level, and return the finished trees' held-back loss."""
-        shape, histograms = (2, self.count, -1, len(self.cuts.features)), None
-        for level in range(self.settings.depth):
-            sums = passes.total(partial(self._summarise, level))
-            held_back_loss, summed = sums[0], sums[1:].reshape(shape)
-            # Below the root only right children are summed; their siblings have the parent's remainder.
-            histograms = np.stack([histograms - summed, summed], 3).reshape(shape) if level else summed
-            self._split(level, *self.cuts.sides(histograms))
-        return held_back_loss
-
-    def _split(self, level: int, left: np.ndarray, right: np.ndarray) -> None:
-        """Give each of the level's nodes its best cut, or the last cut if none is worth making."""
-        settings, trees, nodes = self.settings, self.trees, nodes_on(level)
-        heavy_enough = np.minimum(left[1], right[1]) >= settings.min_child_weight
-        allowed = heavy_enough & self.sampled_features[:, None, self.cuts.features]
-        gains = np.full(allowed.shape, -1.0)
-        gains[allowed] = settings.gain(left[:, allowed], right[:, allowed])
-        gains[gains <= settings.min_gain] = -1
-        gains[..., -1] = 0
-
-        best = gains.argmax(axis=-1)
-        trees.features[:, nodes] = self.cuts.features[best]
-        trees.thresholds[:, nodes] = best
-        trees.gains[:, nodes] = gains.max(axis=-1)
-        if level == settings.depth - 1:
-            for side, sums in enumerate((left, right)):
-                gradient, curvature = np.take_along_axis(sums, best[None, ..., None], -1)[..., 0]
-                trees.leaves[:, side::2] = settings.learning_rate * settings.leaf_value(gradient, curvature)
-
-    def _summarise(self, level: int, batches: Batches) -> np.ndarray:
-        """Runs in each task: the held-back loss, then gradient and curvature per tree, node and cut."""
-        size = len(self.cuts.features)
-        loss, sums = 0.0, np.zeros((2, self.count, max(1, 2**level // 2) * size))
-        for chunk in chunks(batches):
-            y, held_back, tickets = (chunk[name].to_numpy(False) for name in ("y", "held_back", "ticket"))
-            passed, lengths = chunk["cuts"].flatten().to_numpy(), chunk["cuts"].value_lengths().to_numpy()
-            columns = self.cuts.as_columns(passed, lengths)
-            losses, slopes = self.settings.loss_and_slopes(y, self.finished.log_odds(columns))
-            loss += losses[held_back].sum()
-
-            nodes = self.trees.node_reached(columns, level)
-            sampled = self.multipliers * tickets.view(np.uint64) / 2.0**64 < self.settings.row_share
-            counted = sampled & ~held_back & (nodes % 2 == min(level, 1))
-            for tree, rows in enumerate(counted):
-                # A review adds to each cut in its list, and to its node's total in the last place.
-                node_starts, entries = nodes[tree, rows] // 2 * np.intp(size), lengths[rows]
-                cut_places = np.repeat(node_starts, entries) + passed[np.repeat(rows, lengths)]
-                places = np.concatenate([cut_places, node_starts + size - 1])
-                for histogram, slope in zip(sums[:, tree], slopes[:, rows], strict=True):
-                    amounts = np.concatenate([np.repeat(slope, entries), slope])
-                    histogram += np.bincount(places, amounts, len(histogram))
-        return np.append(loss, sums)

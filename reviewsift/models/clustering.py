@@ -6,6 +6,7 @@ taken as generated and the most varied one as original.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,7 @@ from reviewsift.functions.labels import GENERATED, ORIGINAL, generated_if
 from reviewsift.functions.numbers import ratio
 from reviewsift.models.base import Classifier
 from reviewsift.models.boosting import BoostedTrees
-from reviewsift.models.examples import Examples, lay_out
+from reviewsift.models.examples import LIGHT_ROWS_PER_TASK, Examples, lay_out
 from reviewsift.models.features import ClusterSpace
 from reviewsift.models.forest import RandomForest
 from reviewsift.models.linear import Logistic
@@ -39,7 +40,7 @@ MIN_CONFIDENCE = 0.6
 VOTERS = {
     Logistic: {"regParam": 0.05, "standardization": True, "tol": 1e-3},
     RandomForest: {"numTrees": 50, "minInstancesPerNode": 1, "subsamplingRate": 1.0},
-    BoostedTrees: {"trees": 50, "depth": 3, "learning_rate": 0.1, "generated_weight": 1.0},
+    BoostedTrees: {"maxIter": 50, "maxDepth": 3, "stepSize": 0.1, "generated_weight": 1.0},
 }
 VOTER_COLUMNS = tuple(f"p_{voter.name}" for voter in VOTERS)
 
@@ -96,10 +97,15 @@ class Clustering:
             return None
         space = ClusterSpace.fit(reviews, stop_words)
         vectors = space.transform(reviews).select("review_id", *space.style_columns, "features")
-        points = lay_out(vectors, space.scaling.rows, fits_at_once=STARTS // 2)
+        points = lay_out(vectors, space.scaling.rows)
 
         starts = [KMeans(k=len(ROLES), maxIter=300, seed=SEED + start) for start in range(STARTS)]
-        models = concurrently(reviews.sparkSession, (partial(start.fit, points) for start in starts))
+        # Given rows that are cached already, MLlib does not cache a copy for every start.
+        shared = points.select("features").coalesce(math.ceil(space.scaling.rows / LIGHT_ROWS_PER_TASK)).persist()
+        try:
+            models = concurrently(reviews.sparkSession, (partial(start.fit, shared) for start in starts))
+        finally:
+            shared.unpersist()
         # Starts that reach the same optimum differ only by the order of their sums.
         best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
         found = Clusters(space, np.array(best.clusterCenters()))

@@ -20,15 +20,14 @@ LIGHT_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 100_000
 
 
-def lay_out(rows: DataFrame, count: int, fits_at_once: int = 1) -> DataFrame:
+def lay_out(rows: DataFrame, count: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Checkpoint about ``count`` rows in even, well-mixed partitions that depend only on their ids.
 
-    Fits sample by position, so this makes them repeatable, also after an executor is lost.
+    Fits sample by position, so this makes them the same on any machine or cluster, also after an executor
+    is lost. Tasks grow in size and number alike, until they reach ``max_rows_per_task``.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    worthwhile = min(spark.sparkContext.defaultParallelism, count // (MIN_ROWS_PER_TASK * fits_at_once))
-    tasks = max(1, worthwhile, math.ceil(count / MAX_ROWS_PER_TASK))
+    shared_folder(rows.sparkSession)
+    tasks = max(1, math.isqrt(count // MIN_ROWS_PER_TASK), math.ceil(count / max_rows_per_task))
     return rows.repartition(tasks, "review_id").sortWithinPartitions(ticket("layout")).checkpoint()
 
 
@@ -36,16 +35,18 @@ def lay_out(rows: DataFrame, count: int, fits_at_once: int = 1) -> DataFrame:
 class Examples:
     """Rows of ``review_id``, ``label``, ``y``, ``held_back`` and ``features``.
 
-    Rows that are held back only tell a fit when to stop. ``sizes`` counts the others by class.
+    Rows that are held back only tell a fit when to stop. ``held_back`` counts them, and ``sizes`` the
+    others by class.
     """
 
     rows: DataFrame
     width: int
     sizes: Counter[str]
+    held_back: int
 
     @classmethod
     def of(
-        cls, vectors: DataFrame, held_back: Column | None = None, fits_at_once: int = 1
+        cls, vectors: DataFrame, held_back: Column | None = None, max_rows_per_task: int = MAX_ROWS_PER_TASK
     ) -> Examples:
         """Lay out vectorised, labelled reviews. Both classes must be among those that are fitted."""
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
@@ -61,7 +62,8 @@ class Examples:
         if set(sizes) != set(CLASSES):
             raise ValueError(f"Training needs reviews of both classes, but has {dict(sizes)}")
         width = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
-        return cls(lay_out(rows, sum(row["count"] for row in counts), fits_at_once), width, sizes)
+        total = sum(row["count"] for row in counts)
+        return cls(lay_out(rows, total, max_rows_per_task), width, sizes, total - sizes.total())
 
     @property
     def fitted(self) -> DataFrame:

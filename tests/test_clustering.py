@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from reviewsift.models.clustering import DISTANCE_COLUMNS, VOTER_COLUMNS, PseudoLabeller
 from reviewsift.operators import style
 from reviewsift.plans.datasets import prepared_table
 from reviewsift.queries import clustering as queries
+from reviewsift.queries.classifiers import training_history
 from reviewsift.sources.tables import read_table
-from tests.support import column, records, texts
+from tests.support import assert_same_rows, column, records, texts
 
 pytestmark = pytest.mark.slow
 
@@ -53,6 +55,16 @@ def test_only_the_middle_cluster_is_put_to_the_vote(labelled):
     assert np.corrcoef(votes, [row["distance_2"] - row["distance_0"] for row in middle])[0, 1] > 0.5
 
 
+def test_fits_do_not_depend_on_the_number_of_cores(spark, data_dir, labelled, monkeypatch):
+    history = records(training_history(spark, data_dir))
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    assert_same_rows(records(training_history(other, data_dir)), history, tolerance=1e-6)
+    again = queries.pseudo_label(other, data_dir)
+    assert_same_rows(records(again), [{name: row[name] for name in again.columns} for row in labelled], 1e-6)
+
+
 def test_roles_describe_the_assignments(spark, tiny_dir):
     roles = queries.cluster_roles(spark, tiny_dir)
     assert column(roles, "role", "cluster") == ["CG", "mixed", "OR"]
