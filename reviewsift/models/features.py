@@ -6,15 +6,17 @@ so training, batch scoring and streams all vectorise in the same way and without
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewsift.frames import named_struct
 from reviewsift.functions import arrays
 from reviewsift.models.vectors import to_ml_vector
 from reviewsift.operators import terms
@@ -36,17 +38,29 @@ class Vocabulary:
         cls, reviews: DataFrame, documents: int, size: int, min_documents: int, max_share: float
     ) -> Vocabulary:
         """Keep the ``size`` most frequent ``terms`` that are neither too rare nor too common."""
-        containing = F.col("document_count")
-        idf = F.log((1 + documents) / (1 + containing)) + 1
-        top = (
-            terms.corpus_counts(reviews)
-            .where((containing >= min_documents) & (containing / documents <= max_share))
-            .orderBy(F.desc("total_count"), "term")
-            .limit(size)
-            .withColumn("idf", idf)
+        eligible = _eligible(terms.corpus_counts(reviews), F.lit(documents), min_documents, max_share)
+        return cls._of(eligible.orderBy(F.desc("total_count"), "term").limit(size).collect())
+
+    @classmethod
+    def fit_without_each_fold(
+        cls, reviews: DataFrame, documents: Sequence[int], size: int, min_documents: int, max_share: float
+    ) -> list[Vocabulary]:
+        """What :meth:`fit` gives on the ``documents[fold]`` reviews outside each ``fold``, from one count."""
+        names, fold = ("total_count", "document_count"), F.col("fold")
+        by_fold = F.map_from_entries(F.collect_list(F.struct(fold, F.struct(*names)))).alias("by_fold")
+        totals = terms.corpus_counts(reviews, "fold").groupBy("term").agg(by_fold, *(F.sum(n).alias(n) for n in names))
+        outside = totals.withColumn("fold", F.explode(F.lit(list(range(len(documents)))))).withColumns(
+            {name: F.col(name) - F.zeroifnull(F.col("by_fold")[fold][name]) for name in names}
         )
-        rows = sorted(top.collect())
-        return cls(*([row[name] for row in rows] for name in top.columns))
+        rank = F.row_number().over(Window.partitionBy(fold).orderBy(F.desc("total_count"), "term"))
+        eligible = _eligible(outside.drop("by_fold"), F.lit(list(documents))[fold], min_documents, max_share)
+        rows = eligible.withColumn("rank", rank).where(F.col("rank") <= size).collect()
+        return [cls._of(row for row in rows if row.fold == number) for number in range(len(documents))]
+
+    @classmethod
+    def _of(cls, rows: Iterable[Row]) -> Vocabulary:
+        rows = sorted(rows, key=lambda row: row.term)
+        return cls(*([row[name] for row in rows] for name in ("term", "total_count", "document_count", "idf")))
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
@@ -90,15 +104,26 @@ class Scaling:
     @classmethod
     def fit(cls, reviews: DataFrame, columns: Sequence[str]) -> Scaling:
         """Measure the columns in one pass. A constant one is centred exactly and divided by 1."""
-        statistics = [
-            F.array(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name)) for name in columns
-        ]
-        ((rows, *found),) = reviews.agg(F.count("*"), *statistics).collect()
+        return cls._pooled(reviews.agg(*_moments(columns)).collect(), columns)
+
+    @classmethod
+    def fit_without_each_fold(cls, reviews: DataFrame, columns: Sequence[str], folds: int) -> list[Scaling]:
+        """What :meth:`fit` gives on the reviews outside each ``fold``, from one pass."""
+        parts = reviews.groupBy("fold").agg(*_moments(columns)).collect()
+        return [cls._pooled([part for part in parts if part.fold != fold], columns) for fold in range(folds)]
+
+    @classmethod
+    def _pooled(cls, parts: Sequence[Row], columns: Sequence[str]) -> Scaling:
+        rows = sum(part.rows for part in parts)
         if rows == 0:
             raise ValueError("There are no usable training reviews")
         means, deviations = {}, {}
-        for name, (low, high, mean, deviation) in zip(columns, found, strict=True):
-            means[name], deviations[name] = (low, 1.0) if low == high else (mean, deviation)
+        for name in columns:
+            shares = [(part.rows / rows, part[name]) for part in parts]
+            low, high = min(own.low for _, own in shares), max(own.high for _, own in shares)
+            mean = math.fsum(share * own.mean for share, own in shares)
+            variance = math.fsum(share * (own.variance + (own.mean - mean) ** 2) for share, own in shares)
+            means[name], deviations[name] = (float(low), 1.0) if low == high else (mean, math.sqrt(variance))
         return cls(means, deviations, rows)
 
     def standardised(self) -> dict[str, Column]:
@@ -138,7 +163,23 @@ class FeatureSpace:
     @classmethod
     def fit(cls, reviews: DataFrame, stop_words: Sequence[str]) -> Self:
         """Fit on measured reviews, which are read twice."""
-        scaling = Scaling.fit(reviews, cls.style_columns)
+        return cls._with_vocabulary(reviews, Scaling.fit(reviews, cls.style_columns), stop_words)
+
+    @classmethod
+    def fit_terms(cls, reviews: DataFrame, stop_words: Sequence[str]) -> Self:
+        """Fit only what :meth:`weigh_terms` needs. No reviews give an empty vocabulary."""
+        return cls._with_vocabulary(reviews, Scaling({}, {}, reviews.count()), stop_words)
+
+    @classmethod
+    def fit_without_each_fold(cls, reviews: DataFrame, folds: int, stop_words: Sequence[str]) -> list[Self]:
+        """A space for each ``fold``, fitted on the other folds of reviews that have their ``terms`` already."""
+        scalings = Scaling.fit_without_each_fold(reviews, cls.style_columns, folds)
+        limits = cls.max_terms, cls.min_documents, cls.max_document_share
+        vocabularies = Vocabulary.fit_without_each_fold(reviews, [scaling.rows for scaling in scalings], *limits)
+        return [cls(*parts, list(stop_words)) for parts in zip(vocabularies, scalings, strict=True)]
+
+    @classmethod
+    def _with_vocabulary(cls, reviews: DataFrame, scaling: Scaling, stop_words: Sequence[str]) -> Self:
         limits = cls.max_terms, cls.min_documents, cls.max_document_share
         vocabulary = Vocabulary.fit(cls.with_terms(reviews, stop_words), scaling.rows, *limits)
         return cls(vocabulary, scaling, list(stop_words))
@@ -162,14 +203,18 @@ class FeatureSpace:
 
         Absent terms are left out, while the style entries are always there and always last.
         """
+        return self.transform_terms(self.with_terms(reviews, self.stop_words))
+
+    def transform_terms(self, reviews: DataFrame) -> DataFrame:
+        """As :meth:`transform`, for reviews that have their ``terms`` already."""
         style_indices = F.sequence(F.lit(len(self.vocabulary.terms)), F.lit(self.width - 1))
         style_values = F.array(*self.scaling.standardised().values())
         entries = {
             "feature_indices": F.concat("term_indices", style_indices),
             "feature_values": F.concat("term_weights", style_values),
         }
-        vectors = self.weigh_terms(reviews).withColumns(entries).drop("term_indices", "term_weights")
-        return vectors.drop("features").select("*", to_ml_vector(self.width))
+        vectors = self.vocabulary.weigh(reviews, self.sublinear).withColumns(entries)
+        return vectors.drop("term_indices", "term_weights", "features").select("*", to_ml_vector(self.width))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write all that is needed to vectorise new reviews, and the feature names."""
@@ -195,3 +240,17 @@ class ClusterSpace(FeatureSpace):
     max_document_share = 1.0
     sublinear = False
     with_terms = staticmethod(terms.with_content_words)
+
+
+def _eligible(counts: DataFrame, documents: Column, min_documents: int, max_share: float) -> DataFrame:
+    """The counted terms that are neither too rare nor too common, with their ``idf``."""
+    containing = F.col("document_count")
+    kept = counts.where((containing >= min_documents) & (containing / documents <= max_share))
+    return kept.withColumn("idf", F.log((1 + documents) / (1 + containing)) + 1)
+
+
+def _moments(columns: Sequence[str]) -> list[Column]:
+    def of(name: str) -> Column:
+        return named_struct(low=F.min(name), high=F.max(name), mean=F.avg(name), variance=F.var_pop(name))
+
+    return [F.count("*").alias("rows"), *(of(name).alias(name) for name in columns)]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewsift.frames import keep_where, store
+from reviewsift.frames import keep_where, scratch, store
 from reviewsift.models.clustering import DISTANCE_COLUMNS, VOTER_COLUMNS, Clustering, PseudoLabeller
 from reviewsift.operators.style import CLUSTER_FEATURES
 from reviewsift.plans.datasets import prepared_table
@@ -19,13 +19,14 @@ def cluster(reviews: DataFrame, stop_words: Sequence[str], output: str) -> DataF
 
     Writes these as ``assignments``, and the centroids with their vocabulary and scaling as ``model``.
     """
-    prepared = prepared_table(reviews, stop_words)
     columns = ("review_id", "cluster", *DISTANCE_COLUMNS, "confidence", *CLUSTER_FEATURES)
-    clustering = Clustering.fit(prepared, stop_words)
-    if clustering is None:
-        return _no_rows(prepared, columns)
-    clustering.clusters.save(reviews.sparkSession, f"{output}/model")
-    return store(clustering.members.select(*columns), f"{output}/assignments")
+    with scratch(reviews.sparkSession) as keep:
+        prepared = prepared_table(reviews, stop_words, keep)
+        clustering = Clustering.fit(prepared, stop_words)
+        if clustering is None:
+            return _no_rows(prepared, columns)
+        clustering.clusters.save(reviews.sparkSession, f"{output}/model")
+        return store(clustering.members.select(*columns), f"{output}/assignments")
 
 
 def pseudo_label(reviews: DataFrame, stop_words: Sequence[str], output: str) -> DataFrame:
@@ -33,14 +34,15 @@ def pseudo_label(reviews: DataFrame, stop_words: Sequence[str], output: str) ->
 
     Writes the result as ``labels``, its counts as ``sizes``, and the centroids and voters as ``model``.
     """
-    prepared = prepared_table(reviews, stop_words)
     columns = ("review_id", "clean_text", "cluster", "confidence", *VOTER_COLUMNS, "label")
-    labeller = PseudoLabeller.fit(prepared, stop_words)
-    if labeller is None:
-        return _no_rows(prepared, columns)
-    labeller.save(reviews.sparkSession, f"{output}/model")
-    confident = keep_where(labeller.label(prepared), F.col("label").isNotNull())
-    labels = store(confident.select(*columns), f"{output}/labels")
+    with scratch(reviews.sparkSession) as keep:
+        prepared = prepared_table(reviews, stop_words, keep)
+        labeller = PseudoLabeller.fit(prepared, stop_words)
+        if labeller is None:
+            return _no_rows(prepared, columns)
+        labeller.save(reviews.sparkSession, f"{output}/model")
+        confident = keep_where(labeller.label(prepared), F.col("label").isNotNull())
+        labels = store(confident.select(*columns), f"{output}/labels")
     write_reports(output, {"sizes": labels.groupBy("cluster", "label").count()})
     return labels
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -67,9 +67,11 @@ def split_file(reviews: DataFrame, output: str, seed: int = SEED) -> DataFrame:
     return rows.withColumn("role", F.when(test, TEST).otherwise(TRAIN))
 
 
-def prepared_table(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Prepare reviews once and store them, for jobs that read them many times."""
-    return materialize(style.prepare(reviews, stop_words).select(*PREPARED_COLUMNS))
+def prepared_table(
+    reviews: DataFrame, stop_words: Sequence[str], keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Prepare reviews once and store them with ``keep``, for jobs that read them many times."""
+    return keep(style.prepare(reviews, stop_words).select(*PREPARED_COLUMNS))
 
 
 def complete_labels(

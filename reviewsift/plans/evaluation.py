@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsift.frames import concurrently, freeze, store, union_all
+from reviewsift.frames import MAX_CONCURRENT_ACTIONS, concurrently, freeze, scratch, store, union_all
 from reviewsift.functions.labels import GENERATED, generated_if
 from reviewsift.models.base import Classifier
 from reviewsift.models.boosting import BoostedTrees
@@ -78,24 +78,25 @@ def cross_validate(
     stop_words: Sequence[str],
     output: str,
     seed: int = SEED,
+    folds_at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> DataFrame:
     """The metrics of each model on each stratified fold of stored, prepared, labelled reviews.
 
-    Vocabulary and scaling are refitted without each fold, so nothing about it leaks into the models
-    that score it. Writes ``scores``, ``fold_metrics`` and ``summary``.
+    Vocabulary and scaling leave out each fold, so nothing about it leaks into the models that score it,
+    yet texts are tokenised and counted only once. Writes ``scores``, ``fold_metrics`` and ``summary``.
     """
-    fold_number = sampling.fold_number(reviews, sampling.ticket("fold", seed), folds)
-    assigned = reviews.withColumn("fold", fold_number)
-
-    def score_fold(fold: int) -> DataFrame:
-        others = assigned.where(F.col("fold") != fold)
-        space = FeatureSpace.fit(others, stop_words)
-        models = fit_all(model_types, Examples.of(space.transform(others), fits_at_once=folds))
-        scored = score_all(models, space.transform(assigned.where(F.col("fold") == fold)))
-        return scored.withColumn("fold", F.lit(fold))
-
-    parts = concurrently(reviews.sparkSession, (partial(score_fold, fold) for fold in range(folds)))
-    scores = _score_table(store(union_all(parts), f"{output}/scores"), model_types, keep=["fold"])
+    spark, fold_number = reviews.sparkSession, sampling.fold_number(reviews, sampling.ticket("fold", seed), folds)
+    with scratch(spark) as keep:
+        assigned = keep(FeatureSpace.with_terms(reviews.withColumn("fold", fold_number), stop_words).drop("clean_text"))
+
+        def score_fold(fold: int, space: FeatureSpace) -> DataFrame:
+            models = fit_all(model_types, Examples.of(space.transform_terms(assigned.where(F.col("fold") != fold))))
+            scored = score_all(models, space.transform_terms(assigned.where(F.col("fold") == fold)))
+            return keep(scored.withColumn("fold", F.lit(fold)))
+
+        spaces = FeatureSpace.fit_without_each_fold(assigned, folds, stop_words)
+        parts = concurrently(spark, (partial(score_fold, *fold) for fold in enumerate(spaces)), folds_at_once)
+        scores = _score_table(store(union_all(parts), f"{output}/scores"), model_types, keep=["fold"])
     results = freeze(metrics.evaluate(scores, ["model", "fold"]))
     summary = metrics.fold_summary(results, [model.name for model in model_types])
     write_reports(output, {"fold_metrics": results, "summary": summary})

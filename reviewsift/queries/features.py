@@ -40,9 +40,8 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and save the 1,000 terms of the text model."""
     stop_words = read_stop_words(spark, data_dir)
-    space = FeatureSpace.fit(training_rows(spark, data_dir, stop_words), stop_words)
-    space.save(spark, new_folder(spark, "features"))
-    found = space.vocabulary
+    found = FeatureSpace.fit_terms(training_rows(spark, data_dir, stop_words), stop_words).vocabulary
+    found.save(spark, new_folder(spark, "features"))
     columns = found.terms, range(len(found.terms)), found.total_counts, found.document_counts, found.idf
     return small_table(spark, zip(*columns, strict=True), VOCABULARY_SCHEMA)
 
@@ -51,14 +50,14 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-length TF-IDF weights of every prepared review, fitted on the labelled ones."""
     stop_words = read_stop_words(spark, data_dir)
     reviews = datasets.prepared_table(read_text_table(spark, data_dir, "training_reviews"), stop_words)
-    return _weight_rows(FeatureSpace.fit(style.labelled_part(reviews), stop_words), reviews)
+    return _weight_rows(FeatureSpace.fit_terms(style.labelled_part(reviews), stop_words), reviews)
 
 
 def clustering_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the 500 most frequent content words in the unlabelled reviews."""
     stop_words = read_stop_words(spark, data_dir)
     reviews = datasets.prepared_table(read_text_table(spark, data_dir, "unlabeled_reviews"), stop_words)
-    return _weight_rows(ClusterSpace.fit(reviews, stop_words), reviews).drop("term_index")
+    return _weight_rows(ClusterSpace.fit_terms(reviews, stop_words), reviews).drop("term_index")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
