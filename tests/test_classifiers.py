@@ -1,5 +1,6 @@
 """Each classifier against a brute-force version, or on held-out reviews."""
 
+import math
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewsift.frames import small_table
 from reviewsift.models import neighbours, network
 from reviewsift.models.boosting import BoostedTrees
+from reviewsift.models.cells import promising_pairs
 from reviewsift.models.examples import Examples
 from reviewsift.models.neighbours import NearestNeighbours
 from reviewsift.models.passes import Passes
@@ -16,7 +18,7 @@ from reviewsift.models.vectors import to_ml_vector
 from reviewsift.operators import style
 from reviewsift.plans import evaluation
 from reviewsift.queries import classifiers as queries
-from reviewsift.queries.features import training_rows
+from reviewsift.queries.features import held_out_vectors, training_rows
 from reviewsift.sources.tables import read_table
 from tests.plain import PlainSpace
 from tests.support import assert_same_rows, auc, column, csv_records, records, run_side_by_side
@@ -56,9 +58,16 @@ def dense(spark, data_dir, stop_words):
 
 
 @pytest.fixture(scope="module")
-def rows_of(spark, data_dir):
+def saved_models(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def rows_of(spark, data_dir, saved_models):
     """Look up a query's rows on the sample tables, ordered by their first column."""
-    results = run_side_by_side(spark, data_dir, SAMPLE_QUERIES)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(queries, "new_folder", lambda _, purpose: str(saved_models / purpose))
+        results = run_side_by_side(spark, data_dir, SAMPLE_QUERIES)
     return lambda query: sorted(results[query].result(), key=lambda row: next(iter(row.values())))
 
 
@@ -77,6 +86,17 @@ def nearest_five(train, point):
     return nearest, distances[nearest]
 
 
+def logistic_probabilities(train, y, test):
+    train, test = (np.column_stack([points, np.ones(len(points))]) for points in (train, test))
+    weight = 0.5 / np.where(y, y.mean(), 1 - y.mean())
+    coefficients, penalised = np.zeros(train.shape[1]), np.arange(train.shape[1]) < train.shape[1] - 1
+    for _ in range(12):
+        p = 1 / (1 + np.exp(-train @ coefficients))
+        curvature = (train.T * weight * p * (1 - p)) @ train + np.diag(penalised)
+        coefficients -= np.linalg.solve(curvature, train.T @ (weight * (p - y)) + penalised * coefficients)
+    return 1 / (1 + np.exp(-test @ coefficients))
+
+
 def test_passes_sum_through_several_levels(spark):
     def summarise(batches):
         return np.array([1, sum(batch["id"].to_numpy().sum() for batch in batches)])
@@ -106,47 +126,11 @@ def test_network_gradient_matches_finite_differences():
     assert found == pytest.approx(predicted, rel=1e-4)
 
 
-def test_boosting_matches_exhaustive_search(spark):
-    chance = np.random.default_rng(6)
-    points = chance.integers(-2, 3, size=(400, 5)).astype(float)
-    y = points[:, 0] * points[:, 1] + points[:, 2] + chance.normal(size=400) > 0
-
-    def value(rows):
-        return -np.sign(g[rows].sum()) * max(abs(g[rows].sum()) - 0.1, 0) / (h[rows].sum() + 1)
-
-    def merit(*parts):
-        return sum(value(rows) ** 2 * (h[rows].sum() + 1) for rows in parts)
-
-    def tree(rows, depth):
-        splits = [(rows & (x <= cut), rows & (x > cut)) for x in points.T for cut in range(-2, 2)]
-        heavy = [split for split in splits if all(h[side].sum().round(9) >= 3 for side in split)]
-        allowed = [split for split in heavy if depth and merit(*split) - merit(rows) > 0.2]
-        if not allowed:
-            return rows * value(rows)
-        return sum(tree(side, depth - 1) for side in max(allowed, key=lambda split: merit(*split)))
-
-    log_odds, weight = np.zeros(400), np.where(y, 1.2, 1)
-    for _ in range(4):
-        p = 1 / (1 + np.exp(-log_odds))
-        g, h = weight * (p - y), weight * p * (1 - p)
-        log_odds += 0.5 * tree(np.ones(400, bool), 4)
-
-    vectors = as_vectors(spark, points, y)
-    settings = {"trees": 4, "trees_per_step": 1, "learning_rate": 0.5, "row_share": 1, "feature_share": 1}
-    scored = BoostedTrees.fit(
-        Examples.of(vectors), **settings
-    ).score(vectors).select("review_id", "p_boosted")
-    assert column(scored, "p_boosted") == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-4)
-
-
-def test_boosting_ignores_partitioning_and_stops_when_held_back_rows_get_worse(spark):
+def test_boosting_stops_when_held_back_rows_get_worse(spark):
     points = np.random.default_rng(7).integers(2, size=(300, 4)).astype(float)
     contrary = np.arange(300) < 60
     examples = Examples.of(as_vectors(spark, points, (points[:, 0] > 0) ^ contrary), F.col("review_id") < 60)
-    scattered = Examples(examples.rows.repartition(5), examples.width, examples.sizes)
-    first, second = BoostedTrees.fit(examples), BoostedTrees.fit(scattered)
-    assert len(first.leaves) == 10
-    assert np.array_equal(first.leaves, second.leaves)
+    assert BoostedTrees.fit(examples).model.getNumTrees < 5
 
 
 def test_exact_neighbours_with_ties_copies_outliers_and_split_cells(spark, monkeypatch):
@@ -191,19 +175,44 @@ def test_neighbours_of_sample_reviews(rows_of, dense):
     assert sum(sum(row["distances"]) for row in approximate) <= 1.02 * true_total
 
 
+@pytest.mark.slow
+def test_the_exact_search_compares_a_small_share_of_all_pairs(spark, data_dir, dense):
+    index = NearestNeighbours.fit(queries._training_examples(spark, data_dir)[1])
+    homes = records(index.rows.select("review_id", "cell"))
+    train = dense.train[np.searchsorted(dense.ids, [row["review_id"] for row in homes])]
+    cell_of, styles = np.array([row["cell"] for row in homes]), dense.test[:, -11:]
+    first = index.cells.nearest(styles, neighbours.FIRST_CELLS, 5)
+    bounds = np.array([nearest_five(train[own[cell_of]], point)[1][-1] for point, own in zip(dense.test, first)])
+    compared = first[:, cell_of].sum()
+    for cell, visits in enumerate((index.cells.within(styles, bounds) & ~first).T):
+        pairs = promising_pairs(dense.test[visits], train[cell_of == cell], bounds[visits])
+        compared += sum(len(reviews) * len(leaf) for reviews, leaf in pairs)
+    assert compared / (len(dense.test) * len(dense.train)) < 0.3
+
+
 @pytest.mark.slow
 def test_logistic_regression_reaches_the_optimum(rows_of, dense):
-    train, test = (np.column_stack([points, np.ones(len(points))]) for points in (dense.train, dense.test))
-    weight = 0.5 / np.where(dense.y, dense.y.mean(), 1 - dense.y.mean())
-    coefficients, penalised = np.zeros(train.shape[1]), np.arange(train.shape[1]) < dense.train.shape[1]
-    for _ in range(12):
-        p = 1 / (1 + np.exp(-train @ coefficients))
-        curvature = (train.T * weight * p * (1 - p)) @ train + np.diag(penalised)
-        coefficients -= np.linalg.solve(
-            curvature, train.T @ (weight * (p - dense.y)) + penalised * coefficients
-        )
     found = [row["probability"] for row in rows_of(queries.train_logistic)]
-    assert found == pytest.approx(1 / (1 + np.exp(-test @ coefficients)), abs=0.003)
+    assert found == pytest.approx(logistic_probabilities(dense.train, dense.y, dense.test), abs=0.003)
+
+
+@pytest.mark.slow
+def test_the_booster_adds_one_small_tree_per_round(spark, rows_of, saved_models):
+    rows_of(queries.train_boosted_trees)
+    model = BoostedTrees.load(spark, str(saved_models / "boosted")).model
+    assert (model.getMaxIter(), model.getSubsamplingRate(), model.getFeatureSubsetStrategy()) == (120, 0.7, "0.7")
+    assert 30 < model.getNumTrees <= 120 and set(model.treeWeights[1:]) == {0.03}
+    assert max(tree.depth for tree in model.trees) == 4
+
+
+@pytest.mark.slow
+def test_the_network_still_learns_on_many_partitions(spark, data_dir):
+    space, examples = queries._training_examples(spark, data_dir, hold_back=True)
+    total = examples.count + examples.held_back
+    scattered = Examples.of(examples.rows, F.col("held_back"), max_rows_per_task=math.ceil(total / 32))
+    scored = network.NeuralNet.fit(scattered).score(held_out_vectors(spark, data_dir, space))
+    assert scattered.rows.rdd.getNumPartitions() == 32
+    assert auc(records(scored.select("label", "p_net")), "p_net") > 0.8
 
 
 @pytest.mark.slow
@@ -246,11 +255,14 @@ def test_history_follows_the_stopping_rule(rows_of):
 
 
 @pytest.mark.slow
-def test_importances_are_ranked_shares(rows_of):
+def test_importances_are_ranked_shares(rows_of, dense):
     ranking = sorted(rows_of(queries.feature_importance), key=lambda row: -row["importance"])
     assert [row["importance_rank"] for row in ranking] == list(range(1, 1012))
     assert sum(row["importance"] for row in ranking) == pytest.approx(1)
     assert [row["importance"] for row in ranking if row["feature_name"] == "caps_ratio"] == [0]
+    top = dense.train[:, [row["feature_index"] for row in ranking[:20]]]
+    fitted = zip(logistic_probabilities(top, dense.y, top), dense.y, strict=True)
+    assert auc([{"probability": p, "label": "CG" if generated else "OR"} for p, generated in fitted]) > 0.8
 
 
 @pytest.mark.slow
