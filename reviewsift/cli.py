@@ -40,7 +40,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.annotation is bool:
         parser.add_argument(option, action="store_true")
     else:
-        kind = int if int in typing.get_args(parameter.annotation) else str
+        kind = int if int in (parameter.annotation, *typing.get_args(parameter.annotation)) else str
         parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 

@@ -9,6 +9,8 @@ Streaming commands stop once they have caught up, unless they are given an ``int
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,14 @@ from reviewsift.plans import clustering, collection, datasets, scoring, training
 from reviewsift.sources import deliveries, tables
 from reviewsift.sources.csv_files import LATIN_1, UTF_8, load_csv, read_csv, read_reviews, write_csv
 from reviewsift.sources.dumps import read_dump
-from reviewsift.sources.lines import read_product_list
+from reviewsift.sources.files import read_product_list, whole_files
 from reviewsift.sources.topics import open_topic, publish
 from reviewsift.streaming import messages, monitoring, services
 from reviewsift.streaming.runner import until_signalled
 from reviewsift.streaming.verdicts import VERDICT_SCHEMA
 
+log = logging.getLogger(__name__)
+
 
 def collect(spark: SparkSession, product_list: str, item_store: str, topic: str, output: str) -> DataFrame:
     """Gather the listed products' items from a Parquet store, save them, and publish their pages."""
@@ -48,6 +52,11 @@ def ingest(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return collection.ingest(deliveries.from_folder(spark, folder), output)
 
 
+def ingest_dumps(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load every intact review of a folder of JSON dumps into one Parquet table, and report on each file."""
+    return collection.ingest_dumps(whole_files(spark, folder), output).report
+
+
 def combine(spark: SparkSession, labelled: str, unlabelled: str, output: str, encoding: str = UTF_8) -> None:
     """Stack two review CSVs into one, taking the second as original if it has no labels."""
     datasets.combine_files(read_csv(spark, labelled, encoding), read_csv(spark, unlabelled, encoding), output)
@@ -127,6 +136,26 @@ def score_dump(
     return scoring.score_items(read_dump(spark, dump), model, _lexicon(spark, lexicon), output)
 
 
+def screen(
+    spark: SparkSession,
+    bundle: str,
+    product_list: str,
+    item_store: str,
+    output: str,
+    per_product: int = items.RECENT_REVIEWS,
+    lexicon: str | None = None,
+) -> DataFrame:
+    """Collect the newest reviews of each listed product from a Parquet store, and score and explain them."""
+    model = Bundle.load(spark, bundle, with_clusters=False)
+    products, stored = read_product_list(spark, product_list), spark.read.parquet(item_store)
+    return scoring.screen_products(products, stored, model, _lexicon(spark, lexicon), output, per_product)
+
+
+def analyse(spark: SparkSession, bundle: str, reviews: str, output: str) -> DataFrame:
+    """Give each review of a CSV file or folder an explained verdict, by its cluster's models if it has any."""
+    return scoring.analyse_files(deliveries.from_folder(spark, reviews), Bundle.load(spark, bundle), output)
+
+
 def explain(spark: SparkSession, bundle: str, reviews: str, output: str, encoding: str = UTF_8) -> None:
     """Give each review of a CSV the tuned ensemble's readable verdict, with phrase-based reasons."""
     model = Bundle.load(spark, bundle, with_clusters=False)
@@ -207,6 +236,7 @@ def _stop_words(spark: SparkSession, location: str | None) -> list[str]:
 def _lexicon(spark: SparkSession, location: str | None) -> DataFrame:
     """A CSV of ``word`` and ``polarity``, or the few words of praise and blame that the signals know."""
     if location is None:
+        log.warning("No sentiment lexicon was given, so the reasons about sentiment rest on ten words")
         entries = [(w, 1.0) for w in ENGLISH.positive_words] + [(w, -1.0) for w in ENGLISH.negative_words]
         return small_table(spark, entries, "word string, polarity double")
     return read_csv(spark, location).select("word", F.col("polarity").cast("double"))

@@ -92,6 +92,11 @@ def batch_reasons(
         .transform(signals.unusual_patterns, wording)
         .transform(sentiment_consistency, lexicon)
     )
+    return reasons_from_signals(measured)
+
+
+def reasons_from_signals(measured: DataFrame) -> DataFrame:
+    """Add the ``reasoning`` of the batch rule to reviews that have a prediction and their signals."""
 
     def value(name: str) -> Column:
         """A measure without the floating-point noise that could tip it over a limit."""
@@ -131,8 +136,13 @@ def explain(
     wording: Wording = ENGLISH,
 ) -> DataFrame:
     """Give a readable verdict with phrase-based reasons to each review that can be scored."""
-    probability = F.col("probability")
     decided = ensemble_predict(scored, weights, threshold).dropna(subset=["review_text", "probability"])
+    return explain_probability(decided, threshold, wording)
+
+
+def explain_probability(decided: DataFrame, threshold: float, wording: Wording = ENGLISH) -> DataFrame:
+    """Add the ``EXPLANATION_COLUMNS`` to reviews that have a ``probability``, whichever models gave it."""
+    probability = F.col("probability")
     generated, confidence = probability > threshold, F.greatest(probability, 1 - probability)
     reasons = {
         "repetitive_phrases": generated & F.col("repetitive_phrases"),

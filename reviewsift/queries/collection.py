@@ -52,7 +52,15 @@ def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files, whatever their encodings and headers, into one table."""
     delivery = deliveries.from_table(read_text_table(spark, data_dir, "review_files"))
-    return collection.ingest(delivery, new_folder(spark, "ingested"))
+    return collection.ingest(delivery, new_folder(spark, "ingested")).drop("record_no")
+
+
+def ingest_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intact review of the raw dump files; a file without any has one row, numbered 0."""
+    files = read_text_table(spark, data_dir, "review_dumps").withColumnRenamed("dump_id", "file_id")
+    reviews, report = collection.ingest_dumps(files, new_folder(spark, "dumps"))
+    empty = report.where(F.col("reviews") == 0).select("file_id", F.lit(0).alias("review_no"), "form", "damaged")
+    return reviews.unionByName(empty, allowMissingColumns=True).withColumnRenamed("file_id", "dump_id")
 
 
 def combine_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import codecs
+import re
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewsift.frames import concurrently, materialize, spread
-from reviewsift.sources.csv_records import fields_of, join_lines
-from reviewsift.sources.lines import files_larger_than, read_pieces
+from reviewsift.frames import concurrently, materialize, spread, union_all
 
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
 BYTE_ORDER_MARK = "\ufeff"
 LIST_SEPARATOR = ", "
-# One task parses this in a few minutes. Splitting a file takes far more work in all.
-MAX_TASK_BYTES = 8 * 1024**3
 
 _DIALECT = {"header": "true", "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 WRITE_OPTIONS = {
@@ -35,23 +33,33 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": "
 READ_BACK_OPTIONS = {**_READ_OPTIONS, "lineSep": "\n", "nullValue": "\uffff\ufffe"}
 
 
-def read_csv(
-    spark: SparkSession, location: str, encoding: str = UTF_8, max_task_bytes: int = MAX_TASK_BYTES
-) -> DataFrame:
-    """Read files that share a header. All columns are strings, and empty fields are null.
+def read_csv(spark: SparkSession, location: str, encoding: str = UTF_8) -> DataFrame:
+    """Read files that share a header; one that differs is an error. Columns are strings, null if empty.
 
-    Because of quoted line breaks, Spark's reader gives each file to a single task. Larger UTF-8 and
-    Latin-1 files than that suits are reassembled from their lines instead.
+    Because of quoted line breaks, Spark's reader gives each file to a single task. Jobs with much work
+    per row therefore use :func:`load_csv`.
     """
     charset = codecs.lookup(encoding).name.replace("iso8859", "iso-8859")
-    rows = spark.read.options(**_READ_OPTIONS, encoding=charset).csv(location)
-    if charset in (UTF_8, "iso-8859-1") and (large := files_larger_than(spark, location, max_task_bytes)):
-        decoded = F.make_valid_utf8("value") if charset == UTF_8 else F.decode("value", charset)
-        records = materialize(join_lines(read_pieces(spark, large, "\n").withColumn("value", decoded)))
-        split = records.where(F.col("number") > 0).select(fields_of(F.col("record")).alias("fields"))
-        small = rows.where(F.col("_metadata.file_size") <= max_task_bytes)
-        rows = small.union(split.select(*(F.get("fields", place) for place in range(len(rows.columns)))))
-    return _without_byte_order_mark(rows)
+    reader = spark.read.options(**_READ_OPTIONS, encoding=charset, enforceSchema=False)
+    scans = [reader.csv(paths, lineSep=ending) for ending, paths in _by_line_ending(spark, location).items()]
+    return union_all(map(_without_byte_order_mark, scans))
+
+
+def _by_line_ending(spark: SparkSession, location: str) -> dict[str | None, list[str]]:
+    """Set apart the files whose first line ends in CRLF. Left to detect that, the reader alters quoted CRLF."""
+    lines = spark.read.text(location, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+    files = numbered.groupBy("file_path").agg(F.min_by(F.col("value").rlike(r"\r\x00*\z"), "number").alias("crlf"))
+    kinds = sorted(row.crlf for row in files.select("crlf").distinct().collect()) or [False]
+
+    def paths(crlf: bool) -> list[str]:
+        """Names are needed only in a mixed folder, and are no more than Spark lists to plan any scan."""
+        if len(kinds) == 1:
+            return [location]
+        names = (unquote(row.file_path) for row in files.where(F.col("crlf") == crlf).collect())
+        return [re.sub(r"([*?\[\]{}\\])", r"\\\1", name) for name in names]
+
+    return {"\r\n" if crlf else None: paths(crlf) for crlf in kinds}
 
 
 def _without_byte_order_mark(rows: DataFrame) -> DataFrame:

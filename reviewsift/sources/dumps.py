@@ -1,40 +1,64 @@
-"""Dumps of scraped items: JSON files holding one item per line, or one array of items."""
+"""Dumps of scraped items: JSON files holding one item per line, or one array of items.
+
+Spark's own reader gives up on a whole array at its first broken item. Here one task streams each file,
+resumes after damage, and hands the items on to be spread and flattened by many.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import codecs
+import re
+from collections.abc import Iterator
+from itertools import batched, chain
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reviewsift.frames import materialize, small_table, spread, union_all
-from reviewsift.functions.json import one_line, value_pattern
-from reviewsift.functions.text import occurrences
-from reviewsift.sources.lines import literally, read_pieces, with_running_total
+from reviewsift.frames import materialize, spread
+from reviewsift.functions.json import one_line
+from reviewsift.functions.json_text import BLANK, TOKEN, Scanner, Walk
+from reviewsift.sources.files import open_file, whole_files
 
-# The text before an object that starts a new line without a comma, which no array has.
-_LINE_END = r"[^\s\[,:][ \t\r]*+\n\s*+\z"
-# The next element of an array or, if the text is damaged from there on, all the rest.
-_ELEMENT = rf"(?s)\G\s*+[\[,]\s*+(?!\]\s*+\z)({value_pattern(depth=32)}(?=\s*+(?:[,\]]|\z))|.++)"
+ITEM_SCHEMA = "file_id bigint, file_name string, form string, damaged boolean, item_no bigint, item_json string"
+WINDOW_BYTES = 1 << 16
+ITEMS_PER_BATCH = 2_000
 
+_SEPARATORS = re.compile(rf"[{BLANK},\[\]]*+(.?)", re.DOTALL)
+_UP_TO_A_BRACE = re.compile(r"[^{]{0,4096}+()")
 
-def read_dump(spark: SparkSession, location: str) -> DataFrame:
-    """Load a dump as a stored table of ``(item_id, item_json)``, broken items included.
 
-    The form is recognised per file, and a large file of either form is split among tasks.
+def read_items(files: DataFrame) -> DataFrame:
+    """Cut rows of ``(file_id, file_name, file_bytes)`` into a stored table of ``ITEM_SCHEMA``.
+
+    A file whose first character, after any byte-order mark and blanks, is ``[`` has the ``form`` array,
+    and any other the form lines. An array that is ``damaged`` gives every valid object that starts outside
+    an earlier one. Items are numbered from 1, and a broken one has a null ``item_json``. Each file also
+    has a row numbered 0, which is no item. Invalid UTF-8 becomes U+FFFD.
     """
-    opens_array = F.min_by(F.col("value").rlike(r"\A\s*+\["), F.struct("block", "position"))
-    is_array = opens_array & ~F.bool_or(F.col("value").rlike(_LINE_END))
-    pieces = read_pieces(spark, location, separator="{")
-    # These are no more names than Spark itself has just listed to plan the scan.
-    files = pieces.groupBy("path").agg(is_array.alias("is_array")).collect()
-
-    parts = [small_table(spark, [], "item_json string")]
-    if line_files := [literally(file.path) for file in files if not file.is_array]:
-        lines = spark.read.text(line_files).where(F.col("value").rlike(r"\S"))
-        parts.append(lines.toDF("item_json"))
-    if array_files := [literally(file.path) for file in files if file.is_array]:
-        parts.append(_array_elements(read_pieces(spark, array_files, separator="{")))
-    items = union_all(parts).select(F.monotonically_increasing_id().alias("item_id"), "item_json")
-    return materialize(spread(items))
+    fields = to_arrow_schema(StructType.fromDDL(ITEM_SCHEMA))
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for file_id, name, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+            with open_file(name, content) as file:
+                form, damaged, items = _Dump(file).read()
+                for number, item in enumerate(chain([None], items)):
+                    yield file_id, name, form, damaged, number, item
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(chain.from_iterable(map(rows_of, batches)), ITEMS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=fields)
+
+    return materialize(files.select("file_id", "file_name", "file_bytes").mapInArrow(cut, ITEM_SCHEMA))
+
+
+def read_dump(spark: SparkSession, location: str) -> DataFrame:
+    """Load a dump file, or a folder of them, as ``(item_id, item_json)``, broken items included."""
+    items = read_items(whole_files(spark, location)).where(F.col("item_no") > 0)
+    return spread(items.select(F.monotonically_increasing_id().alias("item_id"), "item_json"))
 
 
 def write_dump(items: DataFrame, location: str) -> None:
@@ -42,29 +66,89 @@ def write_dump(items: DataFrame, location: str) -> None:
     items.select(one_line(F.col("item_json"))).write.mode("overwrite").text(location)
 
 
-def _array_elements(pieces: DataFrame) -> DataFrame:
-    """Reassemble the elements of arrays that were cut at every opening brace.
-
-    Running totals of quotes and brackets tell which of those braces start an element. Spark's own
-    reader would hold a whole array in one task, and give up on all of it at the first broken item.
-    """
-    unescaped = F.regexp_replace("value", r"\\.", "")
-    pieces = with_running_total(pieces, occurrences(unescaped, '"'), "quotes")
-
-    def depth_change(text: Column) -> Column:
-        return sum(occurrences(text, c) for c in "[{") - sum(occurrences(text, c) for c in "]}")
-
-    in_string, is_first = F.col("quotes") % 2 == 1, F.col("quotes").isNull()
-    brace = F.when(is_first, "").otherwise("{")
-    opening = F.when(in_string, '"').otherwise(brace)
-    structure = F.regexp_replace(F.concat(opening, unescaped), '"[^"]*+"?', "")
-    pieces = with_running_total(pieces, depth_change(structure), "depth")
-
-    starts_element = F.zeroifnull((~in_string & (F.col("depth") == 1)).cast("long"))
-    pieces = with_running_total(pieces, starts_element, "elements")
-    text = F.concat(F.when(starts_element == 1, ",").otherwise(""), brace, "value").alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", text)))["text"]
-    # A run is one object and any other values before the next. Its comma moves from the end to the front.
-    run = F.regexp_replace(F.array_join(in_order, ""), r",\s*+\z", "").alias("run")
-    runs = pieces.groupBy("path", F.col("elements") + starts_element).agg(run)
-    return runs.select(F.explode(F.regexp_extract_all("run", F.lit(_ELEMENT))).alias("item_json"))
+class _Dump:
+    """One file, seen through a moving window. The window is Latin-1, so that its offsets are byte offsets."""
+
+    def __init__(self, file: BinaryIO):
+        self.file, self.scanner = file, Scanner()
+        self.start = len(codecs.BOM_UTF8) if file.read(3) == codecs.BOM_UTF8 else 0
+        self.size = file.seek(0, 2)
+        self.window, self.window_start = "", 0
+
+    def read(self) -> tuple[str, bool, Iterator[str | None]]:
+        """The form, whether the file is damaged, and its items."""
+        if self._find(TOKEN, self.start)[0] != "[":
+            return "lines", None in self._lines(), self._lines()
+        damaged = None in self._elements()
+        return "array", damaged, self._salvaged() if damaged else self._elements()
+
+    def _lines(self) -> Iterator[str | None]:
+        self.file.seek(self.start)
+        for line in self.file:
+            if item := line.decode(errors="replace").strip(BLANK):
+                yield item if self.scanner.end(item, 0) == len(item) else None
+
+    def _elements(self) -> Iterator[str | None]:
+        """The array's elements, ending with None if the file is not exactly one valid array."""
+        mark, position = self._find(TOKEN, self.start)
+        if (following := self._find(TOKEN, position + 1))[0] == "]":
+            mark, position = following
+        while mark != "]":
+            start = self._find(TOKEN, position + 1)[1]
+            walk = self._value_at(start)
+            item = self._text(start, walk.end) if walk.valid else None
+            mark, position = self._find(TOKEN, walk.end)
+            if item is None or mark not in (",", "]"):
+                yield None
+                return
+            yield item
+        if self._find(TOKEN, position + 1)[0]:
+            yield None
+
+    def _salvaged(self) -> Iterator[str | None]:
+        """Every valid object from left to right, and None for each stretch that was a broken item."""
+        position, accounted_for, in_damage, doomed = self.start, 0, False, set()
+        while (found := self._find(_SEPARATORS, position))[0]:
+            mark, start = found
+            walk = self._value_at(start) if mark == "{" and start not in doomed else Walk(False, start)
+            if walk.valid:
+                yield self._text(start, walk.end)
+                # An element is followed by a comma, which an object inside a broken item mostly is not.
+                position, in_damage = walk.end, accounted_for > 0 and self._find(TOKEN, walk.end)[0] != ","
+                continue
+            opens_item = mark == "{" and self._find(TOKEN, start + 1)[1] < walk.end
+            if start >= accounted_for and (opens_item or not in_damage) or start in doomed:
+                yield None
+            # Objects that were still open where this one failed would fail at the same place.
+            doomed.update(walk.unclosed)
+            accounted_for, in_damage = max(accounted_for, walk.end), True
+            position = self._find(_UP_TO_A_BRACE, start + 1)[1]
+
+    def _value_at(self, start: int) -> Walk:
+        """Scan the value within the window or, failing that, follow it through the file."""
+        end = self.scanner.quick_end(self.window, start - self.window_start)
+        if end and self.window[end - 1] in '}]"':
+            return Walk(True, self.window_start + end)
+        return self.scanner.walk(self._tokens(start))
+
+    def _tokens(self, position: int) -> Iterator[tuple[str, int]]:
+        while True:
+            token, start = self._find(TOKEN, position)
+            yield token, start
+            position = start + len(token)
+
+    def _find(self, pattern: re.Pattern, position: int) -> tuple[str, int]:
+        """The text and offset of the pattern's group, with the window moved so that the match is whole."""
+        length = WINDOW_BYTES
+        while True:
+            if 0 <= position - self.window_start <= len(self.window):
+                match = pattern.match(self.window, position - self.window_start)
+                if match.end() < len(self.window) or self.window_start + len(self.window) >= self.size:
+                    return match[1], self.window_start + match.start(1)
+            self.file.seek(position)
+            self.window, self.window_start = self.file.read(length).decode("latin-1"), position
+            length *= 2
+
+    def _text(self, start: int, end: int) -> str:
+        self.file.seek(start)
+        return self.file.read(end - start).decode(errors="replace")

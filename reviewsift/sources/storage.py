@@ -40,6 +40,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Move something that this run wrote to a place that is still free."""
+    (file_system, path), (_, new_path) = locate(spark, location), locate(spark, new_location)
+    if not file_system.rename(path, new_path):
+        raise OSError(f"Could not move {location} to {new_location}")
+
+
 def remove_on_exit(spark: SparkSession, location: str) -> None:
     """Have a scratch folder that this run made removed when Spark exits."""
     file_system, path = locate(spark, location)

@@ -9,6 +9,7 @@ from reviewsift.frames import spread
 
 # The stop list is a parameter of the fitted models and is saved with them.
 MAX_STOP_WORDS = 10_000
+FILES_PER_BATCH = 10_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,14 +35,15 @@ def stream_pattern(folder: str, name: str) -> str:
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream of its files."""
     schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).parquet(stream_pattern(folder, name))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(stream_pattern(folder, name))
 
 
-def stop_list(words: DataFrame) -> list[str]:
-    """Collect a table of stop words, refusing one that is too large to be a stop list."""
-    rows = words.select("word").dropna().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words")
+def stop_list(words: DataFrame, max_words: int = MAX_STOP_WORDS) -> list[str]:
+    """Collect a table of stop words, refusing one of more than ``max_words`` rows."""
+    rows = words.select("word").dropna().limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        raise ValueError(f"A stop list may hold at most {max_words} words")
     return sorted({row.word for row in rows})
 
 

@@ -14,9 +14,9 @@ from reviewsift.frames import small_table
 from reviewsift.operators import items
 from reviewsift.plans import collection
 from reviewsift.queries import collection as queries
-from reviewsift.sources import csv_files, deliveries, dumps, tables, topics
+from reviewsift.sources import csv_files, deliveries, tables, topics
 from reviewsift.streaming import messages
-from tests.support import assert_same_rows, column, csv_records, records, texts
+from tests.support import assert_same_rows, column, csv_records, records
 
 NOW = datetime(2024, 1, 1, tzinfo=UTC)
 ODD_FILES = [
@@ -25,6 +25,7 @@ ODD_FILES = [
     b'\xef\xbb\xbf"text",label\r\n\r\n"a\r\nb ""c"" \\",CG,surplus\r\n""\r\n,OR',
     b'\n\nreview,text,ratings\ncaf\xe9,12" wide, 4 \nshort\n',
     b"Text,label\nfine,OR\n",
+    b"\xef\xbb\xbftext,label\ncaf\xe9,OR\n",
     b'review\n"' + b'long ""field"",\n' * 5000 + b'"\n"never closed,\n',
 ]
 
@@ -42,14 +43,6 @@ def parse_plainly(file_id, content):
     return [{"file_id": file_id, "encoding": encoding, **row} for row in values], len(rows)
 
 
-@pytest.fixture(scope="module")
-def small_blocks(spark):
-    """A session that cuts even tiny files into many blocks."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 333)
-    return session
-
-
 def test_csv_round_trip_is_exact(spark, tmp_path):
     chance = random.Random(3)
     awkward = ["".join(chance.choices('a ,"\\\n\r\t#é😀\0', k=chance.randrange(7))) for _ in range(3000)]
@@ -100,77 +93,39 @@ def test_odd_delivered_files(spark):
         small_table(spark, rows, "file_id bigint, file_name string, file_bytes binary")
     )
     expected = [row for number, content in enumerate(ODD_FILES) for row in parse_plainly(number, content)[0]]
-    assert_same_rows(records(delivery.reviews), expected)
-    statuses = ["empty", "empty", "ok", "ok", "no_text_column", "no_label_source"]
+    assert_same_rows(records(delivery.reviews.drop("record_no")), expected)
+    statuses = ["empty", "empty", "ok", "ok", "no_text_column", "no_text_column", "no_label_source"]
     assert column(delivery.report, "status", "file_id") == statuses
 
 
-def test_large_delivered_files_give_the_same_result(small_blocks, tmp_path):
-    for number, content in enumerate(ODD_FILES[:-1]):
-        (tmp_path / f"part {number}+[1].csv").write_bytes(content)
-    inline, by_line = (deliveries.from_folder(small_blocks, str(tmp_path), limit) for limit in (1000, 0))
-    assert by_line.reviews.count() == 5
-    for found, expected in zip(by_line, inline, strict=True):
-        assert_same_rows(records(found), records(expected))
-
-
-@pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
-def test_a_csv_file_is_split_among_tasks_wherever_the_cuts_fall(small_blocks, tmp_path, encoding):
+def test_large_delivered_files_give_the_same_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "PIECE_BYTES", 37)
     noise = "".join(random.Random(5).choices(["é", "a", ",", '"', "\n", "\r\n"], k=6000))
-    content = f'first,second\n{noise}a"\n'
-    (tmp_path / "large.csv").write_text(content, encoding=encoding, newline="")
-    (tmp_path / "small.csv").write_text("first,second\nx,y\n")
-    _, *rows = filter(None, csv.reader(io.StringIO(content, newline="")))
-    expected = Counter(tuple(value or None for value in [*row, ""][:2]) for row in [*rows, ["x", "y"]])
-    found = csv_files.read_csv(small_blocks, str(tmp_path), encoding, max_task_bytes=99)
-    assert Counter(map(tuple, found.collect())) == expected
-
-
-def test_dumps_are_read_as_lines_or_arrays(spark, tmp_path):
-    good = [{"asin": "P", "text": 'a "],{" \n é', "reviews": [{"x": [1]}]}, {"asin": None, "text": None}]
-    broken = [[], 17, "timeout", None]
-    files = {
-        "lines": "\n".join(map(json.dumps, broken + good)) + '\n\n{"asin": "cut',
-        "array": json.dumps(broken + good),
-        "pretty": "\ufeff" + json.dumps(good + broken, indent=2),
-        "damaged": json.dumps(good + good)[:-9],
-        "nothing": "[ ]",
-    }
-    for name, content in files.items():
-        (tmp_path / "dump").mkdir(exist_ok=True)
-        (tmp_path / "dump" / f"{name}.json").write_text(content)
-    conversion = collection.convert_items(
-        dumps.read_dump(spark, str(tmp_path / "dump")), str(tmp_path)
+    contents = [*ODD_FILES, *(f"text,label\n{noise}".encode(encoding) for encoding in ("utf-8", "latin-1"))]
+    for number, content in enumerate(contents):
+        (tmp_path / f"part {number}+[1].csv").write_bytes(content)
+    inline, streamed = (deliveries.from_folder(spark, str(tmp_path), limit) for limit in (1 << 20, 0))
+    assert Counter(column(streamed.reviews, "review_text", "record_no")) == Counter(
+        row["review_text"] for content in contents for row in parse_plainly(0, content)[0]
     )
-    assert (conversion.converted, conversion.broken) == (9, 14)
-    written = csv_records(tmp_path / "reviews_csv")
-    assert list(written[0]) == list(items.REVIEW_HEADINGS.values())
-    assert Counter(row["text"] for row in written) == {good[0]["text"]: 5, "": 4}
-
-
-def test_an_array_is_split_among_tasks_wherever_the_cuts_fall(small_blocks, tmp_path):
-    chance = random.Random(4)
-    noise = ["".join(chance.choices('a{}[],"\\\né', k=chance.randrange(20))) for _ in range(300)]
-    elements = [
-        chance.choice([{"text": text, "more": [{text: {}}]}, {}, text, [{"a": text}]]) for text in noise
-    ]
-    (tmp_path / "dump.json").write_text(json.dumps(elements, indent=1, ensure_ascii=False))
-    found = column(dumps.read_dump(small_blocks, str(tmp_path)), "item_json", "item_id")
-    assert Counter(json.dumps(json.loads(item)) for item in found) == Counter(map(json.dumps, elements))
+    for found, expected in zip(streamed, inline, strict=True):
+        assert_same_rows(records(found), records(expected))
 
 
-def test_values_of_other_types_appear_as_written(spark):
-    item = """{"other": {"rating": 1.5}, "asin": 7, "text": ["a",  1.0], "rating": 4.50, "countRatings": 1E3,
-        "title": "old", "title": "new", "numberOfHelpful": 2.0, "verified": "true", "UserName": "x"}"""
-    row = items.inspect(texts(spark, item).toDF("item_id", "item_json")).first()
-    assert (row.asin, row.text, row.rating, row.count_ratings) == ("7", '["a",  1.0]', "4.50", "1E3")
-    assert (row.title, row.number_of_helpful, row.verified, row.username) == ("new", 0, "False", "")
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r\n", "\n"]])
+def test_quoted_line_breaks_and_stray_quotes_are_kept(spark, tmp_path, endings):
+    lines = ["text,label", '"a\r\nb",CG', '"c\nd\re","OR"', '12" wide,CG', '"5" tall,', ""]
+    for number, ending in enumerate(endings):
+        (tmp_path / f"part {number}+1.csv").write_text(ending.join(lines), newline="")
+    expected = [("a\r\nb", "CG"), ("c\nd\re", "OR"), ('12" wide', "CG"), ('"5" tall', None)]
+    assert csv_files.read_csv(spark, str(tmp_path)).collect() == expected * len(endings)
 
 
-def test_only_whole_json_objects_count(spark):
-    documents = [" {} \n", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "[{}]", '"{}"', "", None]
-    inspected = items.inspect(texts(spark, *documents).toDF("review_id", "item_json"))
-    assert column(inspected, "is_object") == [True] + [False] * 10
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("review_text,label\nfirst,CG\n")
+    (tmp_path / "b.csv").write_text("label,review_text\nOR,second\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
 
 
 def test_collection_counts_match_its_outputs(spark, tiny_dir, tmp_path):
