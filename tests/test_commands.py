@@ -2,6 +2,7 @@
 
 import json
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from reviewsift import cli, commands, session
 from reviewsift.plans import training
 from reviewsift.sources.csv_files import write_csv
 from reviewsift.sources.tables import read_table, table_path
+from reviewsift.streaming import messages
 from tests.support import column, csv_records
 
 
@@ -95,15 +97,18 @@ def test_from_a_dump_to_predictions_and_the_topic(spark, bundle_location, tmp_pa
 
 
 @pytest.mark.slow
-def test_from_a_product_list_to_the_prediction_log(spark, tiny_dir, bundle_location, tmp_path):
+def test_from_a_product_list_to_the_prediction_log(spark, tiny_dir, bundle_location, tmp_path, monkeypatch):
     products, store = tmp_path / "products.txt", table_path(tiny_dir, "scraped_items")
     products.write_text(
         "\n".join(column(read_table(spark, tiny_dir, "product_list"), "raw_line", "raw_line"))
     )
     counts = commands.collect(spark, str(products), store, str(tmp_path / "other"), str(tmp_path))
-    log = commands.collect_and_serve(
-        spark, bundle_location, str(products), store, str(tmp_path / "topic"), str(tmp_path)
-    )
+    arguments = spark, bundle_location, str(products), store, str(tmp_path / "topic"), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(messages, "envelopes", Mock(side_effect=InterruptedError))
+        commands.collect_and_serve(*arguments)
+    for _ in range(2):
+        log = commands.collect_and_serve(*arguments)
     envelopes = sum(row["text"] != "" for row in csv_records(tmp_path / "reviews_csv"))
     rejected = spark.read.parquet(str(tmp_path / "rejected")).count()
     assert log.count() + rejected == envelopes + sum(column(counts, "message_count", "asin"))
