@@ -14,18 +14,21 @@ from pyspark.sql.types import ArrayType
 
 from reviewsift.frames import materialize, small_table
 from reviewsift.llm.flow import Pattern, Source, cheapest_flow
-from reviewsift.llm.groups import collect_at_most, uniform, with_ids, with_running_total
+from reviewsift.llm.groups import collect_at_most, uniform, with_running_total
+
+WORD = r"[^ \t-\r]+"
 
 
 def word_count(text: Column) -> Column:
     """The number of stretches without ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored rows of ``doc_id``, ``size`` and ``sources``, and the words of each membership pattern."""
+    """The documents, stored rows of their ``doc_id``, ``size`` and ``sources``, and each pattern's words."""
 
+    docs: DataFrame
     rows: DataFrame
     capacities: dict[Pattern, int]
 
@@ -39,10 +42,11 @@ class Corpus:
         source = F.col(source_column)
         listed = source if isinstance(docs.schema[source_column].dataType, ArrayType) else F.array(source)
         sources = F.array_sort(F.array_distinct(F.coalesce(listed.cast("array<string>"), F.array())))
-        rows = materialize(docs.select("doc_id", word_count(F.col("text")).alias("size"), sources.alias("sources")))
+        packed = docs.select("doc_id", "text", sources.alias("sources"), F.struct("*").alias("row"))
+        rows = materialize(packed.select("doc_id", word_count(F.col("text")).alias("size"), "sources"))
         sums = rows.groupBy(F.to_json("sources")).agg(F.sum("size"))
         patterns = sorted(collect_at_most(sums, max_patterns, "membership patterns"))
-        return cls(rows, {tuple(json.loads(pattern)): words for pattern, words in patterns})
+        return cls(packed, rows, {tuple(json.loads(pattern)): words for pattern, words in patterns})
 
     @property
     def words(self) -> int:
@@ -86,9 +90,17 @@ class Corpus:
         chosen = ordered.join(F.broadcast(cuts), "sources").select(*self.rows.columns, credited.alias("credited"))
         return chosen.withColumns({"copies": F.size("credited"), "taken": F.size("credited") * size})
 
+    def mix(self, targets: Mapping[Source, float], max_repeats: int, seed: int = 42) -> DataFrame:
+        """The documents themselves, each as often as :meth:`select` takes it, without shuffling their texts.
 
-def repeat_selected(docs: DataFrame, selection: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as often as its id was selected. Rows that share an id get its largest count."""
-    copies = materialize(selection.where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies")))
-    selected = with_ids(docs.select("doc_id", F.struct("*").alias("row")), copies, "doc_id", "inner")
-    return selected.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        Within a pattern, the documents up to some draw get one copy more than the others, so that draw is
+        all a task needs to know. Rows of a pattern that share an id therefore get the same, larger count.
+        """
+        draw = uniform(seed, "doc_id")
+        selection = self.select(targets, max_repeats, seed).where(F.col("size") > 0)
+        limits = selection.groupBy("sources").agg(
+            F.max(F.struct("copies", draw.alias("draw"))).alias("most"), F.min("copies").alias("fewest")
+        )
+        copies = F.when(draw <= F.col("most.draw"), F.col("most.copies")).otherwise(F.col("fewest"))
+        worded = self.docs.where(F.col("text").rlike(WORD)).join(F.broadcast(materialize(limits)), "sources")
+        return worded.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

@@ -55,6 +55,7 @@ def _with_position(rows: DataFrame) -> DataFrame:
     """Number all rows by ``fraction``. Fractions are evenly spread, so equal bands make equal tasks."""
     bands = shuffle_width(rows)
     banded = rows.withColumn("band", F.least(F.floor(F.col("fraction") * bands), F.lit(bands - 1)).cast("int"))
+    # This window holds all the bands' counts, which are one row per shuffle partition.
     every_band = Window.partitionBy(F.col("band") < 0)
     offsets = (
         banded.groupBy("band")

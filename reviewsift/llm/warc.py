@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from typing import Any, BinaryIO
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +20,7 @@ from reviewsift.llm.batches import Batches, slices
 from reviewsift.llm.groups import look_up, with_group_totals
 from reviewsift.llm.warc_format import DICTIONARY_MAGIC, format_record, read_entries, skippable_frame
 from reviewsift.sources import storage
+from reviewsift.sources.files import MAX_INLINE_BYTES, open_file, whole_files
 
 SUFFIX = ".warc.zst"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,7 +31,7 @@ RUN_BYTES = 1 << 20
 DICTIONARY_BYTES = 1 << 15
 
 
-def read_archives(spark: SparkSession, location: str, *, stream_above: int = 64 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, location: str, *, stream_above: int = MAX_INLINE_BYTES) -> DataFrame:
     """Read and validate every record of the ``.warc.zst`` files at a location, one task per file.
 
     Gives ``archive``, ``offset``, ``record_type``, ``record_id``, ``url``, ``page_id``, ``refers_to_id``,
@@ -43,21 +42,19 @@ def read_archives(spark: SparkSession, location: str, *, stream_above: int = 64
     Files of more than ``stream_above`` bytes are streamed through Arrow's file systems instead of being
     loaded by Spark, so memory is bounded for any file. Both go through the same decoder.
     """
-    files = spark.read.load(location, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    loaded = files.where(F.col("length") <= stream_above).select("path", "content")
-    streamed = files.where(F.col("length") > stream_above).select("path", F.lit(None).cast("binary"))
+    files = whole_files(spark, location, stream_above, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     fields = to_arrow_schema(StructType.fromDDL(ENTRY_SCHEMA))
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with _open(path, content) as file:
+            for path, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
+                with open_file(path, content) as file:
                     sized = ((entry, 1024 + len(entry.payload or b"")) for entry in read_entries(file))
                     for run in _runs(sized):
                         yield pa.RecordBatch.from_pylist([{"archive": path, **vars(e)} for e in run], fields)
 
     headers = F.col("headers")
-    entries = loaded.union(streamed).mapInArrow(decode, ENTRY_SCHEMA)
+    entries = files.mapInArrow(decode, ENTRY_SCHEMA)
     return entries.select(
         "archive",
         "offset",
@@ -144,7 +141,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _record(page: dict[str, Any], date: str) -> bytes:
     def record_id(page_id: int | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{page["digest"]}').urn}>"
+        """Derived from what a revisit knows too, so that it can name its response."""
+        name = f"{page_id}:{page['digest']}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_OID, name).urn}>"
 
     url = re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or "about:blank")
     headers = {
@@ -185,18 +184,9 @@ def _runs(sized: Iterable[tuple[Any, int]]) -> Iterator[list]:
         yield run
 
 
-def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    file_system, name = FileSystem.from_uri(quote(path, safe="/:@"))
-    return io.BufferedReader(file_system.open_input_file(name), 8 * RUN_BYTES)
-
-
 def _name_archives(spark: SparkSession, location: str) -> None:
     """Give the parts that were just written the suffix by which archives are known."""
     file_system, folder = storage.locate(spark, location)
     for status in file_system.listStatus(folder):
-        part = status.getPath()
-        if (name := part.getName()).endswith(".txt"):
-            if not file_system.rename(part, folder.suffix(f"/{name.removesuffix('.txt')}{SUFFIX}")):
-                raise OSError(f"Could not rename {name} in {location}")
+        if (name := status.getPath().getName()).endswith(".txt"):
+            storage.rename(spark, f"{location}/{name}", f"{location}/{name.removesuffix('.txt')}{SUFFIX}")

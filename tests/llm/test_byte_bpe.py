@@ -34,7 +34,7 @@ def expected_ids():
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokenizer, expected_ids):
-    pieces = [*"ab e\t\n\r'sltdA1٣½.-_\0\x1c\x85\xa0 　▁éß中文한😀́﻿�\U0010ffff"]
+    pieces = [*"ab e\t\n\r'sltdA1٣½.-_\0\x1c\x85\xa0\u2028\u3000▁éß中文한😀\u0301\ufeff\ufffd\U0010ffff"]
     pieces += ["  ", "'ll", "the", "<unk>", "<|endoftext|>", "Ā"]
     draw = random.Random(3)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(1500)]

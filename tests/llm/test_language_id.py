@@ -66,7 +66,7 @@ def test_odd_rows(spark):
     found = [row["found"] for row in records(docs.select(model.predict().alias("found")))]
     assert [row["nearest"] for row in found] == ["en", "en", "en", "und", "und", "und", "en", "de", "und"]
     assert all(0 <= row["similarity"] <= 1 for row in found)
-    assert [row["nearest"] for row in predictions(spark, model, ["12 + ½ ́", "字"])] == ["und", "en"]
+    assert [row["nearest"] for row in predictions(spark, model, ["12 + ½ \u0301", "字"])] == ["und", "en"]
 
 
 def test_no_rows(spark, model):

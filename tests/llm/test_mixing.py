@@ -12,7 +12,7 @@ from reviewsift.llm import queries
 from reviewsift.llm.flow import capped_targets, cheapest_flow
 from reviewsift.llm.mixing import Corpus
 from tests.llm.corpora import documents, many_partitions, odd_documents
-from tests.support import column, records
+from tests.support import column, plan_of, records
 
 
 def test_excess_is_reshared_until_no_target_is_above_its_cap():
@@ -53,6 +53,9 @@ def test_shared_documents_go_where_they_spare_repetition(spark):
     assert credited[600:900] == [["wiki"]] * 300
     assert {len(sources) for sources in credited[900:1000]} == {2, 3}
     assert credited[1000:] == [[], []]
+    mixed = corpus.mix(targets, 3)
+    assert column(mixed, "doc_id", "doc_id") == [number for number, sources in enumerate(credited) for _ in sources]
+    assert "hashpartitioning" not in plan_of(mixed)
     with many_partitions(spark):
         assert column(Corpus.of(table.repartition(7)).select(targets, 3), "credited", "doc_id") == credited
     assert column(corpus.select(targets, 3, seed=1), "credited", "doc_id") != credited

@@ -39,7 +39,8 @@ def points():
     draw = np.random.default_rng(5)
     found = draw.integers(0, 1 << 64, 1200, np.uint64).tolist()
     for _ in range(1800):
-        found.append(found[-draw.integers(1, 300)] ^ sum(1 << int(bit) for bit in set(draw.integers(0, 64, draw.integers(6)))))
+        flipped = set(draw.integers(0, 64, draw.integers(6)).tolist())
+        found.append(found[-draw.integers(1, 300)] ^ sum(1 << bit for bit in flipped))
     found += (found[0] ^ draw.integers(0, 1 << 14, 700, np.uint64)).tolist()
     return draw.permutation(np.array(found, np.uint64)).view(np.int64)
 
