@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document none, one or two rows, to reach the sources' targets. Texts without words go."""
     corpus = mixing.Corpus.of(docs)
-    return mixing.repeat_selected(docs, corpus.select(queries.mixture_targets(corpus), queries.MAX_REPEATS))
+    return corpus.mix(queries.mixture_targets(corpus), queries.MAX_REPEATS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
