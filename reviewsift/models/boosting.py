@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,6 +16,7 @@ from reviewsift.operators.sampling import SEED
 
 IMPORTANCE_SCHEMA = "feature_index int, feature_name string, importance double, importance_rank int"
 GENERATED_WEIGHT = 1.2
+PATIENCE = 10
 BOOSTER = {
     "maxIter": 120,
     "maxDepth": 4,
@@ -23,7 +25,6 @@ BOOSTER = {
     "featureSubsetStrategy": "0.7",
     "minInstancesPerNode": 3,
     "maxBins": 12,
-    "validationTol": 0.0,
     "seed": SEED,
 }
 
@@ -36,14 +37,20 @@ class BoostedTrees(MLlibClassifier):
 
     @classmethod
     def fit(cls, examples: Examples, generated_weight: float = GENERATED_WEIGHT, **settings: Any) -> Self:
-        """Fit all trees or, if rows are held back, until one raises the loss on those.
+        """Fit all trees, but keep none from where the held-back loss goes ``PATIENCE`` rounds without a new low.
 
+        MLlib's own early stop has no patience, so the noise of row sampling would end it after a few trees.
         ``settings`` replace entries of ``BOOSTER``.
         """
-        stopping = {"validationIndicatorCol": "held_back"} if examples.held_back else {}
-        weight = by_label({GENERATED: generated_weight, ORIGINAL: 1.0})
-        estimator = GBTClassifier(**MLLIB_COLUMNS, **stopping, **(BOOSTER | settings))
-        return cls(estimator.fit(examples.rows.withColumn("weight", weight)))
+        rows = examples.rows.withColumn("weight", by_label({GENERATED: generated_weight, ORIGINAL: 1.0}))
+        fitted, estimator = rows.where("NOT held_back"), GBTClassifier(**MLLIB_COLUMNS, **(BOOSTER | settings))
+        model = estimator.fit(fitted)
+        if examples.held_back:
+            rounds = rounds_worth_keeping(model.evaluateEachIteration(rows.where("held_back")))
+            if rounds < model.getNumTrees:
+                # A model cannot be shortened, but the same seed grows the same first trees again.
+                model = estimator.setMaxIter(rounds).fit(fitted)
+        return cls(model)
 
     def importances(self, spark: SparkSession, names: list[str]) -> DataFrame:
         """Rank the features by their share of the improvement that the splits gained."""
@@ -51,3 +58,14 @@ class BoostedTrees(MLlibClassifier):
         order = sorted(range(len(names)), key=lambda index: -shares[index])
         ranking = [(index, names[index], shares[index], rank) for rank, index in enumerate(order, 1)]
         return small_table(spark, ranking, IMPORTANCE_SCHEMA)
+
+
+def rounds_worth_keeping(losses: Sequence[float]) -> int:
+    """The first round whose loss none of the next ``PATIENCE`` beats, or else the last."""
+    best = 0
+    for index, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = index
+        elif index - best == PATIENCE:
+            return best + 1
+    return len(losses)

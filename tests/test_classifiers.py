@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewsift.frames import small_table
 from reviewsift.models import neighbours, network
-from reviewsift.models.boosting import BoostedTrees
+from reviewsift.models.boosting import BoostedTrees, rounds_worth_keeping
 from reviewsift.models.cells import promising_pairs
 from reviewsift.models.examples import Examples
 from reviewsift.models.neighbours import NearestNeighbours
@@ -130,7 +130,12 @@ def test_boosting_stops_when_held_back_rows_get_worse(spark):
     points = np.random.default_rng(7).integers(2, size=(300, 4)).astype(float)
     contrary = np.arange(300) < 60
     examples = Examples.of(as_vectors(spark, points, (points[:, 0] > 0) ^ contrary), F.col("review_id") < 60)
-    assert BoostedTrees.fit(examples).model.getNumTrees < 5
+    assert BoostedTrees.fit(examples, maxIter=12).model.getNumTrees == 1
+
+
+def test_boosting_outlasts_a_short_setback():
+    assert rounds_worth_keeping([5, 4, *[4.5] * 9, 3, 3.5]) == 13
+    assert rounds_worth_keeping([5, 4, *[4.5] * 10, 3]) == 2
 
 
 def test_exact_neighbours_with_ties_copies_outliers_and_split_cells(spark, monkeypatch):
