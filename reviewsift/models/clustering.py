@@ -6,7 +6,6 @@ taken as generated and the most varied one as original.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -97,11 +96,11 @@ class Clustering:
             return None
         space = ClusterSpace.fit(reviews, stop_words)
         vectors = space.transform(reviews).select("review_id", *space.style_columns, "features")
-        points = lay_out(vectors, space.scaling.rows)
+        points = lay_out(vectors, space.scaling.rows, min_rows_per_task=LIGHT_ROWS_PER_TASK // 2)
 
         starts = [KMeans(k=len(ROLES), maxIter=300, seed=SEED + start) for start in range(STARTS)]
         # Given rows that are cached already, MLlib does not cache a copy for every start.
-        shared = points.select("features").coalesce(math.ceil(space.scaling.rows / LIGHT_ROWS_PER_TASK)).persist()
+        shared = points.select("features").persist()
         try:
             models = concurrently(reviews.sparkSession, (partial(start.fit, shared) for start in starts))
         finally:

@@ -20,14 +20,16 @@ LIGHT_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 100_000
 
 
-def lay_out(rows: DataFrame, count: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def lay_out(
+    rows: DataFrame, count: int, max_rows_per_task: int = MAX_ROWS_PER_TASK, min_rows_per_task: int = MIN_ROWS_PER_TASK
+) -> DataFrame:
     """Checkpoint about ``count`` rows in even, well-mixed partitions that depend only on their ids.
 
     Fits sample by position, so this makes them the same on any machine or cluster, also after an executor
-    is lost. Tasks grow in size and number alike, until they reach ``max_rows_per_task``.
+    is lost. Tasks grow in size and number alike, from ``min_rows_per_task`` up to ``max_rows_per_task``.
     """
     shared_folder(rows.sparkSession)
-    tasks = max(1, math.isqrt(count // MIN_ROWS_PER_TASK), math.ceil(count / max_rows_per_task))
+    tasks = max(1, math.isqrt(count // min_rows_per_task), math.ceil(count / max_rows_per_task))
     return rows.repartition(tasks, "review_id").sortWithinPartitions(ticket("layout")).checkpoint()
 
 
