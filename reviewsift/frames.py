@@ -60,13 +60,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a job a :func:`materialize` whose tables are removed as soon as the job ends."""
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it when the job that uses it ends."""
     folder = new_folder(spark, "scratch")
+    file_system, path = storage.locate(spark, folder)
+    file_system.mkdirs(path)
     try:
-        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
-        storage.remove_scratch(spark, folder)
+        file_system.delete(path, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a job a :func:`materialize` whose tables are removed as soon as the job ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def freeze(summary: DataFrame) -> DataFrame:

@@ -53,12 +53,6 @@ def remove_on_exit(spark: SparkSession, location: str) -> None:
     file_system.deleteOnExit(path)
 
 
-def remove_scratch(spark: SparkSession, location: str) -> None:
-    """Remove a scratch folder that this run made."""
-    file_system, path = locate(spark, location)
-    file_system.delete(path, True)
-
-
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write or replace one JSON document."""
     _write_bytes(spark, location, json.dumps(document, ensure_ascii=False, indent=1).encode())
