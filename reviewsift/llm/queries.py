@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsift.frames import materialize, small_table
+from reviewsift.frames import materialize, scratch_folder, small_table
 from reviewsift.llm import exact_dedup, sharding, simhash, urls, warc
 from reviewsift.llm.byte_bpe import Tokenizer
 from reviewsift.llm.flow import Source, capped_targets
@@ -19,8 +19,6 @@ from reviewsift.llm.language_id import LanguageModel
 from reviewsift.llm.mixing import Corpus
 from reviewsift.llm.toxicity import ToxicityModel
 from reviewsift.llm.vector_search import VectorIndex
-from reviewsift.session import new_folder
-from reviewsift.sources import storage
 from reviewsift.sources.tables import read_table
 
 SHARDS = 16
@@ -54,13 +52,12 @@ def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing copies as revisits, and report each page's record as it is read back."""
-    folder = new_folder(spark, "archives")
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    intact = F.when(F.col("error").isNull(), F.col("record_type")).otherwise(F.raise_error(F.col("error")))
-    records = warc.read_archives(spark, folder).withColumn("record_type", intact)
     columns = "page_id", "payload_bytes", "payload_digest", "record_type"
-    catalogue = materialize(records.select(*columns, "record_id", "refers_to_id"))
-    storage.remove_scratch(spark, folder)
+    intact = F.when(F.col("error").isNull(), F.col("record_type")).otherwise(F.raise_error(F.col("error")))
+    with scratch_folder(spark) as folder:
+        warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
+        records = warc.read_archives(spark, f"{folder}/archives").withColumn("record_type", intact)
+        catalogue = materialize(records.select(*columns, "record_id", "refers_to_id"))
     return warc.resolve_revisits(catalogue).select(*columns, "refers_to")
 
 
