@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 4_096
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,14 +34,14 @@ def other_columns(rows: DataFrame, taken: Iterable[str]) -> list[str]:
     return [quoted(name) for name in rows.columns if name.lower() not in names]
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Batches:
+def slices(batches: Iterable[pa.RecordBatch], max_rows: int = SLICE_ROWS) -> Batches:
     """Halve batches until each is small or a single row, which bounds the arrays derived from them."""
     for batch in batches:
-        if batch.nbytes <= SLICE_BYTES or len(batch) == 1:
+        if len(batch) <= 1 or (batch.nbytes <= SLICE_BYTES and len(batch) <= min(max_rows, SLICE_ROWS)):
             yield batch
         else:
             half = len(batch) // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)])
+            yield from slices([batch.slice(0, half), batch.slice(half)], max_rows)
 
 
 def number_chunks(batches: Batches, size: int) -> Iterator[np.ndarray]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsift.frames import materialize, scratch, small_table
+from reviewsift.functions import arrays
 from reviewsift.llm.batches import Batches, slices
 from reviewsift.llm.dimension_scan import DimensionScan, unit_rows
 from reviewsift.llm.groups import uniform
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 SAMPLE_PER_LIST = 32
 CLUSTERING_ROUNDS = 8
+PROBES_AT_ONCE = 1 << 14
 PAIR_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 
@@ -98,23 +100,27 @@ class VectorIndex:
             # Small lists are packed into cells, so that a query is sent to a cell once for all its lists.
             cells = np.unique((np.cumsum(sizes) - sizes) // tile_rows, return_inverse=True)[1].astype(np.int32)
             visits = keep(_route(asked, self.centroids, cells, probes))
-            placed = candidates.withColumn("cell", F.lit(cells)[F.col("list")])
+            placed = candidates.withColumn("cell", F.get(arrays.constant(cells.tolist(), "array<int>"), "list"))
             found = _scan_tiles(visits, placed, np.bincount(cells, sizes), tile_rows, scan, k)
             return materialize(_ranked(found, k))
 
     def _probes_needed(self, trial: pa.Table, candidates: DataFrame, k: int, target_recall: float) -> int:
+        """How many of their closest lists hold this share of the trial queries' true neighbours."""
         if not len(trial):
             return 1
-        ids, queries = trial["id"].to_numpy(), unit_rows(_matrix(trial["vector"]))[0]
+        own_ids, queries = trial["id"].to_numpy(), unit_rows(_matrix(trial["vector"]))[0]
 
         def brute_force(batches: Batches) -> Batches:
+            scores, ids, lists = (np.empty((len(queries), 0), kind) for kind in (np.float64, np.int64, np.int32))
             for batch in slices(batches):
-                found = batch["id"].to_numpy()
-                scores = np.where(ids[:, None] == found, -np.inf, queries @ _matrix(batch["vector"]).T)
-                columns = np.argsort(-scores, axis=1)[:, :k]
-                rows, columns = np.repeat(np.arange(len(ids)), columns.shape[1]), columns.ravel()
-                arrays = [rows, found[columns], scores[rows, columns], batch["list"].take(columns)]
-                yield pa.record_batch(arrays, ["query_id", "vec_id", "score", "list"])
+                shape, found = (len(queries), len(batch)), batch["id"].to_numpy()
+                products = np.where(own_ids[:, None] == found, -np.inf, queries @ _matrix(batch["vector"]).T)
+                added = products, np.broadcast_to(found, shape), np.broadcast_to(batch["list"].to_numpy(), shape)
+                joined = [np.hstack(pair) for pair in zip((scores, ids, lists), added)]
+                best = np.argpartition(-joined[0], min(k, joined[0].shape[1]) - 1, axis=1)[:, :k]
+                scores, ids, lists = (np.take_along_axis(values, best, 1) for values in joined)
+            columns = np.repeat(np.arange(len(queries)), scores.shape[1]), ids.ravel(), scores.ravel(), lists.ravel()
+            yield pa.record_batch(list(columns), ["query_id", "vec_id", "score", "list"])
 
         pairs = candidates.mapInArrow(brute_force, f"{PAIR_SCHEMA}, list int").where(F.col("score") > -math.inf)
         truth = _ranked(pairs, k).toArrow()
@@ -162,7 +168,7 @@ def _route(queries: DataFrame, centroids: np.ndarray, cells: np.ndarray, probes:
     """A row per query and ``cell``, with the ``lists`` that the query probes there."""
 
     def route(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(batches, max_rows=max(1, PROBES_AT_ONCE // probes)):
             closeness = unit_rows(_matrix(batch["vector"]))[0] @ centroids.T
             lists = np.sort(np.argpartition(-closeness, probes - 1, axis=1)[:, :probes], axis=1)
             starts = np.flatnonzero(np.diff(cells[lists], axis=1, prepend=-1))
@@ -178,7 +184,9 @@ def _scan_tiles(
 ) -> DataFrame:
     """Cut each cell's queries and vectors into a grid of tiles, and give every tile's best pairs."""
     grids = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("query_parts"))
-    grids = F.broadcast(grids.withColumn("row_parts", F.ceil(F.lit(cell_sizes)[F.col("cell")] / (2 * tile_rows))))
+    row_parts = [math.ceil(size / (2 * tile_rows)) for size in cell_sizes]
+    # There is at most one cell per list, and the sample's bound also bounds the lists.
+    grids = F.broadcast(grids.withColumn("row_parts", F.get(arrays.constant(row_parts, "array<bigint>"), "cell")))
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each row takes one part of its own axis and all parts of the other."""
