@@ -99,7 +99,7 @@ class VectorIndex:
                 sizes[number] = size
             # Small lists are packed into cells, so that a query is sent to a cell once for all its lists.
             cells = np.unique((np.cumsum(sizes) - sizes) // tile_rows, return_inverse=True)[1].astype(np.int32)
-            visits = keep(_route(asked, self.centroids, cells, probes))
+            visits = keep(_route(asked, self.centroids, sizes, cells, probes, k))
             placed = candidates.withColumn("cell", F.get(arrays.constant(cells.tolist(), "array<int>"), "list"))
             found = _scan_tiles(visits, placed, np.bincount(cells, sizes), tile_rows, scan, k)
             return materialize(_ranked(found, k))
@@ -164,17 +164,24 @@ def _cluster_directions(directions: np.ndarray, lists: int) -> np.ndarray:
     return centroids
 
 
-def _route(queries: DataFrame, centroids: np.ndarray, cells: np.ndarray, probes: int) -> DataFrame:
-    """A row per query and ``cell``, with the ``lists`` that the query probes there."""
+def _route(
+    queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, cells: np.ndarray, probes: int, k: int
+) -> DataFrame:
+    """A row per query and ``cell``, with the ``lists`` that the query probes there.
+
+    Those are its ``probes`` closest lists, and further ones until they hold ``k`` rows besides its own.
+    """
 
     def route(batches: Batches) -> Batches:
-        for batch in slices(batches, max_rows=max(1, PROBES_AT_ONCE // probes)):
-            closeness = unit_rows(_matrix(batch["vector"]))[0] @ centroids.T
-            lists = np.sort(np.argpartition(-closeness, probes - 1, axis=1)[:, :probes], axis=1)
-            starts = np.flatnonzero(np.diff(cells[lists], axis=1, prepend=-1))
-            probed = pa.ListArray.from_arrays([*starts, lists.size], lists.ravel().astype(np.int32))
-            visits = batch.take(starts // probes).append_column("cell", pa.array(cells[lists.ravel()[starts]]))
-            yield visits.append_column("lists", probed)
+        for batch in slices(batches, max_rows=max(1, PROBES_AT_ONCE // max(probes, k))):
+            order = np.argsort(-unit_rows(_matrix(batch["vector"]))[0] @ centroids.T, axis=1)
+            wanted = (np.arange(len(sizes)) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] <= k)
+            chosen = np.zeros(order.shape, bool)
+            np.put_along_axis(chosen, order, wanted, axis=1)
+            askers, lists = np.nonzero(chosen)
+            starts = np.flatnonzero(np.diff(askers * len(cells) + cells[lists], prepend=-1))
+            visits = batch.take(askers[starts]).append_column("cell", pa.array(cells[lists[starts]]))
+            yield visits.append_column("lists", pa.ListArray.from_arrays([*starts, len(lists)], lists.astype(np.int32)))
 
     return queries.mapInArrow(route, "id bigint, vector array<double>, cell int, lists array<int>")
 
