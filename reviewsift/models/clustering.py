@@ -21,7 +21,7 @@ from reviewsift.functions.labels import GENERATED, ORIGINAL, generated_if
 from reviewsift.functions.numbers import ratio
 from reviewsift.models.base import Classifier
 from reviewsift.models.boosting import BoostedTrees
-from reviewsift.models.examples import LIGHT_ROWS_PER_TASK, Examples, lay_out
+from reviewsift.models.examples import LIGHT_ROWS_PER_TASK, Examples, fits_at_once, lay_out
 from reviewsift.models.features import ClusterSpace
 from reviewsift.models.forest import RandomForest
 from reviewsift.models.linear import Logistic
@@ -99,12 +99,8 @@ class Clustering:
         points = lay_out(vectors, space.scaling.rows, min_rows_per_task=LIGHT_ROWS_PER_TASK // 2)
 
         starts = [KMeans(k=len(ROLES), maxIter=300, seed=SEED + start) for start in range(STARTS)]
-        # Given rows that are cached already, MLlib does not cache a copy for every start.
-        shared = points.select("features").persist()
-        try:
-            models = concurrently(reviews.sparkSession, (partial(start.fit, shared) for start in starts))
-        finally:
-            shared.unpersist()
+        fits = (partial(start.fit, points) for start in starts)
+        models = concurrently(reviews.sparkSession, fits, fits_at_once(space.scaling.rows))
         # Starts that reach the same optimum differ only by the order of their sums.
         best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
         found = Clusters(space, np.array(best.clusterCenters()))

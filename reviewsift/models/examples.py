@@ -18,6 +18,14 @@ MIN_ROWS_PER_TASK = 1_000
 LIGHT_ROWS_PER_TASK = 6_000
 # Tree learners hold every row as one integer per feature, about 4 kB.
 MAX_ROWS_PER_TASK = 100_000
+# Every MLlib fit caches its own copy of its rows, so fits that run side by side share this allowance.
+MAX_ROWS_SIDE_BY_SIDE = 300_000
+MAX_FITS_SIDE_BY_SIDE = 10
+
+
+def fits_at_once(count: int) -> int:
+    """How many fits on ``count`` rows to overlap. Large ones keep a cluster busy alone, and run one by one."""
+    return max(1, min(MAX_FITS_SIDE_BY_SIDE, MAX_ROWS_SIDE_BY_SIDE // count))
 
 
 def lay_out(

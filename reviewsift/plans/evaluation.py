@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsift.frames import MAX_CONCURRENT_ACTIONS, concurrently, freeze, scratch, store, union_all
+from reviewsift.frames import concurrently, freeze, scratch, store, union_all
 from reviewsift.functions.labels import GENERATED, generated_if
 from reviewsift.models.base import Classifier
 from reviewsift.models.boosting import BoostedTrees
-from reviewsift.models.examples import Examples
+from reviewsift.models.examples import Examples, fits_at_once
 from reviewsift.models.features import FeatureSpace
 from reviewsift.models.linear import Logistic, NaiveBayes
 from reviewsift.models.neighbours import NearestNeighbours
@@ -78,7 +78,6 @@ def cross_validate(
     stop_words: Sequence[str],
     output: str,
     seed: int = SEED,
-    folds_at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> DataFrame:
     """The metrics of each model on each stratified fold of stored, prepared, labelled reviews.
 
@@ -95,7 +94,8 @@ def cross_validate(
             return keep(scored.withColumn("fold", F.lit(fold)))
 
         spaces = FeatureSpace.fit_without_each_fold(assigned, folds, stop_words)
-        parts = concurrently(spark, (partial(score_fold, *fold) for fold in enumerate(spaces)), folds_at_once)
+        fits = (partial(score_fold, fold, space) for fold, space in enumerate(spaces))
+        parts = concurrently(spark, fits, fits_at_once(spaces[0].scaling.rows * len(model_types)))
         scores = _score_table(store(union_all(parts), f"{output}/scores"), model_types, keep=["fold"])
     results = freeze(metrics.evaluate(scores, ["model", "fold"]))
     summary = metrics.fold_summary(results, [model.name for model in model_types])

@@ -11,7 +11,7 @@ from reviewsift.frames import small_table
 from reviewsift.models import neighbours, network
 from reviewsift.models.boosting import BoostedTrees, rounds_worth_keeping
 from reviewsift.models.cells import promising_pairs
-from reviewsift.models.examples import Examples
+from reviewsift.models.examples import Examples, fits_at_once
 from reviewsift.models.neighbours import NearestNeighbours
 from reviewsift.models.passes import Passes
 from reviewsift.models.vectors import to_ml_vector
@@ -110,6 +110,10 @@ def test_examples_need_both_classes(spark):
         Examples.of(as_vectors(spark, np.eye(3)))
 
 
+def test_large_fits_run_one_at_a_time():
+    assert [fits_at_once(rows) for rows in (100, 100_000, 10**9)] == [10, 3, 1]
+
+
 def test_network_gradient_matches_finite_differences():
     chance = np.random.default_rng(5)
     points, y, weight = chance.normal(size=(9, 4)), chance.integers(2, size=9), chance.random(9)
