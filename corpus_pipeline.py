@@ -14,9 +14,12 @@ from reviewsift.frames import materialize, scratch
 from reviewsift.llm import exact_dedup, mixing, queries, simhash
 from reviewsift.sources.tables import read_table
 
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the folder's labels rejects. Null and empty texts score as clean."""
+    _use_small_batches(spark)
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -27,6 +30,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash component, once. Texts without words form one component."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -41,6 +45,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one. Columns with the names of these results are replaced.
     """
+    _use_small_batches(spark)
     coded = queries.tokenizer().round_trip(docs)
     digests = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
     return coded.withColumns(digests).drop("decoded")
@@ -63,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    A batch is buffered several times outside the heap, so Spark's default of 64 MB strains small executors.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
