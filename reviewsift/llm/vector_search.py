@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 SAMPLE_PER_LIST = 32
 CLUSTERING_ROUNDS = 8
 PROBES_AT_ONCE = 1 << 14
+# A small index is still cut into this many cells, to share the scan, unless they would be tiny.
+MIN_CELLS, MIN_CELL_ROWS = 16, 512
 PAIR_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 
@@ -98,7 +100,8 @@ class VectorIndex:
             for number, size in candidates.groupBy("list").count().collect():
                 sizes[number] = size
             # Small lists are packed into cells, so that a query is sent to a cell once for all its lists.
-            cells = np.unique((np.cumsum(sizes) - sizes) // tile_rows, return_inverse=True)[1].astype(np.int32)
+            cell_rows = min(tile_rows, max(MIN_CELL_ROWS, sizes.sum() // MIN_CELLS))
+            cells = np.unique((np.cumsum(sizes) - sizes) // cell_rows, return_inverse=True)[1].astype(np.int32)
             visits = keep(_route(asked, self.centroids, sizes, cells, probes, k))
             placed = candidates.withColumn("cell", F.get(arrays.constant(cells.tolist(), "array<int>"), "list"))
             found = _scan_tiles(visits, placed, np.bincount(cells, sizes), tile_rows, scan, k)
