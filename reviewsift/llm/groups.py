@@ -17,6 +17,7 @@ from reviewsift.frames import materialize
 
 BUCKETS_PER_PARTITION = 16
 MAX_BROADCAST_IDS = 500_000
+ROWS_PER_LANE = 25
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -133,15 +134,17 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
 
 
 def sample_per_class(rows: DataFrame, label: str, draw: Column, size: int, max_classes: int) -> DataFrame:
-    """At most ``size`` rows of every non-null label, those with the smallest uniform ``draw``.
+    """At most ``size`` rows of every non-null label, chosen by a uniform ``draw``.
 
-    A filter thins each class to a little over ``size`` rows before any are shuffled.
+    A filter thins each class to a little over ``size`` rows before any are shuffled. The class is then
+    split into lanes, each of which keeps its share of the smallest draws.
     """
     counts = collect_at_most(rows.dropna(subset=label).groupBy(label).count(), max_classes, "classes")
     if not counts:
         return rows.limit(0)
     generous = size + 6 * math.sqrt(size) + 12
     rates = F.create_map(*(F.lit(entry) for name, count in counts for entry in (name, generous / count)))
-    place = F.row_number().over(Window.partitionBy(label).orderBy("_draw"))
+    lanes = math.ceil(size / ROWS_PER_LANE)
     thinned = rows.withColumn("_draw", draw).where(F.col("_draw") < rates[F.col(label)])
-    return thinned.withColumn("_place", place).where(F.col("_place") <= size).drop("_draw", "_place")
+    place = F.row_number().over(Window.partitionBy(label, F.pmod(F.xxhash64("_draw"), F.lit(lanes))).orderBy("_draw"))
+    return thinned.withColumn("_place", place).where(F.col("_place") <= size // lanes).drop("_draw", "_place")
