@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsift.frames import materialize, scratch
+from reviewsift.frames import materialize, scratch, union_all
 from reviewsift.llm.batches import other_columns
 from reviewsift.llm.groups import look_up
 
@@ -18,8 +18,9 @@ ALLOW, BLOCK = "allow", "block"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 RULE_SCHEMA = "tokens array<string>, anchor string, verdict string, support double, confidence double"
+COUNT_SCHEMA = "tokens array<string>, verdict string, hits bigint, urls bigint"
 RESULT_COLUMNS = ("host", "path", "rule", "verdict", "mined_rule", "confidence")
-MAX_BROADCAST_TOKENS = 100_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 class ListedRule(NamedTuple):
@@ -82,10 +83,9 @@ def mine_rules(
     all but one of its tokens. Rows without a url, or with a verdict other than allow or block, teach
     nothing. A repeated row counts once, so one much-fetched url makes no rule. No rows give no rules.
 
-    FP-growth lists every subset of a frequent basket, so a url with many frequent tokens proposes
-    rules from its ``basket_size`` most telling ones. Support and confidence are then counted with all
-    tokens. It follows that there are at most ``C(basket_size, <= max_tokens) / min_support`` rules,
-    17,500 by default, which makes them safe to broadcast.
+    FP-growth lists every subset of a frequent basket, so it takes only the urls with up to ``basket_size``
+    frequent tokens. Combinations of the tokens of longer urls are counted level by level instead, over
+    all urls. ``basket_size`` therefore changes the cost and never the rules.
     """
     spark = labelled.sparkSession
     usable = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
@@ -95,21 +95,22 @@ def mine_rules(
         total, blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == BLOCK)).first()
         needed = max(1, min_count, math.ceil(min_support * total))
         if needed > total:
-            return spark.range(0).select(F.from_json(F.lit("{}"), RULE_SCHEMA).alias("rule")).select("rule.*")
-
-        frequent = keep(_frequent_tokens(examples, needed, blocked / total))
-        baskets = keep(_baskets(examples, frequent, basket_size))
-        growth = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / total)
-        itemsets = keep(growth.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens + 1))
-        proposed = _confident(itemsets, min_confidence).where(F.size("tokens") >= min_tokens)
-        candidates = keep(_with_anchor(_without_redundant(proposed), frequent))
-
-        agreeing = F.count_if(F.col("label") == F.col("verdict"))
-        counted = _matches(examples, candidates).groupBy("tokens", "anchor", "verdict")
-        rules = counted.agg((agreeing / total).alias("support"), (agreeing / F.count("*")).alias("confidence"))
-        return materialize(
-            rules.where((F.col("support") >= needed / total) & (F.col("confidence") >= min_confidence))
-        )
+            return _no_rows(spark, RULE_SCHEMA)
+
+        occurrences = examples.select(F.explode("found").alias("token"))
+        frequent = keep(occurrences.groupBy("token").count().where(F.col("count") >= needed))
+        baskets, too_long = keep(_baskets(examples, frequent)), F.size("basket") > basket_size
+        counts = _count_by_growth(baskets.where(~too_long), needed, max_tokens, keep)
+        if not (long := baskets.where(too_long)).isEmpty():
+            # FP-growth's count is complete for a combination with a token that no long url has.
+            shared = keep(long.select(F.explode("basket").alias("token")).distinct())
+            complete = counts.withColumn("token", F.explode("tokens")).join(shared, "token", "left_anti")
+            others = _count_by_level(_baskets(examples, shared), needed, min_tokens, max_tokens, keep)
+            counts = complete.drop("token").distinct().unionByName(others)
+
+        measured = counts.withColumns({"support": F.col("hits") / total, "confidence": F.col("hits") / F.col("urls")})
+        sound = measured.where((F.col("confidence") >= min_confidence) & (F.size("tokens") >= min_tokens))
+        return materialize(_with_anchor(_without_redundant(sound), frequent))
 
 
 def judge(
@@ -155,43 +156,75 @@ def judge(
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair urls with the rules they satisfy, through an inverted index from anchor token to rule."""
-    postings = urls.withColumn("anchor", F.explode("found")).join(F.broadcast(rules), "anchor")
+    postings = _join(urls.withColumn("anchor", F.explode("found")), rules, "anchor", "url")
     return postings.where(F.forall("tokens", lambda token: F.array_contains("found", token)))
 
 
-def _frequent_tokens(examples: DataFrame, needed: int, block_rate: float) -> DataFrame:
-    """Tokens with enough support, and how far each moves the share of blocked urls."""
-    occurrences = examples.select(F.explode("found").alias("token"), "label")
-    shift = F.abs(F.count_if(F.col("label") == BLOCK) / F.count("*") - block_rate)
-    counted = occurrences.groupBy("token").agg(F.count("*").alias("urls"), shift.alias("shift"))
-    return counted.where(F.col("urls") >= needed)
+def _join(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows, whose key may be hot, to a stored table: by broadcast if it proves small, else with a salt."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    return look_up(rows, stored.withColumn("_joined", F.lit(True)), key, spread_by).where("_joined").drop("_joined")
+
 
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
 
-def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """A basket per labelled url: its verdict and its most telling frequent tokens."""
-    occurrences = examples.select("url", "label", F.explode_outer("found").alias("token"))
-    if frequent.count() <= MAX_BROADCAST_TOKENS:
-        weighed = occurrences.join(F.broadcast(frequent), "token", "left")
-    else:
-        weighed = look_up(occurrences, frequent, "token", "url")
-    telling = F.when(F.col("shift").isNotNull(), F.struct("shift", "token"))
-    ranked = F.sort_array(F.collect_list(telling), asc=False)["token"]
-    basket = F.array_append(F.slice(ranked, 1, size), F.col("label")).alias("basket")
-    return weighed.groupBy("url", "label").agg(basket).select("basket")
 
+def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The ``label`` of each url that has any of these tokens, and the sorted ``basket`` of those it has."""
+    occurrences = _join(examples.select("url", "label", F.explode("found").alias("token")), tokens, "token", "url")
+    return occurrences.groupBy("url", "label").agg(F.sort_array(F.collect_list("token")).alias("basket")).drop("url")
 
-def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The rules from tokens to a verdict that the frequent itemsets imply."""
+
+def _count_by_growth(
+    baskets: DataFrame, needed: int, max_tokens: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Frequent pairs of ``tokens`` and ``verdict``: the ``urls`` with those tokens, and the ``hits`` among them."""
+    count = baskets.count()
+    if count < needed:
+        return _no_rows(baskets.sparkSession, COUNT_SCHEMA)
+    growth = FPGrowth(minSupport=(needed - 0.5) / count)
+    itemsets = growth.fit(baskets.select(F.array_append("basket", F.col("label")).alias("items"))).freqItemsets
     verdicts = F.lit([ALLOW, BLOCK])
-    split = itemsets.select(
+    split = keep(itemsets.where(F.size("items") <= max_tokens + 1)).select(
         F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
         F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-        "freq",
+        F.col("freq").alias("hits"),
     )
-    premises = split.where(F.col("verdict").isNull()).select("tokens", F.col("freq").alias("premise"))
-    rules = split.dropna(subset="verdict").join(premises, "tokens")
-    rules = rules.select("tokens", "verdict", (F.col("freq") / F.col("premise")).alias("confidence"))
-    return rules.where(F.col("confidence") >= min_confidence)
+    premises = split.where(F.col("verdict").isNull()).select("tokens", F.col("hits").alias("urls"))
+    return split.dropna(subset="verdict").join(premises, "tokens")
+
+
+def _count_by_level(
+    baskets: DataFrame, needed: int, min_tokens: int, max_tokens: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """As :func:`_count_by_growth`, for baskets of any length, by adding one token at a time.
+
+    A combination stops growing once all its urls agree, or if its last token ruled out no url. Every
+    longer rule would then be redundant.
+    """
+    urls, blocked = F.col("urls"), F.col("blocked")
+    distinct = baskets.groupBy(F.col("basket").alias("rest")).agg(
+        F.count("*").alias("urls"), F.count_if(F.col("label") == BLOCK).alias("blocked")
+    )
+    stems = keep(distinct).withColumns({"tokens": F.array().cast("array<string>"), "stem_urls": F.lit(0)})
+    levels = []
+    for size in range(1, max_tokens + 1):
+        grown = stems.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "stem_urls",
+            "urls",
+            "blocked",
+        )
+        sums = grown.groupBy("tokens", "stem_urls").agg(F.sum(urls).alias("urls"), F.sum(blocked).alias("blocked"))
+        levels.append(level := keep(sums.where(F.greatest(blocked, urls - blocked) >= needed)))
+        if size >= min_tokens:
+            level = level.where(blocked.between(1, urls - 1) & (urls != F.col("stem_urls")))
+        stems = _join(grown.drop("stem_urls"), level.select("tokens", urls.alias("stem_urls")), "tokens", "rest")
+    by_verdict = F.explode(F.create_map(F.lit(BLOCK), blocked, F.lit(ALLOW), urls - blocked)).alias("verdict", "hits")
+    return union_all(levels).select("tokens", by_verdict, "urls").where(F.col("hits") >= needed)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
@@ -201,7 +234,7 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     return (
         rules.withColumn("shorter", shortened)
         .join(general, ["shorter", "verdict"], "left")
-        .groupBy("tokens", "verdict", "confidence")
+        .groupBy("tokens", "verdict", "support", "confidence")
         .agg(F.coalesce(F.max("rival"), F.lit(0.0)).alias("rival"))
         .where(F.col("confidence") > F.col("rival"))
     )
@@ -210,4 +243,6 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
 def _with_anchor(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     """Post each rule under its rarest token, which keeps the lists of common tokens short."""
     members = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    return members.groupBy("tokens", "verdict").agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+    rarest = F.min(F.struct("count", "token"))["token"].alias("anchor")
+    anchored = members.groupBy("tokens", "verdict", "support", "confidence").agg(rarest)
+    return anchored.select("tokens", "anchor", "verdict", "support", "confidence")
