@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ from reviewsift.llm.batches import derive, whole_text
 # The pattern by which GPT-2 style vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point that has no category in Arrow's Unicode tables: it was assigned lately, or not yet.
+UNSETTLED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 # Byte b is written U+0100 + b: letters, none of which means anything to sentencepiece.
 TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
 FROM_PIECE = {letter: byte for byte, letter in TO_PIECE.items()}
@@ -124,14 +128,27 @@ class _Codec:
     def __init__(self, tokenizer: Tokenizer):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.model)
         self.token_ids = tokenizer.token_ids
-        self.split = regex.compile(tokenizer.pattern).findall
+        self.pattern = regex.compile(tokenizer.pattern)
+        self.strict_pattern = tokenizers.pre_tokenizers.Split(tokenizers.Regex(tokenizer.pattern), "removed", True)
         pieces = self.processor.id_to_piece(list(range(len(self.token_ids))))
         self.places = {piece: place for place, piece in enumerate(pieces)}
         self.tokens = pa.array([piece.translate(FROM_PIECE).encode("latin-1") for piece in pieces])
         self.cache: dict[str, bytes] = {}
 
+    def split(self, texts: pa.Array) -> list[list[str]]:
+        """Cut each text into pre-tokens.
+
+        Regex engines disagree on which of the newest code points are letters or digits. Texts that hold any
+        go to the slower engine of ``tokenizers``, whose classes equal tiktoken's.
+        """
+        unsettled = pc.match_substring_regex(texts, UNSETTLED).to_pylist()
+        return [
+            [match for match, _ in self.strict_pattern.pre_tokenize_str(text)] if strict else self.pattern.findall(text)
+            for text, strict in zip(texts.to_pylist(), unsettled)
+        ]
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self.split(text) for text in texts.to_pylist()]
+        split = self.split(texts)
         if len(self.cache) > CACHED_PRE_TOKENS:
             self.cache.clear()
         unseen = list(set(chain.from_iterable(split)).difference(self.cache))

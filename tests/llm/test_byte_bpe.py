@@ -4,9 +4,12 @@ import base64
 import hashlib
 import os
 import random
+import sys
+from itertools import batched
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 
 from reviewsift.frames import small_table
@@ -44,6 +47,17 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokenizer, expected_id
     assert column(tokenizer.decode(encoded), "decoded", "doc_id") == [text.encode() for text in texts]
 
 
+def test_every_assigned_code_point_is_split_as_tiktoken_splits_it(spark):
+    # With these ranks, ids show whether a character shares a pre-token with a letter, digit or sign before it.
+    pairs = [bytes([lead, byte]) for lead in b"a1." for byte in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f"a{c}\n1{c}\n.{c}\n" for c in few) for few in batched(assigned, 16)]
+    encoded = Tokenizer.from_ranks(ranks).encode(documents(spark, enumerate(texts))).select("doc_id", "token_ids")
+    found, expected = encoded.toArrow().sort_by("doc_id")["token_ids"].to_pylist(), encoder(ranks)
+    assert [text[1] for text, ids in zip(texts, found, strict=True) if ids != expected(text)] == []
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     ranks = BYTES | {b"bc": 300, b"ab": 310, b"abc": 400, b"xyz": 999}
     texts = ["abc", "abab", "xyz", "xyzxyz"]
