@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewsift.frames import scratch_folder
 from reviewsift.functions.labels import generated_if
 from reviewsift.models.examples import Examples
 from reviewsift.sources import storage
@@ -74,11 +75,16 @@ class MLlibClassifier(Classifier):
     model: Any
     model_type: ClassVar[type]
 
-    def __post_init__(self) -> None:
-        # A training summary holds the session and would be shipped with the model. That fails once
-        # the session has observed any metric, so let go of it.
-        if getattr(self.model, "hasSummary", False):
-            self.model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    @classmethod
+    def without_summary(cls, spark: SparkSession, model: Any) -> Self:
+        """Wrap a model that was fitted with a training summary, which saving and loading leaves behind.
+
+        A summary holds the session and would be shipped with the model. That fails once the session has
+        observed any metric.
+        """
+        with scratch_folder(spark) as folder:
+            cls(model).save(spark, folder)
+            return cls.load(spark, folder)
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the probability as ``p_<name>``."""

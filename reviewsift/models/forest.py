@@ -31,4 +31,4 @@ class RandomForest(MLlibClassifier):
     def fit(cls, examples: Examples, **settings: Any) -> Self:
         """Fit the forest; ``settings`` replace entries of ``FOREST``."""
         estimator = RandomForestClassifier(**MLLIB_COLUMNS, **(FOREST | settings))
-        return cls(estimator.fit(examples.balanced()))
+        return cls.without_summary(examples.rows.sparkSession, estimator.fit(examples.balanced()))

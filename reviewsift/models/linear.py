@@ -25,7 +25,7 @@ class Logistic(MLlibClassifier):
         # MLlib averages the loss over the weights, which sum to the row count.
         ridge = {"regParam": 1 / examples.count, "standardization": False, "maxIter": 1000, "tol": 1e-8}
         estimator = classification.LogisticRegression(**MLLIB_COLUMNS, **(ridge | settings))
-        return cls(estimator.fit(examples.for_light_passes().balanced()))
+        return cls.without_summary(examples.rows.sparkSession, estimator.fit(examples.for_light_passes().balanced()))
 
 
 class NaiveBayes(MLlibClassifier):

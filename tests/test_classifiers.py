@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reviewsift.frames import small_table
@@ -12,6 +13,8 @@ from reviewsift.models import neighbours, network
 from reviewsift.models.boosting import BoostedTrees, rounds_worth_keeping
 from reviewsift.models.cells import promising_pairs
 from reviewsift.models.examples import Examples, fits_at_once
+from reviewsift.models.forest import RandomForest
+from reviewsift.models.linear import Logistic
 from reviewsift.models.neighbours import NearestNeighbours
 from reviewsift.models.passes import Passes
 from reviewsift.models.vectors import to_ml_vector
@@ -110,6 +113,16 @@ def test_examples_need_both_classes(spark):
         Examples.of(as_vectors(spark, np.eye(3)))
 
 
+@pytest.mark.parametrize("model_type", [Logistic, RandomForest])
+def test_models_score_in_a_session_that_has_observed_metrics(spark, model_type):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    y = np.arange(40) % 2 == 0
+    vectors = as_vectors(spark, np.random.default_rng(0).normal(size=(40, 12)) + 5 * y[:, None], y)
+    model = model_type.fit(Examples.of(vectors))
+    assert not model.model.hasSummary
+    assert [p > 0.5 for p in column(model.score(vectors), f"p_{model.name}")] == y.tolist()
+
+
 def test_large_fits_run_one_at_a_time():
     assert [fits_at_once(rows) for rows in (100, 100_000, 10**9)] == [10, 3, 1]
 
