@@ -40,8 +40,15 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The names of a folder's entries in order; none if there is no such folder."""
+    file_system, path = locate(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
-    """Move something that this run wrote to a place that is still free."""
+    """Move something that this job wrote to a place that is still free."""
     (file_system, path), (_, new_path) = locate(spark, location), locate(spark, new_location)
     if not file_system.rename(path, new_path):
         raise OSError(f"Could not move {location} to {new_location}")
