@@ -44,7 +44,11 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
 
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as read from there."""
-    rows.write.parquet(location, mode="overwrite")
+    return _write_and_read(rows, storage.replaceable(rows.sparkSession, location), "overwrite")
+
+
+def _write_and_read(rows: DataFrame, location: str, mode: str = "error") -> DataFrame:
+    rows.write.parquet(location, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -54,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache it survives the loss of executors, and later passes read only their columns.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    stored = store(rows, folder)
+    stored = _write_and_read(rows, folder)
     storage.remove_on_exit(rows.sparkSession, folder)
     return stored
 
@@ -75,7 +79,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a job a :func:`materialize` whose tables are removed as soon as the job ends."""
     with scratch_folder(spark) as folder:
-        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def freeze(summary: DataFrame) -> DataFrame:

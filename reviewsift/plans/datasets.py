@@ -17,6 +17,7 @@ from reviewsift.models.vectors import ENTRY_COLUMNS
 from reviewsift.operators import audit, augment, labelling, sampling, style
 from reviewsift.operators.columns import LABEL_SOURCES, text_column, with_review_text
 from reviewsift.operators.sampling import SEED, ticket
+from reviewsift.sources import storage
 from reviewsift.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -145,5 +146,5 @@ def _write_sets(rows: DataFrame, columns: Sequence[str], stop_words: Sequence[st
     space = FeatureSpace.fit(rows.where(has_role(TRAIN)), stop_words)
     space.save(spark, f"{output}/features")
     sets = space.transform(rows).select(*columns, *ENTRY_COLUMNS)
-    sets.write.partitionBy("role").parquet(f"{output}/sets", mode="overwrite")
+    sets.write.partitionBy("role").parquet(storage.replaceable(sets.sparkSession, f"{output}/sets"), mode="overwrite")
     return spark.read.schema(sets.schema).parquet(f"{output}/sets").select(sets.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsift.frames import concurrently, materialize, spread, union_all
+from reviewsift.sources import storage
 
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
@@ -106,7 +107,8 @@ def flatten_lists(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write a folder of UTF-8 CSV parts, replacing an earlier one."""
-    flatten_lists(rows).write.mode("overwrite").options(**WRITE_OPTIONS).csv(location)
+    writer = flatten_lists(rows).write.mode("overwrite").options(**WRITE_OPTIONS)
+    writer.csv(storage.replaceable(rows.sparkSession, location))
 
 
 def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> None:

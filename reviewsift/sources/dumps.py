@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from reviewsift.frames import materialize, spread
 from reviewsift.functions.json import one_line
 from reviewsift.functions.json_text import BLANK, TOKEN, Scanner, Walk
+from reviewsift.sources import storage
 from reviewsift.sources.files import open_file, whole_files
 
 ITEM_SCHEMA = "file_id bigint, file_name string, form string, damaged boolean, item_no bigint, item_json string"
@@ -63,7 +64,8 @@ def read_dump(spark: SparkSession, location: str) -> DataFrame:
 
 def write_dump(items: DataFrame, location: str) -> None:
     """Write valid ``item_json`` values one per line, replacing an earlier dump."""
-    items.select(one_line(F.col("item_json"))).write.mode("overwrite").text(location)
+    writer = items.select(one_line(F.col("item_json"))).write.mode("overwrite")
+    writer.text(storage.replaceable(items.sparkSession, location))
 
 
 class _Dump:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import io
 import json
+import re
 from contextlib import closing
 from typing import Any
 
 import numpy as np
 from pyspark.sql import SparkSession
 
+# What Spark puts in a table's folder: parts, partition folders, checksums and commit markers.
+TABLE_ENTRY = re.compile(r"part-\d+-.*|\w+=.*|\..*\.crc|_SUCCESS|_temporary|\.spark-staging-.*")
+
 
 class MissingPartError(FileNotFoundError):
     """A saved model lacks something that scoring needs."""
@@ -47,6 +51,13 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def replaceable(spark: SparkSession, location: str) -> str:
+    """Return the location if it is free or holds only an earlier table, so that writing there loses nothing else."""
+    if foreign := [name for name in names_in(spark, location) if not TABLE_ENTRY.fullmatch(name)]:
+        raise FileExistsError(f"Refusing to replace {location}: {foreign[0]} is not part of an earlier result")
+    return location
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Move something that this job wrote to a place that is still free."""
     (file_system, path), (_, new_path) = locate(spark, location), locate(spark, new_location)
