@@ -1,7 +1,7 @@
 """A toxicity classifier that is trained not to care which group of people a sentence mentions.
 
-It is a logistic regression on the words present in a text, regularised by counterfactual logit pairing
-(Garg and others, 2019): swapping an identity term in a labelled sentence should not change its score.
+It is a logistic regression on a text's words, recurring stems and length, regularised by counterfactual logit
+pairing (Garg and others, 2019): swapping an identity term in a labelled sentence should not change its score.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -46,6 +46,9 @@ WORD = regex.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?\n]")
 # A feature that every text has and that no word can equal.
 BIAS = "<bias>"
+# The n-th is a feature of texts with at least 2^n distinct words, in which a stray match means less.
+LENGTH_MARKS = {power: f"<{1 << power} words>" for power in range(5, 21)}
+STEM_LETTERS = range(4, 8)
 EXAMPLES_PER_TASK = 100_000
 
 
@@ -59,6 +62,20 @@ def words_of(text: str) -> set[str]:
     return words
 
 
+def recurring_stems(words: Iterable[str]) -> set[str]:
+    """The beginnings that several of these distinct words share, written like ``idiot-``.
+
+    They carry what was learned about some forms of an insult over to its other inflections and compounds.
+    """
+    stems = Counter(word[:letters] for word in words for letters in STEM_LETTERS if letters <= len(word))
+    return {f"{stem}-" for stem, forms in stems.items() if forms > 1}
+
+
+def length_marks(words: set[str]) -> set[str]:
+    """The features that tell how many distinct words a text has."""
+    return {mark for power, mark in LENGTH_MARKS.items() if len(words) >> power}
+
+
 def counterfactuals(sentence: str, families: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, float]]:
     """Variants of a lower-case sentence with one identity term swapped. Each term's variants weigh 1 in all."""
     for term in sorted(families.keys() & words_of(sentence)):
@@ -71,7 +88,7 @@ def counterfactuals(sentence: str, families: Mapping[str, Sequence[str]]) -> Ite
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of toxicity are ``bias`` plus the weights of the words that a text holds."""
+    """The log-odds of toxicity are ``bias`` plus the weights of a text's words, recurring stems and length."""
 
     weights: dict[str, float]
     bias: float
@@ -93,9 +110,10 @@ class ToxicityModel:
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
 
         A seeded sample of at most ``examples_per_class`` whole texts is weighted back to the classes' true
-        sizes. The vocabulary is the ``max_words`` words most associated with toxicity, by a G-test above
-        ``min_evidence``, and the identity terms. ``pairing`` weighs the penalty on each counterfactual
-        sentence's change of score against the loss of one example; 0 switches it off.
+        sizes. The vocabulary is the ``max_words`` words and stems most associated with toxicity, by a G-test
+        above ``min_evidence``, and the identity terms. ``pairing`` weighs the penalty on each counterfactual
+        sentence's change of score against the loss of one example; 0 switches it off. The stems of identity
+        terms are never features, so they offer no way around that penalty.
 
         Labels other than 0 and 1, or without a document, are ignored, and a repeated label counts once.
         Unless both classes remain, every text gets the smoothed share of toxic labels, 0.25 without any.
@@ -112,7 +130,8 @@ class ToxicityModel:
             chosen = keep(sample_per_class(known, "toxic", uniform(seed, "doc_id"), examples_per_class, 2))
             examples = keep(_analyse(with_ids(docs.select("doc_id", "text"), chosen, "doc_id", "inner"), families))
             sampled = Counter(dict(examples.groupBy("toxic").count().collect()))
-            vocabulary = sorted({*_telling_words(examples, sampled, max_words, min_evidence), *families, BIAS})
+            telling = _telling_words(examples, sampled, max_words, min_evidence)
+            vocabulary = sorted({*telling, *families, BIAS, *(LENGTH_MARKS.values() if telling else ())})
             weights = [sizes[label] / sizes.total() * sampled.total() / sampled[label] for label in (0, 1)]
 
             vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
@@ -133,9 +152,14 @@ class ToxicityModel:
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that each whole text is toxic. A null or empty text scores as one without known words."""
+        shortest = STEM_LETTERS.start
+        openings = {feature[:shortest] for feature in self.weights if feature.endswith("-")}
 
         def probability(text: str) -> float:
-            logit = self.bias + math.fsum(self.weights[word] for word in self.weights.keys() & words_of(text))
+            words = words_of(text)
+            stems = recurring_stems([word for word in words if word[:shortest] in openings])
+            words.update(stems, length_marks(words))
+            logit = self.bias + math.fsum(self.weights[feature] for feature in self.weights.keys() & words)
             return (1 + math.tanh(logit / 2)) / 2
 
         @F.arrow_udf("double")
@@ -159,7 +183,8 @@ class ToxicityModel:
 
 
 def _analyse(examples: DataFrame, families: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace each text by its ``words``, and by the ``swaps``: how its sentences differ from their variants."""
+    """Replace each text by its features, ``words``, and its ``swaps``: how its sentences and their variants differ."""
+    identity_stems = {f"{term[:letters]}-" for term in (*families, UNMARKED) for letters in STEM_LETTERS}
 
     def swaps_in(text: str) -> list[tuple[tuple[str, ...], tuple[str, ...], float]]:
         swaps = Counter()
@@ -172,7 +197,8 @@ def _analyse(examples: DataFrame, families: Mapping[str, Sequence[str]]) -> Data
     def analyse(texts: pa.Array) -> list[list]:
         found = [(text, words_of(text)) for text in texts.to_pylist()]
         swaps = [swaps_in(text) if families.keys() & words else [] for text, words in found]
-        return [[list(words) for _, words in found], swaps]
+        features = [[*words, *(recurring_stems(words) - identity_stems), *length_marks(words)] for _, words in found]
+        return [features, swaps]
 
     schema = "words array<string>, swaps array<struct<lost: array<string>, gained: array<string>, weight: double>>"
     return derive(examples, whole_text(), "text", lambda: analyse, schema)

@@ -10,7 +10,7 @@ import pytest
 
 from reviewsift.frames import small_table
 from reviewsift.llm import queries
-from reviewsift.llm.toxicity import ToxicityModel, counterfactuals
+from reviewsift.llm.toxicity import ToxicityModel, counterfactuals, recurring_stems
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, many_partitions, odd_documents
 from tests.support import column, records
 
@@ -62,6 +62,18 @@ def test_insults_are_caught_anywhere_and_about_anyone(spark, model):
     assert max(scores(spark, model, [None, "", " ", LONG_TEXT])) < 0.1
 
 
+def test_a_stem_recurs_when_two_words_share_it():
+    assert recurring_stems({"idiot", "idiotic", "fool", "the", "then"}) == {"idio-", "idiot-"}
+
+
+def test_unseen_forms_of_an_insult_are_caught_but_not_those_of_a_group(spark):
+    toxic = [f"you twerp{n} twerp{n}s, muslim{n} muslim{n}s" for n in range(40)]
+    docs = documents(spark, enumerate([*toxic, *(f"you friend{n}" for n in range(120))]))
+    model = ToxicityModel.fit(docs, small_table(spark, [(n, int(n < 40)) for n in range(160)], LABEL_SCHEMA))
+    insult, mention = scores(spark, model, ["you twerpish twerps", "you muslim muslims"])
+    assert insult > 0.9 and mention < 0.1
+
+
 def test_the_model_depends_on_no_layout_and_survives_saving(spark, biased, model, tmp_path):
     docs, labels = biased
     with many_partitions(spark, 11):
