@@ -45,6 +45,7 @@ class DimensionScan:
         self,
         query_ids: np.ndarray,
         queries: np.ndarray,
+        floors: np.ndarray,
         probes: tuple[np.ndarray, np.ndarray],
         ids: np.ndarray,
         vectors: np.ndarray,
@@ -53,13 +54,15 @@ class DimensionScan:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact inner products of each query's best ``k`` vectors; unfilled places score -inf.
 
-        ``probes`` pairs positions of queries with the lists they visit. A query never finds its own id.
+        ``probes`` pairs positions of queries with the lists they visit. A query never finds its own id, and
+        abandons vectors that cannot reach its floor, a score that ``k`` vectors elsewhere are known to have.
         """
         best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
         (query_blocks, query_lengths), (blocks, lengths) = self.rotate(queries), self.rotate(vectors)
         for asking, members in _probe_blocks(probes, lists):
             # Beating the k-th inner product means coming this close to the query's direction.
-            limits = 2 - 2 * (best[asking, -1] / query_lengths[asking])[:, None] / lengths[members]
+            to_beat = np.maximum(best[asking, -1], floors[asking])
+            limits = 2 - 2 * (to_beat / query_lengths[asking])[:, None] / lengths[members]
             rows, columns = self.survivors([b[asking] for b in query_blocks], [b[members] for b in blocks], limits)
             other = query_ids[asking[rows]] != ids[members[columns]]
             rows, columns = asking[rows[other]], members[columns[other]]

@@ -77,7 +77,8 @@ class VectorIndex:
 
         Each query probes its closest lists. How many is measured: ``trial_queries`` of the queries are
         answered by brute force over all rows, and lists are added until they hold ``target_recall`` of
-        those answers. Work is cut into tiles of about ``tile_rows`` queries and as many vectors.
+        those answers. Work is cut into tiles of about ``tile_rows`` queries and as many vectors. The
+        tiles of a query's closest list go first, so that all others start with a score to beat.
 
         A query never finds its own id, and ties go to the smaller id. A repeated query is answered once,
         while a repeated indexed row is a candidate each time. Without queries or rows there is no result.
@@ -102,10 +103,16 @@ class VectorIndex:
             # Small lists are packed into cells, so that a query is sent to a cell once for all its lists.
             cell_rows = min(tile_rows, max(MIN_CELL_ROWS, sizes.sum() // MIN_CELLS))
             cells = np.unique((np.cumsum(sizes) - sizes) // cell_rows, return_inverse=True)[1].astype(np.int32)
-            visits = keep(_route(asked, self.centroids, sizes, cells, probes, k))
             placed = candidates.withColumn("cell", F.get(arrays.constant(cells.tolist(), "array<int>"), "list"))
-            found = _scan_tiles(visits, placed, np.bincount(cells, sizes), tile_rows, scan, k)
-            return materialize(_ranked(found, k))
+
+            def scan_cells(asking: DataFrame, home: bool) -> DataFrame:
+                visits = keep(_route(asking, self.centroids, sizes, cells, probes, k, home))
+                return _scan_tiles(visits, placed, np.bincount(cells, sizes), tile_rows, scan, k)
+
+            nearby = keep(_ranked(scan_cells(asked.withColumn("floor", F.lit(-math.inf)), home=True), k))
+            floors = nearby.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
+            further = scan_cells(asked.join(floors, "id", "left").fillna({"floor": -math.inf}), home=False)
+            return materialize(_ranked(nearby.drop("rank").union(further), k))
 
     def _probes_needed(self, trial: pa.Table, candidates: DataFrame, k: int, target_recall: float) -> int:
         """How many of their closest lists hold this share of the trial queries' true neighbours."""
@@ -168,11 +175,12 @@ def _cluster_directions(directions: np.ndarray, lists: int) -> np.ndarray:
 
 
 def _route(
-    queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, cells: np.ndarray, probes: int, k: int
+    queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, cells: np.ndarray, probes: int, k: int, home: bool
 ) -> DataFrame:
     """A row per query and ``cell``, with the ``lists`` that the query probes there.
 
     Those are its ``probes`` closest lists, and further ones until they hold ``k`` rows besides its own.
+    ``home`` asks for the cell of the closest list alone, or else for all the others.
     """
 
     def route(batches: Batches) -> Batches:
@@ -181,12 +189,12 @@ def _route(
             wanted = (np.arange(len(sizes)) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] <= k)
             chosen = np.zeros(order.shape, bool)
             np.put_along_axis(chosen, order, wanted, axis=1)
-            askers, lists = np.nonzero(chosen)
+            askers, lists = np.nonzero(chosen & ((cells == cells[order[:, :1]]) == home))
             starts = np.flatnonzero(np.diff(askers * len(cells) + cells[lists], prepend=-1))
             visits = batch.take(askers[starts]).append_column("cell", pa.array(cells[lists[starts]]))
             yield visits.append_column("lists", pa.ListArray.from_arrays([*starts, len(lists)], lists.astype(np.int32)))
 
-    return queries.mapInArrow(route, "id bigint, vector array<double>, cell int, lists array<int>")
+    return queries.mapInArrow(route, "id bigint, vector array<double>, floor double, cell int, lists array<int>")
 
 
 def _scan_tiles(
@@ -205,18 +213,18 @@ def _scan_tiles(
         return placed.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
 
     def scan_tile(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        query_ids = queries["id"].to_numpy()
+        query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy()
         ids, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
         if len(queries) and len(vectors):
             vectors, lists = vectors.sort_by("id"), queries["lists"].combine_chunks()
             probes = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
             indexed = vectors["id"].to_numpy(), _matrix(vectors["vector"]), vectors["list"].to_numpy()
-            ids, scores = scan.top(query_ids, _matrix(queries["vector"]), probes, *indexed, k)
+            ids, scores = scan.top(query_ids, _matrix(queries["vector"]), floors, probes, *indexed, k)
         filled = scores > -np.inf
         return pa.table({"query_id": query_ids[np.nonzero(filled)[0]], "vec_id": ids[filled], "score": scores[filled]})
 
     tile = "cell", "query_part", "row_part"
-    asking = deal(visits, "query", "row").select(*tile, "id", "vector", "lists").groupBy(*tile)
+    asking = deal(visits, "query", "row").select(*tile, "id", "vector", "floor", "lists").groupBy(*tile)
     indexed = deal(rows, "row", "query").select(*tile, "id", "vector", "list").groupBy(*tile)
     return asking.cogroup(indexed).applyInArrow(scan_tile, PAIR_SCHEMA)
 
