@@ -11,35 +11,28 @@ import base64
 import struct
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsift.llm.batches import derive, whole_text
-
-# The pattern by which GPT-2 style vocabularies cut a text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A code point that has no category in Arrow's Unicode tables: it was assigned lately, or not yet.
-UNSETTLED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+from reviewsift.llm.pre_tokens import SPLIT_PATTERN, Splitter, splitter
 
 # Byte b is written U+0100 + b: letters, none of which means anything to sentencepiece.
 TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
 FROM_PIECE = {letter: byte for byte, letter in TO_PIECE.items()}
 
-CACHED_PRE_TOKENS = 400_000
+# A task's cache of pre-tokens holds about this much, counting Python's overhead for each entry.
+CACHE_BYTES, ENTRY_BYTES = 64 << 20, 128
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A serialised sentencepiece model, the token id of each of its pieces, and the split pattern.
+    """A serialised sentencepiece model, the token id of each of its pieces, and the cut into pre-tokens.
 
     Its methods replace one column and pass the others through, unless a result has their name. They
     work row by row without a shuffle, so null ids, repeated rows and empty tables need no care.
@@ -47,14 +40,14 @@ class Tokenizer:
 
     model: bytes
     token_ids: np.ndarray
-    pattern: str = SPLIT_PATTERN
+    split: Splitter
 
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Tokenizer:
         """Build the model from each token's rank, which is also its id. All 256 bytes must be tokens."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
-        return cls(serialise_model(ranks), np.array(sorted(ranks.values()), np.int32), pattern)
+        return cls(serialise_model(ranks), np.array(sorted(ranks.values()), np.int32), splitter(pattern))
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
@@ -127,40 +120,35 @@ class _Codec:
 
     def __init__(self, tokenizer: Tokenizer):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.model)
-        self.token_ids = tokenizer.token_ids
-        self.pattern = regex.compile(tokenizer.pattern)
-        self.strict_pattern = tokenizers.pre_tokenizers.Split(tokenizers.Regex(tokenizer.pattern), "removed", True)
+        self.token_ids, self.split = tokenizer.token_ids, tokenizer.split
         pieces = self.processor.id_to_piece(list(range(len(self.token_ids))))
         self.places = {piece: place for place, piece in enumerate(pieces)}
         self.tokens = pa.array([piece.translate(FROM_PIECE).encode("latin-1") for piece in pieces])
-        self.cache: dict[str, bytes] = {}
-
-    def split(self, texts: pa.Array) -> list[list[str]]:
-        """Cut each text into pre-tokens.
-
-        Regex engines disagree on which of the newest code points are letters or digits. Texts that hold any
-        go to the slower engine of ``tokenizers``, whose classes equal tiktoken's.
-        """
-        unsettled = pc.match_substring_regex(texts, UNSETTLED).to_pylist()
-        return [
-            [match for match, _ in self.strict_pattern.pre_tokenize_str(text)] if strict else self.pattern.findall(text)
-            for text, strict in zip(texts.to_pylist(), unsettled)
-        ]
+        self.cache: dict[bytes, bytes] = {}
+        self.cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = self.split(texts)
-        if len(self.cache) > CACHED_PRE_TOKENS:
-            self.cache.clear()
-        unseen = list(set(chain.from_iterable(split)).difference(self.cache))
-        mapped = [_to_piece(pre_token.encode()) for pre_token in unseen]
+        """Only the distinct pre-tokens become Python objects; Arrow repeats their ids wherever they occur."""
+        split = self.split(texts.to_pylist())
+        occurrences = split.values.dictionary_encode()
+        packed = self.merge(occurrences.dictionary.to_numpy(zero_copy_only=False).tolist())
+        offsets = np.cumsum([0, *map(len, packed)]) // 4
+        distinct = pa.ListArray.from_arrays(offsets, self.token_ids[np.frombuffer(b"".join(packed), np.int32)])
+        ids = distinct.take(occurrences.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def merge(self, pre_tokens: list[bytes]) -> list[bytes]:
+        """The places of each pre-token's pieces, packed as 32-bit integers."""
+        if self.cached_bytes > CACHE_BYTES:
+            self.cache, self.cached_bytes = {}, 0
+        unseen = [pre_token for pre_token in pre_tokens if pre_token not in self.cache]
+        mapped = list(map(_to_piece, unseen))
         for pre_token, piece, merged in zip(unseen, mapped, self.processor.encode(mapped, num_threads=1)):
             # A pre-token that is itself a token stays whole, whether or not merges lead to it.
             places = [self.places[piece]] if piece in self.places else merged
             self.cache[pre_token] = struct.pack(f"{len(places)}i", *places)
-
-        packed = [b"".join(map(self.cache.__getitem__, pre_tokens)) for pre_tokens in split]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, self.token_ids[np.frombuffer(b"".join(packed), np.int32)])
+            self.cached_bytes += ENTRY_BYTES + len(pre_token) + 4 * len(places)
+        return list(map(self.cache.__getitem__, pre_tokens))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         tokens = self.tokens.take(pc.index_in(ids.flatten(), pa.array(self.token_ids)))

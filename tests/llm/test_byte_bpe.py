@@ -11,18 +11,21 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reviewsift.frames import small_table
 from reviewsift.llm import queries
-from reviewsift.llm.byte_bpe import SPLIT_PATTERN, Tokenizer
+from reviewsift.llm.byte_bpe import Tokenizer
+from reviewsift.llm.pre_tokens import SPLIT_PATTERN, splitter
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents
 from tests.support import column, records
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+def encoder(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +61,26 @@ def test_every_assigned_code_point_is_split_as_tiktoken_splits_it(spark):
     assert [text[1] for text, ids in zip(texts, found, strict=True) if ids != expected(text)] == []
 
 
+def test_pre_tokens_are_the_matches_of_the_pattern_and_never_span_texts():
+    split = splitter()
+
+    @settings(max_examples=1500, deadline=None, database=None)
+    @given(st.lists(st.text("'' \n\xa0stmdrvleS1.é😀", max_size=8), max_size=5))
+    def check(texts):
+        expected = [[match.encode() for match in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+        assert split(texts).to_pylist() == expected
+
+    check()
+    assert split(["a'", "s  ", "b'l", "l"]).to_pylist() == [[b"a", b"'"], [b"s", b"  "], [b"b", b"'", b"l"], [b"l"]]
+
+
+def test_another_split_pattern(spark):
+    ranks, pattern = BYTES | {b"12": 256, b"34": 257, b" a": 258}, r"\p{N}{1,3}|\p{L}+|[^\p{L}\p{N}]"
+    texts = ["1234 a12", "", "3412"]
+    encoded = Tokenizer.from_ranks(ranks, pattern).encode(documents(spark, enumerate(texts)))
+    assert column(encoded, "token_ids", "doc_id") == [encoder(ranks, pattern)(text) for text in texts]
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     ranks = BYTES | {b"bc": 300, b"ab": 310, b"abc": 400, b"xyz": 999}
     texts = ["abc", "abab", "xyz", "xyzxyz"]
