@@ -2,6 +2,7 @@
 
 import pytest
 
+from reviewsift.models import clustering
 from reviewsift.models.boosting import BoostedTrees
 from reviewsift.models.examples import TREE_ROW_BYTES, cache_allowance, fits_at_once
 from reviewsift.operators import style
@@ -38,3 +39,10 @@ def test_folds_overlap_as_far_as_their_rows_fit(reviews, monkeypatch):
         evaluation.cross_validate(reviews, [BoostedTrees], 10, [], "unused")
 
     assert overlap_of(job, evaluation, 4 * 36 * TREE_ROW_BYTES, monkeypatch) == 4
+
+
+def test_k_means_starts_are_budgeted_as_sparse_points(reviews, monkeypatch):
+    def job():
+        clustering.Clustering.fit(reviews, ["this"])
+
+    assert overlap_of(job, clustering, 40 * TREE_ROW_BYTES, monkeypatch) == 4
