@@ -43,18 +43,18 @@ class BoostedTrees(MLlibClassifier):
         ``settings`` replace entries of ``BOOSTER``.
         """
         rows = examples.rows.withColumn("weight", by_label({GENERATED: generated_weight, ORIGINAL: 1.0}))
-        fitted, estimator = rows.where("NOT held_back"), GBTClassifier(**MLLIB_COLUMNS, **(BOOSTER | settings))
-        model = estimator.fit(fitted)
+        model = GBTClassifier(**MLLIB_COLUMNS, **(BOOSTER | settings)).fit(rows.where("NOT held_back"))
         if examples.held_back:
             rounds = rounds_worth_keeping(model.evaluateEachIteration(rows.where("held_back")))
             if rounds < model.getNumTrees:
-                # A model cannot be shortened, but the same seed grows the same first trees again.
-                model = estimator.setMaxIter(rounds).fit(fitted)
+                model = _first_trees(rows.sparkSession, model, rounds)
         return cls(model)
 
     def importances(self, spark: SparkSession, names: list[str]) -> DataFrame:
         """Rank the features by their share of the improvement that the splits gained."""
         shares = self.model.featureImportances.toArray().tolist()
+        # A shortened model lists no features beyond the last one that it uses.
+        shares += [0.0] * (len(names) - len(shares))
         order = sorted(range(len(names)), key=lambda index: -shares[index])
         ranking = [(index, names[index], shares[index], rank) for rank, index in enumerate(order, 1)]
         return small_table(spark, ranking, IMPORTANCE_SCHEMA)
@@ -69,3 +69,10 @@ def rounds_worth_keeping(losses: Sequence[float]) -> int:
         elif index - best == PATIENCE:
             return best + 1
     return len(losses)
+
+
+def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model as it stood after ``count`` rounds. Only MLlib's JVM class has a public constructor from trees."""
+    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
+    shorter = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights)
+    return model._copyValues(GBTClassificationModel(shorter), {model.maxIter: count})
