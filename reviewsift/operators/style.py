@@ -5,7 +5,7 @@ Everything here works within one row, so it needs no shuffle and applies to stre
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,11 +112,15 @@ def quality_verdict() -> Column:
     )
 
 
-def prepare(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def prepare(
+    reviews: DataFrame,
+    stop_words: Sequence[str],
+    measurer: Callable[[DataFrame, Sequence[str]], DataFrame] = clean_and_measure,
+) -> DataFrame:
     """Keep the reviews that are fit for training, cleaned and measured, labelled or not."""
     reviews = with_known_label(with_review_text(reviews))
     long_enough = reviews.where(F.length("review_text") >= MIN_RAW_LENGTH)
-    measured = clean_and_measure(fill_missing(long_enough), stop_words)
+    measured = measurer(fill_missing(long_enough), stop_words)
     return keep_where(measured, quality_verdict() == KEPT)
 
 

@@ -85,17 +85,22 @@ def slices(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *starts.tolist(), len(texts)])]
 
 
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """The texts with every byte replaced by its entry of the table."""
+    # A slice shares the bytes of its whole batch, whereas a copy holds only its own.
+    validity, offsets, content = pa.concat_arrays([texts]).buffers()
+    replaced = pa.py_buffer(bytes(content or b"").translate(table))
+    return pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, replaced])
+
+
 def _with_ascii_separators(source: Column) -> Column:
-    """Spark's own regex cuts the texts that go beyond ASCII, so that it alone decides what a letter is."""
-    cleaned = F.col("clean_text")
-    return F.when(text.is_ascii(cleaned), cleaned).otherwise(F.array_join(text.tokens(source), " "))
+    """Spark's own regex blanks the symbols beyond ASCII, so that it alone decides what a letter is."""
+    cleaned, symbol = F.col("clean_text"), rf"[^\x00-\x7f{text.WORD_CHARACTERS}]"
+    return F.when(text.is_ascii(cleaned), cleaned).otherwise(F.regexp_replace(source, symbol, " "))
 
 
 def _words(texts: pa.Array, min_length: int = 1, skipped: Sequence[str] = ()) -> Occurrences:
-    validity, offsets, content = texts.buffers()
-    blanked = pa.py_buffer(bytes(content or b"").translate(_BLANK_ASCII_SYMBOLS))
-    spaced = pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, blanked], offset=texts.offset)
-    pieces = pc.ascii_split_whitespace(spaced)
+    pieces = pc.ascii_split_whitespace(translated(texts, _BLANK_ASCII_SYMBOLS))
     encoded = pieces.flatten().dictionary_encode()
     words, codes = encoded.dictionary, encoded.indices.to_numpy()
     is_skipped = pc.is_in(words, pa.array(skipped, words.type)).to_numpy(zero_copy_only=False)

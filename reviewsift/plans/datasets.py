@@ -14,7 +14,7 @@ from reviewsift.functions.labels import CLASSES, NO_LABEL, known_label, label_co
 from reviewsift.models.clustering import PseudoLabeller
 from reviewsift.models.features import FeatureSpace
 from reviewsift.models.vectors import ENTRY_COLUMNS
-from reviewsift.operators import audit, augment, labelling, sampling, style
+from reviewsift.operators import audit, augment, labelling, sampling, style, style_batches
 from reviewsift.operators.columns import LABEL_SOURCES, text_column, with_review_text
 from reviewsift.operators.sampling import SEED, ticket
 from reviewsift.sources import storage
@@ -72,7 +72,7 @@ def prepared_table(
     reviews: DataFrame, stop_words: Sequence[str], keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> DataFrame:
     """Prepare reviews once and store them with ``keep``, for jobs that read them many times."""
-    return keep(style.prepare(reviews, stop_words).select(*PREPARED_COLUMNS))
+    return keep(style.prepare(reviews, stop_words, style_batches.clean_and_measure).select(*PREPARED_COLUMNS))
 
 
 def complete_labels(

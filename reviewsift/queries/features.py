@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewsift.frames import small_table
 from reviewsift.functions import arrays
 from reviewsift.models.features import ClusterSpace, FeatureSpace, Scaling
-from reviewsift.operators import style, terms
+from reviewsift.operators import style, style_batches, terms
 from reviewsift.plans import datasets
 from reviewsift.session import new_folder
 from reviewsift.sources.tables import read_stop_words, read_text_table
@@ -27,7 +27,7 @@ def training_rows(spark: SparkSession, data_dir: str, stop_words: Sequence[str])
 def held_out_vectors(spark: SparkSession, data_dir: str, space: FeatureSpace) -> DataFrame:
     """The usable reviews of the second file, vectorised."""
     reviews = read_text_table(spark, data_dir, "labeled_reviews")
-    return space.vectorise(style.prepare(reviews, space.stop_words))
+    return space.vectorise(style.prepare(reviews, space.stop_words, style_batches.clean_and_measure))
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
