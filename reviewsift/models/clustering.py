@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsift.frames import concurrently, keep_where
-from reviewsift.functions import arrays
 from reviewsift.functions.labels import GENERATED, ORIGINAL, generated_if
 from reviewsift.functions.numbers import ratio
 from reviewsift.models.base import Classifier, fit_side_by_side
@@ -25,7 +25,7 @@ from reviewsift.models.examples import LIGHT_ROWS_PER_TASK, Examples, cache_allo
 from reviewsift.models.features import ClusterSpace
 from reviewsift.models.forest import RandomForest
 from reviewsift.models.linear import Logistic
-from reviewsift.models.vectors import from_ml_vector
+from reviewsift.models.vectors import ENTRY_COLUMNS, flat_entries, from_ml_vector, to_lists
 from reviewsift.operators.sampling import SEED
 from reviewsift.sources import storage
 
@@ -69,8 +69,9 @@ class Clusters:
             "cluster": (F.array_position(distances, F.array_min(distances)) - 1).cast("int"),
             "confidence": 1 - ratio(F.array_min(distances), sum(map(F.col, DISTANCE_COLUMNS))),
         }
-        measured = dict(zip(DISTANCE_COLUMNS, map(_distance_to, self.centroids), strict=True))
-        return points.withColumns(measured).withColumns(nearest)
+        measured = {name: F.col("_distances")[cluster] for cluster, name in enumerate(DISTANCE_COLUMNS)}
+        located = points.withColumn("_distances", _distances_to(self.centroids))
+        return located.withColumns(measured).drop("_distances").withColumns(nearest)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the centroids with their vocabulary and scaling."""
@@ -172,12 +173,16 @@ class PseudoLabeller:
         return cls(clusters, voters)
 
 
-def _distance_to(centroid: np.ndarray) -> Column:
-    """The Euclidean distance, visiting only the entries that the sparse point has."""
-    coordinates = arrays.constant(centroid.tolist(), "array<double>")
-    changes = F.zip_with(
-        "feature_indices",
-        "feature_values",
-        lambda index, value: value * (value - 2 * F.get(coordinates, index)),
-    )
-    return F.sqrt(F.greatest(float(centroid @ centroid) + arrays.total(changes), F.lit(0.0)))
+def _distances_to(centroids: np.ndarray) -> Column:
+    """The Euclidean distance to each centroid, visiting only the entries that the sparse point has.
+
+    Spark interprets lambdas over arrays entry by entry, which costs more than sending whole batches to NumPy.
+    """
+    lengths = [float(centroid @ centroid) for centroid in centroids]
+
+    def distances(indices: pa.Array, values: pa.Array) -> pa.Array:
+        row, index, value = flat_entries(pa.record_batch([indices, values], list(ENTRY_COLUMNS)))
+        changes = [np.bincount(row, value * (value - 2 * centroid[index]), len(indices)) for centroid in centroids]
+        return to_lists(np.sqrt(np.maximum(np.column_stack(changes) + lengths, 0)))
+
+    return F.arrow_udf(distances, "array<double>")(*ENTRY_COLUMNS)
