@@ -148,18 +148,22 @@ class PseudoLabeller:
 
     def vote(self, reviews: DataFrame) -> DataFrame:
         """Assign measured reviews, and add each voter's probability and their mean as ``p_vote``."""
-        voted = self.clusters.assign(reviews)
-        for voter in self.voters:
-            voted = voter.score(voted)
-        return voted.withColumn("p_vote", sum(map(F.col, VOTER_COLUMNS)) / len(VOTER_COLUMNS))
+        return self._vote_where(reviews, F.lit(True))
 
     def label(self, reviews: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """Set ``label`` from the cluster or, in the mixed one, the vote; null if too uncertain."""
         mixed = cluster_role() == MIXED
         label = F.when(mixed, generated_if(F.col("p_vote") > 0.5)).otherwise(cluster_role())
-        votes = {name: F.when(mixed, F.col(name)) for name in VOTER_COLUMNS}
         confident = F.col("confidence") > min_confidence
-        return self.vote(reviews).withColumns({"label": F.when(confident, label), **votes})
+        return self._vote_where(reviews, mixed).withColumn("label", F.when(confident, label))
+
+    def _vote_where(self, reviews: DataFrame, wanted: Column) -> DataFrame:
+        """Each probability is used only under the condition, so Spark runs no voter on the other rows."""
+        voted = self.clusters.assign(reviews)
+        for voter in self.voters:
+            name = f"p_{voter.name}"
+            voted = voter.score(voted).withColumn(name, F.when(wanted, F.col(name)))
+        return voted.withColumn("p_vote", sum(map(F.col, VOTER_COLUMNS)) / len(VOTER_COLUMNS))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the clusters and the voters."""
